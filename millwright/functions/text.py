@@ -65,3 +65,26 @@ def double_reading(c) -> Column:
     """As :func:`decimal_reading`, as a double."""
     trimmed = F.trim(_col(c))
     return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
+
+
+_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+
+
+def plain_number_text(c) -> Column:
+    """Text of a double in plain positional notation (never ``1.0E-4``).
+
+    Spark's double-to-text gives the shortest digits that identify the value;
+    moving the decimal point in text keeps that exactness, so parsing the result
+    returns the same double.
+    """
+    text = _col(c).cast("string")
+    sign = F.regexp_extract(text, _SCIENTIFIC, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, _SCIENTIFIC, 2),
+                                       F.regexp_extract(text, _SCIENTIFIC, 3)), "0+$", "")
+    exp = F.regexp_extract(text, _SCIENTIFIC, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(sign, F.rpad(digits, exp + 1, "0"))
+    split = F.concat(sign, F.substring(digits, F.lit(1), exp + 1), F.lit("."),
+                     F.substring(digits, exp + 2, F.lit(400)))
+    positional = F.when(exp < 0, small).when(F.length(digits) <= exp + 1, whole).otherwise(split)
+    return F.when(text.rlike(_SCIENTIFIC), positional).otherwise(text)
