@@ -1,8 +1,16 @@
 """Telemetry payloads: XML lists of ``<col ColName="key">value</col>`` elements.
 
 Payloads come under a ``<columns>`` or ``<div>`` root, or as a rootless
-fragment.  They are parsed with Spark's native ``from_xml`` into an array of
-(name, value) pairs, so a broken payload yields NULL instead of failing the row.
+fragment.  They are read into two parallel arrays, element names and texts, in
+payload order; a NULL or broken payload yields NULL instead of failing the row.
+
+Two native paths give the same result:
+
+* payloads made only of plain ``col`` elements (text without markup or
+  entities), the common case, are validated by one full-match pattern and split
+  with ``regexp_extract_all``;
+* everything else goes through Spark's XML parser (``from_xml``), which
+  decodes entities and rejects malformed documents.
 """
 
 from __future__ import annotations
@@ -16,51 +24,50 @@ ELEMENT_SCHEMA = "struct<col:array<struct<_ColName:string,_VALUE:string>>>"
 # A fragment whose first element is a col element needs a root before parsing;
 # a rooted payload (<columns>, <div>, ...) must be parsed as it is.
 _ROOTLESS = r"^\s*<col[\s/>]"
+# Plain elements: a name without quotes or markup, text without markup,
+# entities, tabs or line breaks.  Documents made only of them (under one root
+# or none) take the pattern path.
+_NAME = r'[^"&<>]*'
+_TEXT = r"[^<&\t\n\r]*"
+_PLAIN_ELEMENT = rf'<col ColName="({_NAME})">({_TEXT})</col>'
+_PLAIN_RUN = rf'(?:\s*<col ColName="{_NAME}">{_TEXT}</col>)*\s*'
+_PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>{_PLAIN_RUN}</\1>|{_PLAIN_RUN})$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def payload_elements(c, keep_spaces: bool = False) -> Column:
-    """``array<struct<_ColName, _VALUE>>`` in payload order; NULL when the payload
-    is NULL or not well-formed.  Entities are decoded.  With ``keep_spaces`` the
-    element text keeps surrounding spaces."""
-    text = _col(c)
+def _parsed(text: Column, keep_spaces: bool) -> Column:
     rooted = F.when(text.rlike(_ROOTLESS), F.concat(F.lit("<payload>"), text, F.lit("</payload>"))
                     ).otherwise(text)
     options = {"mode": "PERMISSIVE"}
     if keep_spaces:
         options["ignoreSurroundingSpaces"] = "false"
-    return F.from_xml(rooted, ELEMENT_SCHEMA, options).getField("col")
+    elements = F.from_xml(rooted, ELEMENT_SCHEMA, options).getField("col")
+    return F.struct(F.transform(elements, lambda e: e.getField("_ColName")).alias("names"),
+                    F.transform(elements, lambda e: F.coalesce(e.getField("_VALUE"), F.lit(""))).alias("values"))
+
+
+def payload_pairs(c, keep_spaces: bool = False) -> Column:
+    """``struct<names: array<string>, values: array<string>>`` in payload order,
+    NULL when the payload is NULL or not well-formed.  Entities are decoded; an
+    empty element gives ``""``.  Without ``keep_spaces`` values may carry
+    surrounding spaces on one path and not the other, so trim them."""
+    text = _col(c)
+    plain = F.struct(F.regexp_extract_all(text, F.lit(_PLAIN_ELEMENT), 1).alias("names"),
+                     F.regexp_extract_all(text, F.lit(_PLAIN_ELEMENT), 2).alias("values"))
+    return F.when(text.isNull(), F.lit(None)) \
+        .when(text.rlike(_PLAIN_DOCUMENT), plain) \
+        .otherwise(_parsed(text, keep_spaces))
 
 
-def first_value(elements: Column, key: str) -> Column:
+def first_value(pairs: Column, key: str) -> Column:
     """Text of the first element named ``key``, trimmed; NULL when absent or empty."""
-    hit = F.get(F.filter(elements, lambda e: e.getField("_ColName") == F.lit(key)), 0)
-    value = F.trim(hit.getField("_VALUE"))
-    return F.when(value != "", value)
+    index = (F.array_position(pairs.getField("names"), F.lit(key)) - 1).cast("int")
+    return F.nullif(F.trim(F.get(pairs.getField("values"), index)), F.lit(""))
 
 
 def numeric_value(text: Column) -> Column:
     """Double of a decimal-number text; NULL for anything else."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-
-
-def encode_elements(pairs: list[tuple[str, Column]], root: str = "columns") -> Column:
-    """XML payload holding one ``col`` element per (key, value) pair, in order.
-
-    Values are written as text with XML special characters escaped, so parsing
-    the payload gives every value back exactly.
-    """
-    def escape(v: Column) -> Column:
-        v = F.replace(v, F.lit("&"), F.lit("&amp;"))
-        v = F.replace(v, F.lit("<"), F.lit("&lt;"))
-        return F.replace(v, F.lit(">"), F.lit("&gt;"))
-
-    parts = [F.lit(f"<{root}>")]
-    for key, value in pairs:
-        parts += [F.lit(f'<col ColName="{key}">'), F.coalesce(escape(value.cast("string")), F.lit("")),
-                  F.lit("</col>")]
-    parts.append(F.lit(f"</{root}>"))
-    return F.concat(*parts)

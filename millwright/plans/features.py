@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.payload import first_value, numeric_value, payload_elements
+from millwright.functions.payload import first_value, numeric_value, payload_pairs
 from millwright.functions.text import plain_number_text
 from millwright.functions.timefmt import utc_date, whole_seconds
 from millwright.operators.dedup import keep_first
@@ -57,7 +57,7 @@ def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetim
                   alarm_state: str = ALARM) -> DataFrame:
     """The 22-column feature table: 14 features read by key with defaults
     (0.0, or '0' for the program code), the alarm label and audit columns."""
-    obs = distinct_observations(md).withColumn("_el", payload_elements("machine_record_data"))
+    obs = distinct_observations(md).withColumn("_el", payload_pairs("machine_record_data"))
     raw = obs.select(
         "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el")))
     features = []
@@ -81,10 +81,12 @@ def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetim
 def change_payload_elements(changes: DataFrame) -> DataFrame:
     """One row per XML element of each deduplicated interval's payload, in order."""
     iv = keep_first(changes.select(*INTERVAL_KEY, *INTERVAL_COLUMNS), INTERVAL_KEY)
-    exploded = iv.select(*INTERVAL_KEY, F.posexplode(payload_elements("change_record_data", keep_spaces=True)))
+    pairs = payload_pairs("change_record_data", keep_spaces=True)
+    zipped = F.arrays_zip(pairs.getField("names").alias("n"), pairs.getField("values").alias("v"))
+    exploded = iv.select(*INTERVAL_KEY, F.posexplode(zipped))
     return exploded.select(
         *INTERVAL_KEY, (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("col._ColName").alias("col_name"), F.coalesce(F.col("col._VALUE"), F.lit("")).alias("col_value"))
+        F.col("col.n").alias("col_name"), F.col("col.v").alias("col_value"))
 
 
 def encode_features(features: DataFrame, root: str = "columns") -> DataFrame:
@@ -213,7 +215,7 @@ def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: in
 def daily_means(md: DataFrame) -> DataFrame:
     """Daily means of key telemetry per machine, ignoring missing or broken values."""
     obs = distinct_observations(md).where(F.col("machine_record_date").isNotNull()) \
-        .withColumn("_el", payload_elements("machine_record_data"))
+        .withColumn("_el", payload_pairs("machine_record_data"))
     vals = obs.select("machine_id", utc_date("machine_record_date").alias("record_day"),
                       numeric_value(first_value(F.col("_el"), "主轴转速")).alias("speed"),
                       numeric_value(first_value(F.col("_el"), "主轴负载")).alias("load"),
