@@ -56,8 +56,12 @@ def read_skipping_corrupt(spark: SparkSession, path: str, schema: T.StructType)
     reporting; it compares the file listing with the files rows came from.
     """
     rows = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
-    used = rows.select(F.input_file_name().alias("path")).distinct()
+    def norm(c):
+        # Both listings name local files, with differing numbers of slashes after the scheme.
+        return F.regexp_replace(c, "^file:/+", "file:///")
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path) \
+        .select(norm(F.col("path")).alias("path"))
+    used = rows.select(norm(F.input_file_name()).alias("path")).distinct()
     skipped = listed.join(used, "path", "left_anti")
     return rows, skipped
 
