@@ -114,18 +114,37 @@ def _publish(spark: SparkSession, cfg: RunConfig, target: Target, result: DataFr
 
 
 def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: DataFrame,
-                  cfg: RunConfig) -> DataFrame:
+                  cfg: RunConfig, until: str | None = None) -> DataFrame:
     """Run every job for ``cfg.run_date`` in dependency order; returns
-    ``(job_name, row_count)`` per job."""
+    ``(job_name, row_count)`` per finished job.
+
+    ``until`` stops after the named job (for staged runs); a later call with the
+    same configuration resumes after the last recorded job.
+    """
     for db in (cfg.raw_db, cfg.detail_db, cfg.summary_db):
         ensure_database(spark, db)
     done = _done(spark, cfg)
     part = warehouse.snapshot_date(cfg.run_date)
 
+    class _Stop(Exception):
+        pass
+
     def step(job: str, run: Callable[[], int]) -> None:
         if job not in done:
             _record(spark, cfg, job, run())
+        if job == until:
+            raise _Stop
+
+    try:
+        _run_all(spark, sources, scoring_rows, cfg, part, step)
+    except _Stop:
+        pass
+    return spark.table(_ledger(cfg)).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())) \
+        .select("job_name", "row_count")
+
 
+def _run_all(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: DataFrame, cfg: RunConfig,
+             part: str, step: Callable[[str, Callable[[], int]], None]) -> None:
     step("ods_snapshot_load", lambda: sum(
         r["row_count"] for r in warehouse.load_snapshots(sources, cfg.raw_db, cfg.run_date).collect()))
 
@@ -184,8 +203,6 @@ def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_ro
         return jdbc.read_table(spark, cfg.sink.url, "ml_result", cfg.sink.properties).count()
 
     step("alarm_model_train_score", train_and_score)
-    return spark.table(_ledger(cfg)).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())) \
-        .select("job_name", "row_count")
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
