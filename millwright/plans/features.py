@@ -57,9 +57,11 @@ def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetim
                   alarm_state: str = ALARM) -> DataFrame:
     """The 22-column feature table: 14 features read by key with defaults
     (0.0, or '0' for the program code), the alarm label and audit columns."""
-    obs = distinct_observations(md).withColumn("_el", payload_pairs("machine_record_data"))
-    raw = obs.select(
-        "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el")))
+    # Parse on the map side, then drop the repeated records on the narrow parsed
+    # rows: the shuffle carries ids and features, not the XML text.
+    parsed = md.withColumn("_el", payload_pairs("machine_record_data"))
+    raw = parsed.select(
+        "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el"))).distinct()
     features = []
     for _, col in TELEMETRY_KEYS:
         if col == PMC_CODE:
@@ -214,12 +216,12 @@ def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: in
 
 def daily_means(md: DataFrame) -> DataFrame:
     """Daily means of key telemetry per machine, ignoring missing or broken values."""
-    obs = distinct_observations(md).where(F.col("machine_record_date").isNotNull()) \
+    obs = md.where(F.col("machine_record_date").isNotNull()) \
         .withColumn("_el", payload_pairs("machine_record_data"))
-    vals = obs.select("machine_id", utc_date("machine_record_date").alias("record_day"),
+    vals = obs.select("machine_record_id", "machine_id", utc_date("machine_record_date").alias("record_day"),
                       numeric_value(first_value(F.col("_el"), "主轴转速")).alias("speed"),
                       numeric_value(first_value(F.col("_el"), "主轴负载")).alias("load"),
-                      numeric_value(first_value(F.col("_el"), "循环时间")).alias("cycle"))
+                      numeric_value(first_value(F.col("_el"), "循环时间")).alias("cycle")).distinct()
     return vals.groupBy("machine_id", "record_day").agg(
         F.count(F.lit(1)).alias("records"), F.avg("speed").alias("avg_mainshaft_speed"),
         F.avg("load").alias("avg_mainshaft_load"), F.avg("cycle").alias("avg_circle_time"),

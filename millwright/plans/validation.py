@@ -27,7 +27,7 @@ def profile_tables(machines: DataFrame, md: DataFrame, changes: DataFrame, produ
     """Rows, distinct first-column values, missing event times and event-time range per table."""
     parts = [
         _profile(machines, "base_machine", "base_machine_id",
-                 F.to_utc_timestamp(F.col("machine_add_date").cast("timestamp_ntz"), "UTC")),
+                 F.timestamp_seconds(F.unix_date("machine_add_date").cast("bigint") * F.lit(86400))),
         _profile(md, "machine_data", "machine_record_id", F.col("machine_record_date")),
         _profile(changes, "change_record", "change_id", F.col("change_start_time")),
         _profile(produce, "produce_record", "produce_record_id", F.col("produce_code_start_time")),
