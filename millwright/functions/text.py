@@ -18,28 +18,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, LOOSE_TIMESTAMP, group)
-
-
 def loose_timestamp(c) -> Column:
     """Parse ``y-M-d[ H:m:s[.f]]`` text as a UTC instant, fraction dropped.
 
     A bare date means midnight.  Any other text, NULL, or an impossible date
-    (such as ``0000-00-00``) gives NULL; nothing raises.
+    (such as ``0000-00-00``) gives NULL; nothing raises.  One pattern validates
+    the text, one split yields its numeric fields.
     """
     text = _col(c)
-    matched = text.rlike(LOOSE_TIMESTAMP)
+    parts = F.split(text, r"[- :.]")
 
-    def part(i: int, default: int | None = None) -> Column:
-        value = _field(text, i)
-        if default is not None:
-            value = F.when(value == "", F.lit(str(default))).otherwise(value)
-        return value.cast("int")
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0)) if i >= 3 else F.get(parts, i).cast("int")
 
-    ts = F.try_make_timestamp(part(1), part(2), part(3), part(4, 0), part(5, 0), part(6, 0),
-                              F.lit("UTC"))
-    return F.when(matched, ts)
+    ts = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5), F.lit("UTC"))
+    return F.when(text.rlike(LOOSE_TIMESTAMP), ts)
 
 
 def timestamp_text(ts_col) -> Column:

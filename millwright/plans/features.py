@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
+from pyspark import StorageLevel
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from millwright.functions.payload import first_value, numeric_value, payload_pai
 from millwright.functions.text import plain_number_text
 from millwright.functions.timefmt import utc_date, whole_seconds
 from millwright.operators.dedup import keep_first
+from millwright.operators.spread import spread_for_cpu
 from millwright.plans.common import INTERVAL_COLUMNS, INTERVAL_KEY
 from millwright.schemas import NUMERIC_FEATURES, PMC_CODE, TELEMETRY_KEYS
 from millwright.sources.tables import read_source
@@ -59,7 +61,7 @@ def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetim
     (0.0, or '0' for the program code), the alarm label and audit columns."""
     # Parse on the map side, then drop the repeated records on the narrow parsed
     # rows: the shuffle carries ids and features, not the XML text.
-    parsed = md.withColumn("_el", payload_pairs("machine_record_data"))
+    parsed = spread_for_cpu(md).withColumn("_el", payload_pairs("machine_record_data"))
     raw = parsed.select(
         "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el"))).distinct()
     features = []
@@ -82,7 +84,7 @@ def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetim
 
 def change_payload_elements(changes: DataFrame) -> DataFrame:
     """One row per XML element of each deduplicated interval's payload, in order."""
-    iv = keep_first(changes.select(*INTERVAL_KEY, *INTERVAL_COLUMNS), INTERVAL_KEY)
+    iv = keep_first(changes.select(*INTERVAL_KEY, *INTERVAL_COLUMNS), INTERVAL_KEY)  # parsed after the shuffle
     pairs = payload_pairs("change_record_data", keep_spaces=True)
     zipped = F.arrays_zip(pairs.getField("names").alias("n"), pairs.getField("values").alias("v"))
     exploded = iv.select(*INTERVAL_KEY, F.posexplode(zipped))
@@ -130,7 +132,7 @@ def exact_cardinality(features: DataFrame) -> DataFrame:
     return n.unionByName(c)
 
 
-def approx_cardinality(features: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(features: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values per profiled column.
 
     The columns are stacked into (feature, value) pairs and one sketch is kept per
@@ -197,26 +199,32 @@ def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: in
     """Replace numeric features with more than ``max_distinct`` values by quantile
     bucket numbers and coarsen the record time to its UTC day.
 
-    Cardinalities come from one approximate pass; bucket edges from Spark's
-    approximate quantiles, both distributed.
+    Cardinalities come from one approximate pass and bucket edges from Spark's
+    approximate quantiles, both distributed; the features are kept in memory
+    (spilling to disk) while the two fitting passes read them.
     """
-    card = features.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in NUMERIC_FEATURES]).first()
-    wide = [c for c in NUMERIC_FEATURES if card[c] > max_distinct]
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        card = {r["feature"]: r["distinct_values"] for r in approx_cardinality(features, rsd).collect()}
+        wide = [c for c in NUMERIC_FEATURES if card.get(c, 0) > max_distinct]
+        model = None
+        if wide:
+            model = QuantileDiscretizer(inputCols=wide, outputCols=[f"{c}_bin" for c in wide],
+                                        numBuckets=num_buckets, handleInvalid="keep",
+                                        relativeError=0.001).fit(features)
+    finally:
+        features.unpersist()
     out = features
-    if wide:
-        disc = QuantileDiscretizer(inputCols=wide, outputCols=[f"{c}_bin" for c in wide],
-                                   numBuckets=num_buckets, handleInvalid="keep", relativeError=0.001)
-        model: Bucketizer = disc.fit(features)
+    if model is not None:
         out = model.transform(features)
         for c in wide:
             out = out.drop(c).withColumnRenamed(f"{c}_bin", c)
-    return out.withColumn("machine_record_date", utc_date("machine_record_date")) \
-        .select(*features.columns)
+    return out.withColumn("machine_record_date", utc_date("machine_record_date")).select(*features.columns)
 
 
 def daily_means(md: DataFrame) -> DataFrame:
     """Daily means of key telemetry per machine, ignoring missing or broken values."""
-    obs = md.where(F.col("machine_record_date").isNotNull()) \
+    obs = spread_for_cpu(md).where(F.col("machine_record_date").isNotNull()) \
         .withColumn("_el", payload_pairs("machine_record_data"))
     vals = obs.select("machine_record_id", "machine_id", utc_date("machine_record_date").alias("record_day"),
                       numeric_value(first_value(F.col("_el"), "主轴转速")).alias("speed"),
