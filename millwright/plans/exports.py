@@ -29,7 +29,11 @@ def export_by_day(md: DataFrame, path: str) -> DataFrame:
     """Observations in one folder per UTC day (``yyyy-MM-dd``); rows without a
     time go to the NULL partition.  Returns the folder read back."""
     with_day = md.withColumn(DAY_COLUMN, date_text(utc_date("machine_record_date")))
-    write_partitioned_by(with_day, path, DAY_COLUMN)
+    # Range-cluster by day and machine so each day folder gets few files, sorted
+    # by machine and time: lookups by machine skip row groups by their min/max.
+    clustered = with_day.repartitionByRange(DAY_COLUMN, "machine_id") \
+        .sortWithinPartitions(DAY_COLUMN, "machine_id", "machine_record_date")
+    write_partitioned_by(clustered, path, DAY_COLUMN)
     schema = T.StructType(MACHINE_DATA.fields + [T.StructField(DAY_COLUMN, T.StringType())])
     return read_partitioned(md.sparkSession, path, schema)
 

@@ -83,8 +83,12 @@ def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM) -> DataF
 # ---------------------------------------------------------------- workshop views
 
 def _running_by_workshop(changes: DataFrame, machines: DataFrame, running: str) -> DataFrame:
-    iv = _closed(clean_intervals(changes), running)
-    return iv.join(machine_workshops(machines), iv["change_machine_id"] == F.col("machine_id"), "inner")
+    iv = clean_intervals(changes)
+    # The state and closed-interval tests sit in the join condition; being
+    # one-sided, the optimizer applies them before the join.
+    on = (iv["change_machine_id"] == F.col("machine_id")) \
+        & (iv["change_record_state"] == F.lit(running)) & iv["change_end_time"].isNotNull()
+    return iv.join(machine_workshops(machines), on, "inner")
 
 
 def median_running_machine(changes: DataFrame, machines: DataFrame, running: str = RUNNING) -> DataFrame:

@@ -43,6 +43,17 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str])
         ordered.select(*columns).write.insertInto(table, overwrite=True)
 
 
+def insert_select(df: DataFrame, table: str) -> None:
+    """``INSERT INTO table SELECT ...``: append rows by position to an existing table."""
+    df.write.insertInto(table, overwrite=False)
+
+
+def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> None:
+    """``INSERT INTO table VALUES ...``: append literal rows by position."""
+    target = spark.table(table)
+    spark.createDataFrame(list(rows), target.schema).write.insertInto(table, overwrite=False)
+
+
 def partition_values(spark: SparkSession, table: str, column: str) -> DataFrame:
     """Values of one partition column present in ``table``, read from the catalog
     only (no data files)."""

@@ -85,3 +85,12 @@ def test_merge_updates_inserts_and_is_idempotent(spark):
     assert sorted(spark.table(table).collect()) == first
     touched = spark.table(table).where(F.col("dwd_modify_time") == F.lit(later).cast("timestamp")).count()
     assert touched > 0
+
+
+def test_insert_select_and_values_append_by_position(spark):
+    from millwright.sources.catalog import insert_select, insert_values
+    db = fresh_database(spark, "dws_test")
+    spark.createDataFrame([(1, "a")], "machine_id bigint, note string").write.saveAsTable(f"{db}.notes")
+    insert_select(spark.createDataFrame([(2, "b")], "x bigint, y string"), f"{db}.notes")
+    insert_values(spark, f"{db}.notes", [(3, "c"), (4, None)])
+    assert sorted(spark.table(f"{db}.notes").collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
