@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.payload import first_value, numeric_value, payload_pairs
-from millwright.functions.text import plain_number_text
+from millwright.functions.text import loose_timestamp, plain_number_text
 from millwright.functions.timefmt import utc_date, whole_seconds
 from millwright.operators.dedup import keep_first
 from millwright.operators.spread import spread_for_cpu
@@ -236,6 +236,29 @@ def daily_means(md: DataFrame) -> DataFrame:
         F.max("load").alias("max_mainshaft_load"))
 
 
+ALARM_INFO_KEY = "报警信息"
+ALARM_INFO_SCHEMA = "AlmNo bigint, AlmStartTime string, AlmMsg string"
+
+
+def payload_alarm_events(md: DataFrame) -> DataFrame:
+    """Alarms reported inside telemetry payloads (the JSON alarm-info field).
+
+    One row per machine, alarm number and alarm start: its message, how many
+    observations carried it and when it was first and last reported.  Alarm
+    number 0 means "no alarm"; unreadable JSON is ignored.
+    """
+    obs = spread_for_cpu(md).where(F.col("machine_record_date").isNotNull()) \
+        .withColumn("_el", payload_pairs("machine_record_data"))
+    info = obs.select("machine_record_id", "machine_id", whole_seconds("machine_record_date").alias("t"),
+                      first_value(F.col("_el"), ALARM_INFO_KEY).alias("raw")).distinct()
+    parsed = info.withColumn("j", F.from_json("raw", ALARM_INFO_SCHEMA, {"mode": "PERMISSIVE"}))
+    alarms = parsed.where(F.col("j.AlmNo").isNotNull() & (F.col("j.AlmNo") != 0))
+    return alarms.groupBy("machine_id", F.col("j.AlmNo").alias("alarm_no"),
+                          loose_timestamp(F.col("j.AlmStartTime")).alias("alarm_start")).agg(
+        F.min("j.AlmMsg").alias("alarm_message"), F.count(F.lit(1)).alias("observations"),
+        F.min("t").alias("first_reported"), F.max("t").alias("last_reported"))
+
+
 def alarm_rate_by_code(features: DataFrame) -> DataFrame:
     """Observations, alarms and alarm rate per program code."""
     return features.groupBy(PMC_CODE).agg(
@@ -300,3 +323,7 @@ def telemetry_daily_feature_means(spark: SparkSession, source_dir: str) -> DataF
 
 def program_code_alarm_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return alarm_rate_by_code(_features(spark, source_dir))
+
+
+def payload_alarm_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payload_alarm_events(read_source(spark, source_dir, "machine_data"))

@@ -198,6 +198,27 @@ def longest_intervals(changes: DataFrame, k: int = 10) -> DataFrame:
                       F.col("change_machine_id").alias("machine_id"), "change_record_state", "secs")
 
 
+def daily_state_seconds(changes: DataFrame) -> DataFrame:
+    """Seconds per machine, UTC day and state with closed intervals split at
+    midnight, and the share of the day they cover.
+
+    Unlike the start-day crediting of the other reports, an interval from 22:00
+    to 02:00 gives two hours to each day.  Each interval fans out to the days it
+    spans (a bounded number of rows per interval) before the aggregation.
+    """
+    iv = _closed(clean_intervals(changes)).where(F.col("secs") > 0)
+    start_s, end_s = F.unix_seconds("change_start_time"), F.unix_seconds("change_end_time")
+    days = iv.select(
+        "change_machine_id", "change_record_state", start_s.alias("_s"), end_s.alias("_e"),
+        F.explode(F.sequence(utc_date("change_start_time"),
+                             utc_date(F.timestamp_seconds(end_s - F.lit(1))))).alias("day"))
+    day_start = F.unix_date("day").cast("bigint") * F.lit(86400)
+    overlap = F.least(F.col("_e"), day_start + F.lit(86400)) - F.greatest(F.col("_s"), day_start)
+    per = days.groupBy(F.col("change_machine_id").alias("machine_id"), "day", "change_record_state") \
+        .agg(F.sum(overlap).alias("state_secs"))
+    return per.withColumn("day_share", F.col("state_secs") / F.lit(86400.0))
+
+
 # ---------------------------------------------------------------- hourly views
 
 def _hourly_secs(changes: DataFrame, state: str, day: str | None) -> DataFrame:
@@ -307,6 +328,10 @@ def machine_alarm_monthly_summary(spark: SparkSession, source_dir: str) -> DataF
     return alarm_monthly_summary(_changes(spark, source_dir))
 
 
+def machine_daily_state_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_state_seconds(_changes(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the source tables; the tests compare
 # each job with its statement.  Time parts are derived from epoch seconds so the
@@ -473,3 +498,16 @@ SELECT change_machine_id AS machine_id, strftime(start_date, '%Y-%m') AS start_m
 FROM iv WHERE change_record_state = '报警'
 GROUP BY 1, 2
 """
+
+DAILY_STATE_SECONDS_SQL = f"""
+WITH {INTERVALS_CTE},
+c AS (SELECT change_machine_id, change_record_state, CAST(floor(epoch(change_start_time)) AS BIGINT) AS s,
+             CAST(floor(epoch(change_end_time)) AS BIGINT) AS e
+      FROM iv WHERE change_end_time IS NOT NULL AND secs > 0),
+d AS (SELECT *, unnest(generate_series(CAST(floor(s / 86400) AS BIGINT), CAST(floor((e - 1) / 86400) AS BIGINT)))
+                AS dn FROM c)
+SELECT change_machine_id AS machine_id, DATE '1970-01-01' + CAST(dn AS INTEGER) AS day, change_record_state,
+       CAST(sum(least(e, dn * 86400 + 86400) - greatest(s, dn * 86400)) AS BIGINT) AS state_secs,
+       sum(least(e, dn * 86400 + 86400) - greatest(s, dn * 86400)) / 86400.0 AS day_share
+FROM d GROUP BY 1, 2, 3
+"""

@@ -170,3 +170,27 @@ def test_binning_keeps_rows_and_coarsens_dates(spark):
     assert binned.count() == features.machine_feature_table(spark, source).count()
     assert dict(binned.dtypes)["machine_record_date"] == "date"
     assert binned.agg(F.max("machine_record_mainshaft_speed")).first()[0] < 64
+
+
+def test_payload_alarm_events_match_python_json(spark):
+    import json
+    from collections import defaultdict
+    source = data_dir("odd")
+    got = {(r["machine_id"], r["alarm_no"], r["alarm_message"]): (r["observations"])
+           for r in features.payload_alarm_codes(spark, source).collect()}
+    seen = {}
+    for r in pq.read_table(f"{source}/machine_data.parquet").to_pylist():
+        if r["machine_record_date"] is None:
+            continue
+        elements = python_elements(r["machine_record_data"]) or []
+        info = next((v for n, v in elements if n == "报警信息"), None)
+        try:
+            j = json.loads(info) if info else None
+        except ValueError:
+            j = None
+        if isinstance(j, dict) and j.get("AlmNo"):
+            seen[r["machine_record_id"]] = (r["machine_id"], j["AlmNo"], j["AlmMsg"])
+    want = defaultdict(int)
+    for key in seen.values():
+        want[key] += 1
+    assert got == dict(want) and len(got) > 0
