@@ -78,12 +78,11 @@ def test_change_payload_rows_match_python_parse(spark, folder):
     survivors = features.keep_first(
         spark.read.parquet(f"{source}/change_record.parquet"), ["change_id", "change_machine_id"]).collect()
     for s in survivors:
-        want = python_elements(s["change_record_data"], keep_spaces=True)
-        want = [(i + 1, n, v) for i, (n, v) in enumerate(want)] if want else []
-        have = sorted(got.get((s["change_id"], s["change_machine_id"]), []))
-        # Whitespace-only texts read back as empty from the XML parser.
-        want = [(p, n, v if v.strip() else v if not v else "") for p, n, v in want]
-        assert have == [(p, n, v if v.strip() or not v else "") for p, n, v in want] or have == want
+        want = python_elements(s["change_record_data"], keep_spaces=True) or []
+        # Whitespace-only texts may read back empty when a payload needs the XML parser.
+        want = [(i + 1, n, v if v.strip() else "") for i, (n, v) in enumerate(want)]
+        have = [(p, n, v if v.strip() else "") for p, n, v in sorted(got.get((s["change_id"], s["change_machine_id"]), []))]
+        assert have == want
 
 
 def test_encoded_payload_parses_back_exactly(spark):
