@@ -247,16 +247,21 @@ def payload_alarm_events(md: DataFrame) -> DataFrame:
     observations carried it and when it was first and last reported.  Alarm
     number 0 means "no alarm"; unreadable JSON is ignored.
     """
-    obs = spread_for_cpu(md).where(F.col("machine_record_date").isNotNull()) \
-        .withColumn("_el", payload_pairs("machine_record_data"))
+    # A cheap text test first; only payloads naming the field are parsed.
+    carrying = md.where(F.col("machine_record_date").isNotNull()
+                        & F.col("machine_record_data").contains(ALARM_INFO_KEY))
+    obs = spread_for_cpu(carrying).withColumn("_el", payload_pairs("machine_record_data"))
     info = obs.select("machine_record_id", "machine_id", whole_seconds("machine_record_date").alias("t"),
                       first_value(F.col("_el"), ALARM_INFO_KEY).alias("raw")).distinct()
     parsed = info.withColumn("j", F.from_json("raw", ALARM_INFO_SCHEMA, {"mode": "PERMISSIVE"}))
-    alarms = parsed.where(F.col("j.AlmNo").isNotNull() & (F.col("j.AlmNo") != 0))
-    return alarms.groupBy("machine_id", F.col("j.AlmNo").alias("alarm_no"),
-                          loose_timestamp(F.col("j.AlmStartTime")).alias("alarm_start")).agg(
+    grouped = parsed.groupBy("machine_id", F.col("j.AlmNo").alias("alarm_no"),
+                             loose_timestamp(F.col("j.AlmStartTime")).alias("alarm_start")).agg(
         F.min("j.AlmMsg").alias("alarm_message"), F.count(F.lit(1)).alias("observations"),
-        F.min("t").alias("first_reported"), F.max("t").alias("last_reported"))
+        F.min("t").alias("first_reported"), F.max("t").alias("last_reported"),
+        F.max("j.AlmNo").alias("_no"))
+    # Tested on an aggregate output, the alarm filter stays above the parse
+    # instead of being pushed down to (and re-evaluated at) the scan.
+    return grouped.where(F.col("_no").isNotNull() & (F.col("_no") != 0)).drop("_no")
 
 
 def alarm_rate_by_code(features: DataFrame) -> DataFrame:

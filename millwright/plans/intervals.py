@@ -332,10 +332,10 @@ def machine_daily_state_seconds(spark: SparkSession, source_dir: str) -> DataFra
     return daily_state_seconds(_changes(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
-# DuckDB statements over views named after the source tables; the tests compare
-# each job with its statement.  Time parts are derived from epoch seconds so the
-# results do not depend on a time-zone setting.
+# ---------------------------------------------------------------- expected-result SQL
+# DuckDB statements stating each job's result over views named after the source
+# tables; the tests compare each job with its statement.  Time parts are derived
+# from epoch seconds so the results do not depend on a time-zone setting.
 
 INTERVALS_CTE = """
 iv AS (

@@ -81,7 +81,7 @@ def orphan_machine_references(spark: SparkSession, source_dir: str) -> DataFrame
                                     "produce_record"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 MACHINE_CONFLICTS_SQL = """
 SELECT base_machine_id, list_sort(list(DISTINCT machine_factory)) AS workshops, count(*) AS rows

@@ -150,7 +150,7 @@ def current_state_time(spark: SparkSession, log_path: str) -> DataFrame:
         "total_secs", "intervals")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Final results of the streams equal these batch statements over the whole tables.
 
 STATE_TIME_SQL = """

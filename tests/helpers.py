@@ -1,4 +1,4 @@
-"""Comparison helpers: run a job in Spark and its reference statement in DuckDB."""
+"""Comparison helpers: run a job in Spark and the statement of its expected result in DuckDB."""
 
 from __future__ import annotations
 
