@@ -13,7 +13,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     stored in a handful of row groups would otherwise be parsed by one or two
     cores.  Only use it on a plain scan (counting its partitions runs no job).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # remote sessions expose neither; keep the scan as it is
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)

@@ -42,16 +42,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered as the checkpoint directory, so every later job agrees on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_millwright_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext behind a session, or None where a session has no local
+    handle to it (remote sessions)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
