@@ -34,14 +34,20 @@ def first_by_key_projected(df: DataFrame, keys: Sequence[str], order_columns: Se
 
 
 def clean_intervals(changes: DataFrame, needed: Sequence[str] = ("change_record_state", "change_start_time",
-                                                                  "change_end_time")) -> DataFrame:
+                                                                  "change_end_time"),
+                    clean: bool = False) -> DataFrame:
     """State intervals, one per (change_id, change_machine_id), times in whole seconds.
 
     The survivor among re-sent rows is the first by the other columns in table
     order, NULLs last, so an interval closed later replaces its open version.
-    Adds ``secs`` (end - start, NULL while open).
+    ``clean=True`` declares the input already one row per key (a detail-layer
+    table) and skips that shuffle.  Adds ``secs`` (end - start, NULL while open).
     """
-    iv = first_by_key_projected(changes, INTERVAL_KEY, INTERVAL_COLUMNS, needed)
+    if clean:
+        last = max(INTERVAL_COLUMNS.index(c) for c in needed)
+        iv = changes.select(*INTERVAL_KEY, *INTERVAL_COLUMNS[: last + 1])
+    else:
+        iv = first_by_key_projected(changes, INTERVAL_KEY, INTERVAL_COLUMNS, needed)
     iv = iv.withColumn("change_start_time", whole_seconds("change_start_time")) \
         .withColumn("change_end_time", whole_seconds("change_end_time"))
     return iv.withColumn("secs", elapsed_seconds("change_start_time", "change_end_time"))

@@ -45,9 +45,9 @@ def _in_day(df: DataFrame, day: str | None) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly totals
 
-def monthly_state_duration(changes: DataFrame) -> DataFrame:
+def monthly_state_duration(changes: DataFrame, clean: bool = False) -> DataFrame:
     """Seconds per machine, state and start month over closed intervals."""
-    iv = _with_start_parts(_closed(clean_intervals(changes)))
+    iv = _with_start_parts(_closed(clean_intervals(changes, clean=clean)))
     return iv.groupBy(
         F.col("change_machine_id").alias("machine_id"),
         "change_record_state",
@@ -57,9 +57,9 @@ def monthly_state_duration(changes: DataFrame) -> DataFrame:
         .select("machine_id", "change_record_state", "duration_time", "year", "month")
 
 
-def workshop_monthly_state(changes: DataFrame, machines: DataFrame) -> DataFrame:
+def workshop_monthly_state(changes: DataFrame, machines: DataFrame, clean: bool = False) -> DataFrame:
     """Seconds, interval and machine counts per workshop, state and start month."""
-    iv = _with_start_parts(_closed(clean_intervals(changes)))
+    iv = _with_start_parts(_closed(clean_intervals(changes, clean=clean)))
     joined = iv.join(machine_workshops(machines),
                      iv["change_machine_id"] == F.col("machine_id"), "inner")
     return joined.groupBy("machine_factory", "change_record_state",
@@ -68,9 +68,9 @@ def workshop_monthly_state(changes: DataFrame, machines: DataFrame) -> DataFrame
              F.countDistinct("change_machine_id").alias("machine_count"))
 
 
-def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM) -> DataFrame:
+def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM, clean: bool = False) -> DataFrame:
     """Alarm counts, open alarms and closed alarm time per machine and start month."""
-    iv = clean_intervals(changes).where(F.col("change_record_state") == F.lit(alarm_state))
+    iv = clean_intervals(changes, clean=clean).where(F.col("change_record_state") == F.lit(alarm_state))
     iv = iv.withColumn("start_month", month_text(utc_date("change_start_time")))
     return iv.groupBy(F.col("change_machine_id").alias("machine_id"), "start_month").agg(
         F.count(F.lit(1)).alias("alarm_count"),
@@ -82,8 +82,8 @@ def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM) -> DataF
 
 # ---------------------------------------------------------------- workshop views
 
-def _running_by_workshop(changes: DataFrame, machines: DataFrame, running: str) -> DataFrame:
-    iv = clean_intervals(changes)
+def _running_by_workshop(changes: DataFrame, machines: DataFrame, running: str, clean: bool = False) -> DataFrame:
+    iv = clean_intervals(changes, clean=clean)
     # The state and closed-interval tests sit in the join condition; being
     # one-sided, the optimizer applies them before the join.
     on = (iv["change_machine_id"] == F.col("machine_id")) \
@@ -91,34 +91,37 @@ def _running_by_workshop(changes: DataFrame, machines: DataFrame, running: str)
     return iv.join(machine_workshops(machines), on, "inner")
 
 
-def median_running_machine(changes: DataFrame, machines: DataFrame, running: str = RUNNING) -> DataFrame:
+def median_running_machine(changes: DataFrame, machines: DataFrame, running: str = RUNNING,
+                           clean: bool = False) -> DataFrame:
     """Per workshop, the machine(s) with the median total closed running time."""
-    totals = _running_by_workshop(changes, machines, running) \
+    totals = _running_by_workshop(changes, machines, running, clean) \
         .groupBy("machine_id", "machine_factory").agg(F.sum("secs").alias("total_running_time"))
     return middle_rows(totals, ["machine_factory"],
                        [F.col("total_running_time").asc(), F.col("machine_id").asc()]) \
         .select("machine_id", "machine_factory", "total_running_time")
 
 
-def running_interval_median(changes: DataFrame, machines: DataFrame, running: str = RUNNING) -> DataFrame:
+def running_interval_median(changes: DataFrame, machines: DataFrame, running: str = RUNNING,
+                            clean: bool = False) -> DataFrame:
     """Exact (interpolated) median running-interval length per workshop."""
-    return _running_by_workshop(changes, machines, running).groupBy("machine_factory").agg(
+    return _running_by_workshop(changes, machines, running, clean).groupBy("machine_factory").agg(
         F.percentile(F.col("secs"), F.lit(0.5)).alias("median_secs"),
         F.count(F.lit(1)).alias("interval_count"),
     )
 
 
-def _workshop_month_running(changes: DataFrame, machines: DataFrame, running: str) -> DataFrame:
-    joined = _running_by_workshop(changes, machines, running) \
+def _workshop_month_running(changes: DataFrame, machines: DataFrame, running: str, clean: bool = False) -> DataFrame:
+    joined = _running_by_workshop(changes, machines, running, clean) \
         .withColumn("start_month", month_text(utc_date("change_start_time")))
     return joined.groupBy("start_month", "machine_factory") \
         .agg(F.sum("secs").alias("f_sum"), F.count(F.lit(1)).alias("f_cnt"))
 
 
-def running_vs_company(changes: DataFrame, machines: DataFrame, running: str = RUNNING) -> DataFrame:
+def running_vs_company(changes: DataFrame, machines: DataFrame, running: str = RUNNING,
+                       clean: bool = False) -> DataFrame:
     """Mean running-interval length per workshop and month against the pooled
     mean of all joined running intervals of that month."""
-    per = _workshop_month_running(changes, machines, running)
+    per = _workshop_month_running(changes, machines, running, clean)
     month = Window.partitionBy("start_month")
     per = per.withColumn("c_sum", F.sum("f_sum").over(month)).withColumn("c_cnt", F.sum("f_cnt").over(month))
     return per.select(
@@ -140,13 +143,14 @@ def _label_against_mean_of_means(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def running_vs_mean_of_means(changes: DataFrame, machines: DataFrame, running: str = RUNNING) -> DataFrame:
+def running_vs_mean_of_means(changes: DataFrame, machines: DataFrame, running: str = RUNNING,
+                             clean: bool = False) -> DataFrame:
     """Variant whose baseline is the plain mean of all workshop-month means.
 
     The baseline is one figure over the whole (already aggregated) output of
     workshops x months, so the exact rational comparison runs in one small group.
     """
-    per = _workshop_month_running(changes, machines, running)
+    per = _workshop_month_running(changes, machines, running, clean)
     return per.groupBy(F.lit(0).alias("_all")).applyInPandas(
         lambda pdf: _label_against_mean_of_means(pdf),
         "start_month string, machine_factory int, comparison string, factory_avg double, company_avg double")
@@ -154,9 +158,9 @@ def running_vs_mean_of_means(changes: DataFrame, machines: DataFrame, running: s
 
 # ---------------------------------------------------------------- per machine
 
-def previous_state(changes: DataFrame) -> DataFrame:
+def previous_state(changes: DataFrame, clean: bool = False) -> DataFrame:
     """Each machine's second-latest interval by start (then change id), or its only one."""
-    iv = clean_intervals(changes)
+    iv = clean_intervals(changes, clean=clean)
     picked = nth_or_last(iv, ["change_machine_id"],
                          [F.col("change_start_time").desc(), F.col("change_id").desc()], 2)
     return picked.select(F.col("change_machine_id").alias("machine_id"),
@@ -164,9 +168,9 @@ def previous_state(changes: DataFrame) -> DataFrame:
                          "change_start_time", "change_end_time")
 
 
-def state_transitions(changes: DataFrame, bucket_secs: int = 86400) -> DataFrame:
+def state_transitions(changes: DataFrame, bucket_secs: int = 86400, clean: bool = False) -> DataFrame:
     """Counts of (state, next state) over each machine's consecutive intervals."""
-    iv = clean_intervals(changes)
+    iv = clean_intervals(changes, clean=clean)
     seq = attach_neighbour(iv, "change_machine_id", "change_start_time", ["change_id"],
                            ["change_record_state"], "next", bucket_secs=bucket_secs)
     pairs = seq.where(F.col("next_exists"))
@@ -176,9 +180,9 @@ def state_transitions(changes: DataFrame, bucket_secs: int = 86400) -> DataFrame
              F.countDistinct("change_machine_id").alias("machines"))
 
 
-def interval_overlaps(changes: DataFrame, bucket_secs: int = 86400) -> DataFrame:
+def interval_overlaps(changes: DataFrame, bucket_secs: int = 86400, clean: bool = False) -> DataFrame:
     """Intervals that start before an earlier interval of the same machine ended."""
-    iv = clean_intervals(changes, needed=("change_start_time", "change_end_time"))
+    iv = clean_intervals(changes, needed=("change_start_time", "change_end_time"), clean=clean)
     with_prior = attach_prefix_max(
         iv, "change_machine_id", "change_start_time", ["change_id"],
         {"prior_open": F.col("change_end_time").isNull(), "prior_end": F.col("change_end_time")},
@@ -190,15 +194,15 @@ def interval_overlaps(changes: DataFrame, bucket_secs: int = 86400) -> DataFrame
         F.when(~F.col("prior_open"), F.col("prior_end")).alias("covered_until"))
 
 
-def longest_intervals(changes: DataFrame, k: int = 10) -> DataFrame:
+def longest_intervals(changes: DataFrame, k: int = 10, clean: bool = False) -> DataFrame:
     """The k longest closed intervals plant-wide (a top-k report)."""
     order = [F.col("secs").desc(), F.col("change_id").asc(), F.col("change_machine_id").asc()]
-    top = _closed(clean_intervals(changes)).orderBy(*order).limit(k)
+    top = _closed(clean_intervals(changes, clean=clean)).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "change_id",
                       F.col("change_machine_id").alias("machine_id"), "change_record_state", "secs")
 
 
-def daily_state_seconds(changes: DataFrame) -> DataFrame:
+def daily_state_seconds(changes: DataFrame, clean: bool = False) -> DataFrame:
     """Seconds per machine, UTC day and state with closed intervals split at
     midnight, and the share of the day they cover.
 
@@ -206,7 +210,7 @@ def daily_state_seconds(changes: DataFrame) -> DataFrame:
     to 02:00 gives two hours to each day.  Each interval fans out to the days it
     spans (a bounded number of rows per interval) before the aggregation.
     """
-    iv = _closed(clean_intervals(changes)).where(F.col("secs") > 0)
+    iv = _closed(clean_intervals(changes, clean=clean)).where(F.col("secs") > 0)
     start_s, end_s = F.unix_seconds("change_start_time"), F.unix_seconds("change_end_time")
     days = iv.select(
         "change_machine_id", "change_record_state", start_s.alias("_s"), end_s.alias("_e"),
@@ -221,14 +225,15 @@ def daily_state_seconds(changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly views
 
-def _hourly_secs(changes: DataFrame, state: str, day: str | None) -> DataFrame:
-    iv = _in_day(_with_start_parts(_closed(clean_intervals(changes), state)), day)
+def _hourly_secs(changes: DataFrame, state: str, day: str | None, clean: bool = False) -> DataFrame:
+    iv = _in_day(_with_start_parts(_closed(clean_intervals(changes, clean=clean), state)), day)
     return iv.groupBy("start_date", "start_hour").agg(F.sum("secs").alias("hour_secs"))
 
 
-def cumulative_standby(changes: DataFrame, day: str | None = None, standby: str = STANDBY) -> DataFrame:
+def cumulative_standby(changes: DataFrame, day: str | None = None, standby: str = STANDBY,
+                       clean: bool = False) -> DataFrame:
     """Standby seconds per start hour and the running total of the day."""
-    hourly = _hourly_secs(changes, standby, day)
+    hourly = _hourly_secs(changes, standby, day, clean)
     w = Window.partitionBy("start_date").orderBy("start_hour") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hourly.select(
@@ -239,10 +244,10 @@ def cumulative_standby(changes: DataFrame, day: str | None = None, standby: str
 
 
 def sliding_running(changes: DataFrame, day: str | None = None, width: int = 3,
-                    running: str = RUNNING) -> DataFrame:
+                    running: str = RUNNING, clean: bool = False) -> DataFrame:
     """Running seconds over the last ``width`` hours *that have data* in a day;
     the first ``width - 1`` hours of a day give no row."""
-    hourly = _hourly_secs(changes, running, day)
+    hourly = _hourly_secs(changes, running, day, clean)
     w = Window.partitionBy("start_date").orderBy("start_hour")
     frame = w.rowsBetween(-(width - 1), Window.currentRow)
     out = hourly.withColumn("_n", F.row_number().over(w)) \
@@ -253,10 +258,10 @@ def sliding_running(changes: DataFrame, day: str | None = None, width: int = 3,
 
 
 def clock_running(changes: DataFrame, day: str | None = None, width: int = 3,
-                  running: str = RUNNING) -> DataFrame:
+                  running: str = RUNNING, clean: bool = False) -> DataFrame:
     """Running seconds over the last ``width`` clock hours of the same day, empty
     hours counting zero, for every hour with data."""
-    hourly = _hourly_secs(changes, running, day)
+    hourly = _hourly_secs(changes, running, day, clean)
     frame = Window.partitionBy("start_date").orderBy("start_hour").rangeBetween(-(width - 1), 0)
     return hourly.select(day_hour_text("start_date", "start_hour").alias("state_start_time"),
                          F.sum("hour_secs").over(frame).alias("window_sum"))

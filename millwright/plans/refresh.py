@@ -164,23 +164,24 @@ def _run_all(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: D
     def detail(name: str) -> DataFrame:
         return warehouse.detail_partition(spark, detail_tables[name], part)
 
+    # Detail intervals are already one row per key with whole-second times.
     changes, machines = detail("change_record"), detail("base_machine")
     produce, env, md = detail("produce_record"), detail("environment_data"), detail("machine_data")
     results: dict[str, Callable[[], DataFrame]] = {
-        "machine_state_monthly_duration": lambda: intervals.monthly_state_duration(changes),
-        "workshop_median_running_machine": lambda: intervals.median_running_machine(changes, machines),
+        "machine_state_monthly_duration": lambda: intervals.monthly_state_duration(changes, clean=True),
+        "workshop_median_running_machine": lambda: intervals.median_running_machine(changes, machines, clean=True),
         "product_time_with_machine_average": lambda: production.product_time_with_average(produce),
         "products_slower_than_average": lambda: production.slow_products(produce),
         "machine_two_longest_products": lambda: production.two_longest(produce),
         "sensor_humidity_vs_plant": lambda: environment.measure_vs_plant(env, "humidity"),
-        "workshop_running_vs_company": lambda: intervals.running_vs_company(changes, machines),
-        "machine_previous_state": lambda: intervals.previous_state(changes),
+        "workshop_running_vs_company": lambda: intervals.running_vs_company(changes, machines, clean=True),
+        "machine_previous_state": lambda: intervals.previous_state(changes, clean=True),
         "sensor_pm10_vs_plant": lambda: environment.measure_vs_plant(env, "pm10"),
         "machine_daily_running_time": lambda: observations.daily_running_time(md),
         "daily_top3_running_machines": lambda: observations.daily_top3(
             spark.table(f"{cfg.summary_db}.machine_data_total_time")),
-        "hourly_cumulative_standby": lambda: intervals.cumulative_standby(changes),
-        "sliding_three_hour_running": lambda: intervals.sliding_running(changes),
+        "hourly_cumulative_standby": lambda: intervals.cumulative_standby(changes, clean=True),
+        "sliding_three_hour_running": lambda: intervals.sliding_running(changes, clean=True),
     }
     for job, make in results.items():
         step(job, lambda job=job, make=make: _publish(spark, cfg, INDICATOR_TARGETS[job], make()))

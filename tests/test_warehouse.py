@@ -94,3 +94,15 @@ def test_insert_select_and_values_append_by_position(spark):
     insert_select(spark.createDataFrame([(2, "b")], "x bigint, y string"), f"{db}.notes")
     insert_values(spark, f"{db}.notes", [(3, "c"), (4, None)])
     assert sorted(spark.table(f"{db}.notes").collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+
+
+def test_interval_jobs_accept_detail_rows_as_clean(spark):
+    from millwright.plans import intervals
+    raw = read_source(spark, data_dir("odd"), "change_record")
+    machines = read_source(spark, data_dir("odd"), "base_machine")
+    detail = warehouse.detail_rows("change_record", raw, "20211031", now=NOW)
+    for job in (intervals.monthly_state_duration, intervals.previous_state, intervals.sliding_running,
+                intervals.cumulative_standby, intervals.state_transitions):
+        assert sorted(job(detail, clean=True).collect(), key=str) == sorted(job(raw).collect(), key=str)
+    assert sorted(intervals.running_vs_company(detail, machines, clean=True).collect(), key=str) == \
+        sorted(intervals.running_vs_company(raw, machines).collect(), key=str)
