@@ -32,7 +32,8 @@ def loose_timestamp(c) -> Column:
         return F.coalesce(F.get(parts, i).cast("int"), F.lit(0)) if i >= 3 else F.get(parts, i).cast("int")
 
     ts = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5), F.lit("UTC"))
-    return F.when(text.rlike(LOOSE_TIMESTAMP), ts)
+    # make_timestamp would roll a 60th second into the next minute; it is not a valid time.
+    return F.when(text.rlike(LOOSE_TIMESTAMP) & (part(5) < 60), ts)
 
 
 def timestamp_text(ts_col) -> Column:

@@ -130,9 +130,11 @@ def test_sensor_comparison_pools_readings_and_ignores_junk(spark):
 
 def test_loose_timestamps(spark):
     df = spark.createDataFrame([("2021-9-1 4:01:17",), ("2021-09-01",), ("2021-09-01 10:00:00.999",), ("--",),
-                                ("0000-00-00 00:00:00",), ("",), (None,), ("2021-02-30 00:00:00",)], "t string")
+                                ("0000-00-00 00:00:00",), ("",), (None,), ("2021-02-30 00:00:00",),
+                                ("2021-09-01 10:00:60",), ("2021-09-01 24:00:00",), (" 2021-09-01",)], "t string")
     got = [r[0] for r in df.select(timestamp_text(loose_timestamp("t"))).collect()]
-    assert got == ["2021-09-01 04:01:17", "2021-09-01 00:00:00", "2021-09-01 10:00:00", None, None, None, None, None]
+    assert got == ["2021-09-01 04:01:17", "2021-09-01 00:00:00", "2021-09-01 10:00:00", None, None, None, None, None,
+                   None, None, None]
 
 
 def test_results_do_not_depend_on_partitioning(spark):
