@@ -4,6 +4,8 @@ glob picks, modification-time windows)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +68,15 @@ def read_skipping_corrupt(spark: SparkSession, path: str, schema: T.StructType)
     return rows, skipped
 
 
+def report_skipped(skipped: DataFrame, logger_name: str = "millwright.files") -> list[str]:
+    """Log the files a tolerant read skipped and return their paths (one small
+    row per file, so collecting them is bounded by the folder listing)."""
+    paths = sorted(r["path"] for r in skipped.collect())
+    if paths:
+        logging.getLogger(logger_name).warning("skipped %d unreadable file(s): %s", len(paths), ", ".join(paths))
+    return paths
+
+
 def read_recursive_glob(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.parquet") -> DataFrame:
     """Read files matching ``glob`` from all nested folders under ``path``; folder
     names are not turned into columns."""

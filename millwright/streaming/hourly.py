@@ -53,17 +53,9 @@ def current_sensor_means(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- interval state time
 
-_SURVIVOR_STATE = "rec_id long, rec_id_null boolean, state string, state_null boolean, " \
-                  "start_us long, start_null boolean, end_us long, end_null boolean, present boolean"
+_BLOCK_STATE = "items array<struct<cid:long,mid:long,rec:long,st:string,s:long,e:long>>"
 _DELTA_SCHEMA = "machine_id long, change_record_state string, start_hour_s long, d_secs long, d_count long"
-
-
-def _order_key(rec_id, state, start_us, end_us):
-    """Survivor order: each column ascending, NULLs last."""
-    def part(v):
-        missing = v is None or (isinstance(v, float) and v != v)
-        return (missing, 0 if missing else v)
-    return (part(rec_id), part(state), part(start_us), part(end_us))
+_DELTA_COLUMNS = ["machine_id", "change_record_state", "start_hour_s", "d_secs", "d_count"]
 
 
 def _none(v):
@@ -75,49 +67,62 @@ def _as_int(v):
     return None if v is None else int(v)
 
 
-def _delta_rows(machine_id, state, start_us, end_us, sign):
-    if _none(end_us) is None or _none(start_us) is None:
+def _order_key(survivor):
+    """Survivor order over (record id, state, start, end): ascending, NULLs last."""
+    return tuple((v is None, 0 if v is None else v) for v in survivor)
+
+
+def _delta_rows(machine_id, survivor, sign):
+    """The hourly contribution of one interval, signed; nothing while it is open."""
+    _, state, start_us, end_us = survivor
+    if start_us is None or end_us is None:
         return []
-    start_s, end_s = int(start_us) // 1_000_000, int(end_us) // 1_000_000
-    return [(int(machine_id), _none(state), start_s - start_s % 3600, sign * (end_s - start_s), sign)]
+    start_s, end_s = start_us // 1_000_000, end_us // 1_000_000
+    return [(machine_id, state, start_s - start_s % 3600, sign * (end_s - start_s), sign)]
 
 
-def _survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each interval key's survivor; emit retract/add deltas when it changes."""
-    _, machine_id = key
-    old = None
+def _block_survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the survivor of every interval key in one block of change ids; emit
+    retract/add deltas for the keys whose survivor this micro-batch changed."""
+    current = {}
     if state.exists:
-        s = state.get
-        old = (None if s[1] else s[0], None if s[3] else s[2], None if s[5] else s[4], None if s[7] else s[6])
-    best = old
+        for item in state.get[0]:
+            current[(item[0], item[1])] = (item[2], item[3], item[4], item[5])
+    best = {}
     for pdf in batches:
-        for rec_id, st, start_us, end_us in zip(pdf["change_machine_record_id"], pdf["change_record_state"],
-                                                 pdf["start_us"], pdf["end_us"]):
-            cand = (_as_int(rec_id), _none(st), _as_int(start_us), _as_int(end_us))
-            if best is None or _order_key(*cand) < _order_key(*best):
-                best = cand
+        for cid, mid, rec, st, start_us, end_us in zip(
+                pdf["change_id"], pdf["change_machine_id"], pdf["change_machine_record_id"],
+                pdf["change_record_state"], pdf["start_us"], pdf["end_us"]):
+            k = (int(cid), int(mid))
+            cand = (_as_int(rec), _none(st), _as_int(start_us), _as_int(end_us))
+            held = best.get(k, current.get(k))
+            if held is None or _order_key(cand) < _order_key(held):
+                best[k] = cand
     rows = []
-    if best != old:
+    for k, new in best.items():
+        old = current.get(k)
+        if new == old:
+            continue
         if old is not None:
-            rows += _delta_rows(machine_id, old[1], old[2], old[3], -1)
-        rows += _delta_rows(machine_id, best[1], best[2], best[3], 1)
-        state.update((
-            best[0] if best[0] is not None else 0, best[0] is None,
-            best[1], best[1] is None,
-            best[2] if best[2] is not None else 0, best[2] is None,
-            best[3] if best[3] is not None else 0, best[3] is None,
-            True))
-    yield pd.DataFrame(rows, columns=["machine_id", "change_record_state", "start_hour_s", "d_secs", "d_count"])
+            rows += _delta_rows(k[1], old, -1)
+        rows += _delta_rows(k[1], new, 1)
+        current[k] = new
+    if best:
+        state.update(([(k[0], k[1], *v) for k, v in current.items()],))
+    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
 
 
 def stream_state_time(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                      files_per_batch: int | None = None, file_glob: str | None = None) -> None:
+                      files_per_batch: int | None = None, file_glob: str | None = None,
+                      block_size: int = 1024) -> None:
     """Per-hour state seconds per machine from streamed state intervals.
 
-    Each interval key keeps its survivor (first by the other columns, NULLs
-    last) in the state store.  When a re-sent row changes the survivor, the old
-    contribution is retracted and the new one added; each micro-batch writes its
-    summed deltas to a delta log under its batch id.
+    The state store keeps each interval key's survivor (first by the other
+    columns, NULLs last), grouped in blocks of ``block_size`` consecutive change
+    ids so one call handles many keys and no state entry grows beyond a block.
+    When a re-sent row changes a survivor, the old contribution is retracted and
+    the new one added; each micro-batch writes its summed deltas to a delta log
+    under its batch id.
     """
     reader = spark.readStream.schema(CHANGE_RECORD)
     if files_per_batch:
@@ -125,10 +130,11 @@ def stream_state_time(spark: SparkSession, source: str, log_path: str, checkpoin
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     rows = reader.parquet(source).select(
+        F.floor(F.col("change_id") / F.lit(block_size)).alias("_block"),
         "change_id", "change_machine_id", "change_machine_record_id", "change_record_state",
         F.unix_micros("change_start_time").alias("start_us"), F.unix_micros("change_end_time").alias("end_us"))
-    deltas = rows.groupBy("change_id", "change_machine_id").applyInPandasWithState(
-        _survivor_deltas, _DELTA_SCHEMA, _SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = rows.groupBy("_block").applyInPandasWithState(
+        _block_survivor_deltas, _DELTA_SCHEMA, _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("machine_id", "change_record_state", "start_hour_s") \

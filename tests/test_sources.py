@@ -53,6 +53,7 @@ def test_corrupt_files_are_skipped_and_reported(spark, scratch_dir):
     rows, skipped = files.read_skipping_corrupt(spark, path, CHANGE_RECORD)
     assert rows.count() == changes.count()
     assert [r["path"].endswith("part-broken.parquet") for r in skipped.collect()] == [True]
+    assert [p.rsplit("/", 1)[-1] for p in files.report_skipped(skipped)] == ["part-broken.parquet"]
     with pytest.raises(Exception):
         spark.read.schema(CHANGE_RECORD).parquet(path).count()
 
