@@ -93,20 +93,29 @@ def change_payload_elements(changes: DataFrame) -> DataFrame:
         F.col("col.n").alias("col_name"), F.col("col.v").alias("col_value"))
 
 
+def _xml_text(value: Column) -> Column:
+    """Escape text for an XML element body."""
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        value = F.replace(value, F.lit(raw), F.lit(entity))
+    return value
+
+
 def encode_features(features: DataFrame, root: str = "columns") -> DataFrame:
     """Pack the 14 features back into an XML payload (the inverse of parsing).
 
     Numbers are written in plain positional notation with the shortest digits
     that identify the double, so parsing the payload gives every value back.
+    The fixed layout is assembled with native string functions.
     """
     numeric = [col for _, col in TELEMETRY_KEYS if col != PMC_CODE]
     texts = F.transform(F.array(*[F.col(c).cast("double") for c in numeric]), plain_number_text)
     by_column = {c: texts[i] for i, c in enumerate(numeric)}
-    by_column[PMC_CODE] = F.col(PMC_CODE)
-    elements = F.array(*[F.struct(F.lit(key).alias("_ColName"), by_column[col].alias("_VALUE"))
-                         for key, col in TELEMETRY_KEYS])
-    return features.select("machine_record_id",
-                           F.to_xml(F.struct(elements.alias("col")), {"rowTag": root}).alias("machine_record_data"))
+    by_column[PMC_CODE] = _xml_text(F.col(PMC_CODE))
+    parts = [F.lit(f"<{root}>")]
+    for key, col in TELEMETRY_KEYS:
+        parts += [F.lit(f'<col ColName="{key}">'), F.coalesce(by_column[col], F.lit("")), F.lit("</col>")]
+    parts.append(F.lit(f"</{root}>"))
+    return features.select("machine_record_id", F.concat(*parts).alias("machine_record_data"))
 
 
 def _long_values(features: DataFrame) -> tuple[DataFrame, DataFrame]:
