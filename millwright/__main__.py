@@ -37,6 +37,7 @@ def available_jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="millwright")
+    parser.add_argument("--cluster", action="store_true", help="apply the large-cluster session settings")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")
     run = sub.add_parser("run")
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(jobs)))
         return 0
-    spark = build_session("millwright")
+    spark = build_session("millwright", cluster=args.cluster)
     if args.command == "run":
         if args.job not in jobs:
             parser.error(f"unknown job {args.job}; see `python -m millwright list`")
