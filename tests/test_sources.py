@@ -81,6 +81,15 @@ def test_csv_with_day_month_year_dates(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
 
 
+def test_csv_remarks_spanning_lines(spark, scratch_dir):
+    machines = read_source(spark, data_dir("sf0.001"), "base_machine").limit(3) \
+        .withColumn("machine_remarks", F.lit('made-up note, with "quotes"\nand a second line'))
+    path = _path(scratch_dir, "csv-multiline")
+    machines.coalesce(1).write.option("header", "true").option("dateFormat", "d/M/yyyy").csv(path)
+    back = files.read_machine_csv(spark, path)
+    assert sorted(back.collect(), key=str) == sorted(machines.collect(), key=str)
+
+
 def test_json_lines_read_back_as_text_columns(spark, scratch_dir):
     env = read_source(spark, data_dir("odd"), "environment_data")
     path = _path(scratch_dir, "json")
