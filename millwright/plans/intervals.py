@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.timefmt import (
-    day_hour_text, date_text, month_text, utc_date, utc_hour_of_day,
+    day_hour_text, date_text, elapsed_seconds, month_text, utc_date, utc_hour_of_day,
 )
 from millwright.operators.compare import compare_means
 from millwright.operators.ranking import middle_rows, nth_or_last
@@ -80,6 +80,26 @@ def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM, clean: b
     )
 
 
+def alarm_reliability(changes: DataFrame, alarm_state: str = ALARM, bucket_secs: int = 7 * 86400,
+                      clean: bool = False) -> DataFrame:
+    """Mean time to repair and mean time between alarms per machine and month.
+
+    Alarm intervals of a machine are ordered by start, then change id.  Repair
+    time is the length of a closed alarm; time between alarms runs from the end
+    of a closed alarm to the start of the machine's next alarm.  Both are
+    credited to the month in which the (earlier) alarm starts.
+    """
+    alarms = clean_intervals(changes, clean=clean).where(F.col("change_record_state") == F.lit(alarm_state))
+    seq = attach_neighbour(alarms, "change_machine_id", "change_start_time", ["change_id"],
+                           ["change_start_time"], "next", bucket_secs=bucket_secs)
+    between = F.when(F.col("next_exists"), elapsed_seconds("change_end_time", "next_change_start_time"))
+    return seq.groupBy(F.col("change_machine_id").alias("machine_id"),
+                       month_text(utc_date("change_start_time")).alias("start_month")).agg(
+        F.count(F.lit(1)).alias("alarms"),
+        F.avg("secs").alias("mean_repair_secs"),
+        F.avg(between).alias("mean_between_secs"))
+
+
 # ---------------------------------------------------------------- workshop views
 
 def _running_by_workshop(changes: DataFrame, machines: DataFrame, running: str, clean: bool = False) -> DataFrame:
@@ -337,6 +357,10 @@ def machine_daily_state_seconds(spark: SparkSession, source_dir: str) -> DataFra
     return daily_state_seconds(_changes(spark, source_dir))
 
 
+def machine_alarm_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alarm_reliability(_changes(spark, source_dir))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements stating each job's result over views named after the source
 # tables; the tests compare each job with its statement.  Time parts are derived
@@ -516,3 +540,14 @@ SELECT change_machine_id AS machine_id, DATE '1970-01-01' + CAST(dn AS INTEGER)
        sum(least(e, dn * 86400 + 86400) - greatest(s, dn * 86400)) / 86400.0 AS day_share
 FROM d GROUP BY 1, 2, 3
 """
+
+ALARM_RELIABILITY_SQL = f"""
+WITH {INTERVALS_CTE},
+a AS (SELECT *, lead(change_start_time) OVER w AS next_start, lead(1) OVER w AS has_next
+      FROM iv WHERE change_record_state = '报警'
+      WINDOW w AS (PARTITION BY change_machine_id ORDER BY change_start_time, change_id))
+SELECT change_machine_id AS machine_id, strftime(start_date, '%Y-%m') AS start_month, count(*) AS alarms,
+       avg(secs) AS mean_repair_secs,
+       avg(CASE WHEN has_next IS NOT NULL THEN epoch(next_start) - epoch(change_end_time) END) AS mean_between_secs
+FROM a GROUP BY 1, 2
+"""
