@@ -273,6 +273,21 @@ def payload_alarm_events(md: DataFrame) -> DataFrame:
     return grouped.where(F.col("_no").isNotNull() & (F.col("_no") != 0)).drop("_no")
 
 
+def cycle_time_by_code(features: DataFrame) -> DataFrame:
+    """Cycle-time statistics per program code and machine, to spot slow programs.
+
+    A cycle time of 0.0 is the feature table's default for a missing value and is
+    left out; codes with no real cycle time give no row.
+    """
+    timed = features.where(F.col("machine_record_circle_time") != 0.0)
+    return timed.groupBy(PMC_CODE, F.col("machine_id").cast("bigint").alias("machine_id")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("machine_record_circle_time").alias("mean_cycle_time"),
+        F.stddev_samp("machine_record_circle_time").alias("stddev_cycle_time"),
+        F.min("machine_record_circle_time").alias("min_cycle_time"),
+        F.max("machine_record_circle_time").alias("max_cycle_time"))
+
+
 def alarm_rate_by_code(features: DataFrame) -> DataFrame:
     """Observations, alarms and alarm rate per program code."""
     return features.groupBy(PMC_CODE).agg(
@@ -339,5 +354,9 @@ def program_code_alarm_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return alarm_rate_by_code(_features(spark, source_dir))
 
 
+def program_code_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cycle_time_by_code(_features(spark, source_dir))
+
+
 def payload_alarm_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return payload_alarm_events(read_source(spark, source_dir, "machine_data"))

@@ -96,3 +96,20 @@ def test_alarm_rate_per_program_code(spark):
     got = {r[0]: (r[1], r[2], r[3]) for r in features.program_code_alarm_rate(spark, source).collect()}
     assert got == {k: (n, a, a / n) for k, (n, a) in counts.items()}
     assert json.dumps(sorted(got)) == json.dumps(sorted(counts))
+
+
+def test_cycle_time_per_program_code(spark):
+    import statistics
+    source = data_dir("odd")
+    groups = defaultdict(list)
+    for r in features.machine_feature_table(spark, source).collect():
+        if r["machine_record_circle_time"] != 0.0:
+            groups[(r["machine_record_pmc_code"], int(r["machine_id"]))].append(r["machine_record_circle_time"])
+    got = {(r[0], r[1]): r for r in features.program_code_cycle_time(spark, source).collect()}
+    assert set(got) == set(groups)
+    for key, xs in groups.items():
+        g = got[key]
+        assert g["records"] == len(xs) and g["min_cycle_time"] == min(xs) and g["max_cycle_time"] == max(xs)
+        assert abs(g["mean_cycle_time"] - statistics.fmean(xs)) < 1e-9
+        want_sd = statistics.stdev(xs) if len(xs) > 1 else None
+        assert (g["stddev_cycle_time"] is None and want_sd is None) or abs(g["stddev_cycle_time"] - want_sd) < 1e-6
