@@ -18,7 +18,7 @@ from millwright.functions.timefmt import (
 )
 from millwright.operators.compare import compare_means
 from millwright.operators.ranking import middle_rows, nth_or_last
-from millwright.operators.sequence import attach_neighbour, attach_prefix_max
+from millwright.operators.sequence import attach_neighbour, attach_prefix_max, bucket_width
 from millwright.plans.common import clean_intervals, machine_workshops
 from millwright.sources.tables import read_source
 from millwright.vocabulary import ALARM, EQUAL, HIGHER, LOWER, RUNNING, STANDBY
@@ -80,7 +80,15 @@ def alarm_monthly_summary(changes: DataFrame, alarm_state: str = ALARM, clean: b
     )
 
 
-def alarm_reliability(changes: DataFrame, alarm_state: str = ALARM, bucket_secs: int = 7 * 86400,
+def _interval_width(changes: DataFrame, bucket_secs: int | None) -> int:
+    """The given bucket width, or one sized from the intervals' density per machine."""
+    if bucket_secs:
+        return bucket_secs
+    return bucket_width(changes.select("change_machine_id", "change_start_time"), "change_machine_id",
+                        "change_start_time", base_secs=86400)
+
+
+def alarm_reliability(changes: DataFrame, alarm_state: str = ALARM, bucket_secs: int | None = None,
                       clean: bool = False) -> DataFrame:
     """Mean time to repair and mean time between alarms per machine and month.
 
@@ -91,7 +99,7 @@ def alarm_reliability(changes: DataFrame, alarm_state: str = ALARM, bucket_secs:
     """
     alarms = clean_intervals(changes, clean=clean).where(F.col("change_record_state") == F.lit(alarm_state))
     seq = attach_neighbour(alarms, "change_machine_id", "change_start_time", ["change_id"],
-                           ["change_start_time"], "next", bucket_secs=bucket_secs)
+                           ["change_start_time"], "next", bucket_secs=_interval_width(changes, bucket_secs))
     between = F.when(F.col("next_exists"), elapsed_seconds("change_end_time", "next_change_start_time"))
     return seq.groupBy(F.col("change_machine_id").alias("machine_id"),
                        month_text(utc_date("change_start_time")).alias("start_month")).agg(
@@ -188,11 +196,11 @@ def previous_state(changes: DataFrame, clean: bool = False) -> DataFrame:
                          "change_start_time", "change_end_time")
 
 
-def state_transitions(changes: DataFrame, bucket_secs: int = 86400, clean: bool = False) -> DataFrame:
+def state_transitions(changes: DataFrame, bucket_secs: int | None = None, clean: bool = False) -> DataFrame:
     """Counts of (state, next state) over each machine's consecutive intervals."""
     iv = clean_intervals(changes, clean=clean)
     seq = attach_neighbour(iv, "change_machine_id", "change_start_time", ["change_id"],
-                           ["change_record_state"], "next", bucket_secs=bucket_secs)
+                           ["change_record_state"], "next", bucket_secs=_interval_width(changes, bucket_secs))
     pairs = seq.where(F.col("next_exists"))
     return pairs.groupBy(F.col("change_record_state").alias("from_state"),
                          F.col("next_change_record_state").alias("to_state")) \
@@ -200,13 +208,13 @@ def state_transitions(changes: DataFrame, bucket_secs: int = 86400, clean: bool
              F.countDistinct("change_machine_id").alias("machines"))
 
 
-def interval_overlaps(changes: DataFrame, bucket_secs: int = 86400, clean: bool = False) -> DataFrame:
+def interval_overlaps(changes: DataFrame, bucket_secs: int | None = None, clean: bool = False) -> DataFrame:
     """Intervals that start before an earlier interval of the same machine ended."""
     iv = clean_intervals(changes, needed=("change_start_time", "change_end_time"), clean=clean)
     with_prior = attach_prefix_max(
         iv, "change_machine_id", "change_start_time", ["change_id"],
         {"prior_open": F.col("change_end_time").isNull(), "prior_end": F.col("change_end_time")},
-        bucket_secs=bucket_secs)
+        bucket_secs=_interval_width(changes, bucket_secs))
     overlapping = with_prior.where(
         F.coalesce(F.col("prior_open"), F.lit(False)) | (F.col("prior_end") > F.col("change_start_time")))
     return overlapping.select(

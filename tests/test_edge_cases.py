@@ -144,3 +144,27 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = rows(intervals.state_transitions(c.repartition(5).orderBy(F.rand(1))), "from_state", "to_state", "transitions")
     assert a == b
     assert ts("2021-09-01 00:00:00").tzinfo == dt.timezone.utc
+
+
+def test_bucket_width_shrinks_for_a_hot_key(spark):
+    from millwright.operators.sequence import bucket_width
+    hot = [(1, f"2021-09-01 10:{i // 60:02d}:{i % 60:02d}") for i in range(3000)]
+    cold = [(2, "2021-09-01 10:00:00"), (2, "2021-09-02 11:00:00")]
+    df = spark.createDataFrame([(k, ts(t)) for k, t in hot + cold], "k bigint, t timestamp")
+    assert bucket_width(df, "k", "t", base_secs=3600, target_rows=1000) == 1200
+    assert bucket_width(df, "k", "t", base_secs=3600, target_rows=5000) == 3600
+
+
+def test_sequences_do_not_depend_on_bucket_width(spark):
+    from millwright.sources.tables import read_source
+    from tests.conftest import data_dir
+    md = read_source(spark, data_dir("odd"), "machine_data")
+    wide = rows(observations.daily_running_time(md, bucket_secs=86400 * 400), "machine_id", "machine_record_date",
+                "total_time")
+    fine = rows(observations.daily_running_time(md, bucket_secs=60), "machine_id", "machine_record_date", "total_time")
+    assert wide == fine
+    runs_wide = rows(observations.state_runs(md, bucket_secs=86400 * 400), "machine_id", "first_record_id", "run_end",
+                     "record_count")
+    runs_fine = rows(observations.state_runs(md, bucket_secs=300), "machine_id", "first_record_id", "run_end",
+                     "record_count")
+    assert runs_wide == runs_fine
