@@ -45,11 +45,6 @@ def _now(now: dt.datetime | None) -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def distinct_observations(md: DataFrame) -> DataFrame:
-    """One row per machine_record_id (repeats of an id are identical copies)."""
-    return md.distinct()
-
-
 def telemetry_values(elements: Column) -> list[Column]:
     """Raw (trimmed, possibly NULL) text of each telemetry key, aliased to its column."""
     return [first_value(elements, key).alias(col) for key, col in TELEMETRY_KEYS]
