@@ -30,8 +30,9 @@ _ROOTLESS = r"^\s*<col[\s/>]"
 _NAME = r'[^"&<>]*'
 _TEXT = r"[^<&\t\n\r]*"
 _PLAIN_ELEMENT = rf'<col ColName="({_NAME})">({_TEXT})</col>'
-_PLAIN_RUN = rf'(?:\s*<col ColName="{_NAME}">{_TEXT}</col>)*\s*'
-_PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>{_PLAIN_RUN}</\1>|{_PLAIN_RUN})$"
+_PLAIN_ELEMENT_BARE = rf'\s*<col ColName="{_NAME}">{_TEXT}</col>'
+# Under a root any number of elements; without one at least one (empty text is not XML).
+_PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>(?:{_PLAIN_ELEMENT_BARE})*\s*</\1>|(?:{_PLAIN_ELEMENT_BARE})+\s*)$"
 
 
 def _col(c) -> Column:
@@ -45,8 +46,9 @@ def _parsed(text: Column, keep_spaces: bool) -> Column:
     if keep_spaces:
         options["ignoreSurroundingSpaces"] = "false"
     elements = F.from_xml(rooted, ELEMENT_SCHEMA, options).getField("col")
-    return F.struct(F.transform(elements, lambda e: e.getField("_ColName")).alias("names"),
-                    F.transform(elements, lambda e: F.coalesce(e.getField("_VALUE"), F.lit(""))).alias("values"))
+    return F.when(elements.isNotNull(), F.struct(
+        F.transform(elements, lambda e: e.getField("_ColName")).alias("names"),
+        F.transform(elements, lambda e: F.coalesce(e.getField("_VALUE"), F.lit(""))).alias("values")))
 
 
 def payload_pairs(c, keep_spaces: bool = False) -> Column:
