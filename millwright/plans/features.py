@@ -160,9 +160,9 @@ def code_frequencies(features: DataFrame) -> DataFrame:
 
 def one_hot_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Each row's code index (k when unseen) and its one-hot position over k codes."""
-    k = codes.agg(F.count(F.lit(1)).cast("int").alias("onehot_size"))
+    k = codes.select(F.count(F.lit(1)).cast("int")).scalar()  # evaluated once, as a subquery
     joined = rows.select("machine_record_id", PMC_CODE) \
-        .join(codes.select(PMC_CODE, CODE_INDEX), PMC_CODE, "left").crossJoin(F.broadcast(k))
+        .join(codes.select(PMC_CODE, CODE_INDEX), PMC_CODE, "left").withColumn("onehot_size", k)
     return joined.select("machine_record_id", PMC_CODE,
                          F.coalesce(F.col(CODE_INDEX), F.col("onehot_size")).alias(CODE_INDEX),
                          "onehot_size", F.col(CODE_INDEX).alias("hot_position"))
@@ -174,8 +174,8 @@ def sparse_vectors(features: DataFrame, codes: DataFrame) -> DataFrame:
     Same layout as the model pipeline's assembler (11 numeric columns, the code
     index, then a one-hot block of k), computed with native expressions.
     """
-    k = codes.agg(F.count(F.lit(1)).cast("int").alias("_k"))
-    rows = features.join(codes.select(PMC_CODE, CODE_INDEX), PMC_CODE, "left").crossJoin(F.broadcast(k))
+    k = codes.select(F.count(F.lit(1)).cast("int")).scalar()  # evaluated once, as a subquery
+    rows = features.join(codes.select(PMC_CODE, CODE_INDEX), PMC_CODE, "left").withColumn("_k", k)
     code = F.coalesce(F.col(CODE_INDEX), F.col("_k"))
     dense = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(VECTOR_COLUMNS)]
     dense.append(F.struct(F.lit(len(VECTOR_COLUMNS)).alias("i"), code.cast("double").alias("v")))
