@@ -79,3 +79,24 @@ def test_streamed_scores_equal_batch_scores(spark, scratch_dir):
     scoring.stream_scores(spark, f"{root}/src", path, f"{root}/out", f"{root}/cp", files_per_batch=1)
     streamed = sorted(scoring.read_scores(spark, f"{root}/out").collect())
     assert streamed == sorted(alarms.score(model, test_rows).collect())
+
+
+def test_state_time_survives_a_restart_with_resent_rows(spark, scratch_dir):
+    """Re-sent intervals arriving after a stop replace their earlier versions."""
+    changes = read_source(spark, data_dir("odd"), "change_record")
+    root = _root(scratch_dir, "states-restart")
+    ranked = changes.withColumn("_part", F.ntile(4).over(Window.orderBy("change_id")))
+    # Deliver the open versions first and everything (closed re-sends included) later.
+    first = ranked.where((F.col("_part") <= 2) | F.col("change_end_time").isNull()).drop("_part")
+    first.coalesce(1).write.parquet(f"{root}/src")
+    hourly.stream_state_time(spark, f"{root}/src", f"{root}/log", f"{root}/cp", block_size=64)
+    changes.coalesce(1).write.mode("append").parquet(f"{root}/src")
+    hourly.stream_state_time(spark, f"{root}/src", f"{root}/log", f"{root}/cp", block_size=64)
+    streamed = sorted(hourly.current_state_time(spark, f"{root}/log").collect(), key=str)
+    from millwright.functions.timefmt import utc_hour_start
+    from millwright.plans.common import clean_intervals
+    batch = clean_intervals(changes).where(F.col("change_end_time").isNotNull()).groupBy(
+        F.col("change_machine_id").alias("machine_id"), "change_record_state",
+        utc_hour_start("change_start_time").alias("start_hour")).agg(
+        F.sum("secs").alias("total_secs"), F.count(F.lit(1)).alias("intervals"))
+    assert streamed == sorted(batch.collect(), key=str)
