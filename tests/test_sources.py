@@ -49,6 +49,7 @@ def test_corrupt_files_are_skipped_and_reported(spark, scratch_dir):
     path = _path(scratch_dir, "corrupt")
     changes.repartition(4).write.parquet(path)
     with open(os.path.join(path, "part-broken.parquet"), "wb") as fh:
+        # Deliberately corrupt file, made up for this test.
         fh.write(b"made-up bytes, not a parquet file" * 10)
     rows, skipped = files.read_skipping_corrupt(spark, path, CHANGE_RECORD)
     assert rows.count() == changes.count()
