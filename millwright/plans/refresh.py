@@ -89,9 +89,9 @@ def _done(spark: SparkSession, cfg: RunConfig) -> dict[str, int]:
     return {r["job_name"]: r["row_count"] for r in rows}
 
 
-def _record(spark: SparkSession, cfg: RunConfig, job: str, count: int) -> None:
-    row = spark.createDataFrame([(job, int(count), cfg.run_date.isoformat())],
-                                "job_name string, row_count bigint, run_date string")
+def _record(spark: SparkSession, cfg: RunConfig, job: str, count: int, order: int) -> None:
+    row = spark.createDataFrame([(job, int(count), int(order), cfg.run_date.isoformat())],
+                                "job_name string, row_count bigint, step int, run_date string")
     overwrite_partitions(row, _ledger(cfg), [RUN_COLUMN, "job_name"])
 
 
@@ -129,9 +129,12 @@ def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_ro
     class _Stop(Exception):
         pass
 
+    order = iter(range(1, 1000))
+
     def step(job: str, run: Callable[[], int]) -> None:
+        position = next(order)
         if job not in done:
-            _record(spark, cfg, job, run())
+            _record(spark, cfg, job, run(), position)
         if job == until:
             raise _Stop
 
@@ -140,7 +143,7 @@ def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_ro
     except _Stop:
         pass
     return spark.table(_ledger(cfg)).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())) \
-        .select("job_name", "row_count")
+        .orderBy("step").select("job_name", "row_count")
 
 
 def _run_all(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: DataFrame, cfg: RunConfig,
