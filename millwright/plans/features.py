@@ -1,8 +1,9 @@
 """Telemetry features: XML payloads of machine observations into the feature
 table, its profiles and encodings, and the inverse encoding back to XML.
 
-All parsing is Spark's native ``from_xml``; broken payloads give defaults
-instead of failing rows.
+Payloads are read with native expressions (``functions.payload``: a validated
+pattern for plain payloads, Spark's XML parser for the rest); broken payloads
+give defaults instead of failing rows.
 """
 
 from __future__ import annotations
