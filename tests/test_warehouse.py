@@ -106,3 +106,15 @@ def test_interval_jobs_accept_detail_rows_as_clean(spark):
         assert sorted(job(detail, clean=True).collect(), key=str) == sorted(job(raw).collect(), key=str)
     assert sorted(intervals.running_vs_company(detail, machines, clean=True).collect(), key=str) == \
         sorted(intervals.running_vs_company(raw, machines).collect(), key=str)
+
+
+def test_machine_in_two_workshops_keeps_the_lowest_under_any_order(spark):
+    from tests.builders import machines
+    rows = [(5, 790), (5, 786), (5, 790), (6, 788)]
+    dim = machines(spark, rows)
+    first = sorted((r["base_machine_id"], r["machine_factory"])
+                   for r in warehouse.detail_rows("base_machine", dim, "20211031", now=NOW).collect())
+    shuffled = machines(spark, list(reversed(rows))).repartition(3)
+    second = sorted((r["base_machine_id"], r["machine_factory"])
+                    for r in warehouse.detail_rows("base_machine", shuffled, "20211031", now=NOW).collect())
+    assert first == second == [(5, 786), (6, 788)]
