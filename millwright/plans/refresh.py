@@ -37,10 +37,13 @@ class RelationalSink:
 @dataclass(frozen=True)
 class Target:
     """A job's output: a relational table (``append`` accumulates across runs,
-    otherwise replaced) or a catalog table in the summary database."""
+    otherwise replaced) or a catalog table in the summary database.
+    ``create_options`` is appended to the table definition when Spark creates
+    it (for example a storage-engine clause)."""
     name: str
     kind: str  # "append", "replace" or "catalog"
     column_types: str | None = None
+    create_options: str | None = None
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,11 @@ class RunConfig:
     model_root: str
     now: dt.datetime
     user: str = "user1"
+    # Relational targets kept in another database than ``sink``, by table name.
+    target_sinks: dict[str, RelationalSink] = field(default_factory=dict)
+
+    def sink_for(self, table: str) -> RelationalSink:
+        return self.target_sinks.get(table, self.sink)
 
 
 INDICATOR_TARGETS: dict[str, Target] = {
@@ -101,16 +109,18 @@ def _publish(spark: SparkSession, cfg: RunConfig, target: Target, result: DataFr
         table = f"{cfg.summary_db}.{target.name}"
         result.write.mode("overwrite").format("parquet").saveAsTable(table)
         return spark.table(table).count()
-    types = target.column_types if cfg.sink.typed else None
+    sink = cfg.sink_for(target.name)
+    types = target.column_types if sink.typed else None
+    options = target.create_options if sink.typed else None
     if target.kind == "append":
         history = f"{cfg.summary_db}.{target.name}_history"
         overwrite_partitions(result.withColumn(RUN_COLUMN, F.lit(cfg.run_date.isoformat())), history, [RUN_COLUMN])
-        jdbc.write_table(spark.table(history).drop(RUN_COLUMN), cfg.sink.url, target.name, mode="overwrite",
-                         column_types=types, properties=cfg.sink.properties)
+        jdbc.write_table(spark.table(history).drop(RUN_COLUMN), sink.url, target.name, mode="overwrite",
+                         column_types=types, create_options=options, properties=sink.properties)
         return spark.table(history).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())).count()
-    jdbc.write_table(result, cfg.sink.url, target.name, mode="overwrite", column_types=types,
-                     properties=cfg.sink.properties)
-    return jdbc.read_table(spark, cfg.sink.url, target.name, cfg.sink.properties).count()
+    jdbc.write_table(result, sink.url, target.name, mode="overwrite", column_types=types, create_options=options,
+                     properties=sink.properties)
+    return jdbc.read_table(spark, sink.url, target.name, sink.properties).count()
 
 
 def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: DataFrame,
@@ -202,9 +212,10 @@ def _run_all(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: D
         labelled = warehouse.detail_partition(spark, feature_table, part).drop(warehouse.ETLDATE)
         model, _ = alarms.train(labelled)
         alarms.save_model(model, f"{cfg.model_root}/{part}")
-        jdbc.write_table(alarms.score(model, scoring_rows), cfg.sink.url, "ml_result", mode="overwrite",
-                         properties=cfg.sink.properties)
-        return jdbc.read_table(spark, cfg.sink.url, "ml_result", cfg.sink.properties).count()
+        sink = cfg.sink_for("ml_result")
+        jdbc.write_table(alarms.score(model, scoring_rows), sink.url, "ml_result", mode="overwrite",
+                         properties=sink.properties)
+        return jdbc.read_table(spark, sink.url, "ml_result", sink.properties).count()
 
     step("alarm_model_train_score", train_and_score)
 
