@@ -43,6 +43,21 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str])
         ordered.select(*columns).write.insertInto(table, overwrite=True)
 
 
+def list_databases(spark: SparkSession, pattern: str | None = None) -> list[str]:
+    """Names of the catalog's databases (optionally matching a ``*`` pattern)."""
+    return sorted(db.name for db in spark.catalog.listDatabases(pattern))
+
+
+def use_database(spark: SparkSession, database: str) -> None:
+    """Make ``database`` the session's current database."""
+    spark.catalog.setCurrentDatabase(database)
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of the tables (not temporary views) in ``database``."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+
+
 def insert_select(df: DataFrame, table: str) -> None:
     """``INSERT INTO table SELECT ...``: append rows by position to an existing table."""
     df.write.insertInto(table, overwrite=False)

@@ -118,3 +118,18 @@ def test_machine_in_two_workshops_keeps_the_lowest_under_any_order(spark):
     second = sorted((r["base_machine_id"], r["machine_factory"])
                     for r in warehouse.detail_rows("base_machine", shuffled, "20211031", now=NOW).collect())
     assert first == second == [(5, 786), (6, 788)]
+
+
+def test_list_and_select_databases(spark):
+    from millwright.sources.catalog import list_databases, list_tables, use_database
+    db = fresh_database(spark, "listing_test")
+    warehouse.load_snapshots({"base_machine": read_source(spark, data_dir("sf0.001"), "base_machine")}, db,
+                             dt.date(2021, 11, 1))
+    assert db in list_databases(spark, "listing_test*")
+    assert list_tables(spark, db) == ["base_machine"]
+    previous = spark.catalog.currentDatabase()
+    use_database(spark, db)
+    try:
+        assert spark.catalog.currentDatabase() == db
+    finally:
+        use_database(spark, previous)
