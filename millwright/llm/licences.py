@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 
 # Known sentences, normalised: lower case, words of letters and digits, single blanks.
 SENTENCES = {
-    "apache": "licensed under the apache license version 2 0",
     "apache_the": "licensed under the apache license version 2 0 the license",
     "apache_use": "you may not use this file except in compliance with the license",
     "apache_name": "apache license",
     "apache_version": "version 2 0 january 2004",
     "spdx_apache": "spdx license identifier apache 2 0",
     "gpl3_work": "this work is licensed under the gnu general public license version 3",
-    "gpl3": "licensed under the gnu general public license version 3",
     "gpl_name": "gnu general public license",
     "gpl3_version": "version 3 29 june 2007",
     "spdx_gpl3": "spdx license identifier gpl 3 0 or later",
     "spdx_gpl3_only": "spdx license identifier gpl 3 0 only",
     "mit": "mit license",
     "mit_the": "the mit license",
-    "mit_under": "licensed under the mit license",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                  "associated documentation files the software to deal in the software without restriction including "
                  "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -51,18 +48,15 @@ RULES = [
     (("apache_name", "apache_version"), "Apache-2.0"),
     (("apache_the", "apache_use"), "Apache-2.0"),
     (("apache_the",), "Apache-2.0"),
-    (("apache",), "Apache-2.0"),
     (("spdx_apache",), "Apache-2.0"),
     (("gpl_name", "gpl3_version"), "GPL-3.0"),
     (("gpl3_work",), "GPL-3.0"),
-    (("gpl3",), "GPL-3.0"),
     (("spdx_gpl3",), "GPL-3.0"),
     (("spdx_gpl3_only",), "GPL-3.0"),
     (("mit", "mit_grant", "mit_notice"), "MIT"),
     (("mit_the", "mit_grant", "mit_notice"), "MIT"),
     (("mit_grant", "mit_notice"), "MIT"),
     (("mit_the",), "MIT"),
-    (("mit_under",), "MIT"),
     (("mit",), "MIT"),
     (("spdx_mit",), "MIT"),
     (("bsd_grant", "bsd_name"), "BSD-3-Clause"),
@@ -74,6 +68,21 @@ RULES = [
     (("cc_by_work",), "CC-BY-4.0"),
 ]
 
+# Short notices: "Released under the MIT License." and the like.
+TITLES = {
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0"],
+    "GPL-3.0": ["gnu general public license version 3", "gpl 3 0 license"],
+    "MIT": ["mit license"],
+    "BSD-2-Clause": ["bsd 2 clause license"],
+    "BSD-3-Clause": ["bsd 3 clause license"],
+}
+for _licence, _titles in TITLES.items():
+    for _title in _titles:
+        for _verb in ("licensed", "released", "distributed", "published", "available"):
+            _name = f"{_verb}_{_title}".replace(" ", "_")
+            SENTENCES[_name] = f"{_verb} under the {_title}"
+            RULES.append(((_name,), _licence))
+
 # Every known sentence contains one of these; texts without any need no closer look.
 CUES = ("license", "redistribution", "permission", "version")
 

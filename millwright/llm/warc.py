@@ -85,8 +85,9 @@ def write_packages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         for part in in_slices(batches, 500):
             for row in part.to_pylist():
                 if out is None:
-                    files, path = locate(f"{folder}-{uuid.uuid4().hex}.wacz")
-                    out = files.open_output_stream(path)
+                    path = f"{folder}-{uuid.uuid4().hex}.wacz"
+                    files, local = locate(path)
+                    out = files.open_output_stream(local)
                     package = zipfile.ZipFile(out, "w", zipfile.ZIP_STORED)
                     archive = package.open(ARCHIVE, "w", force_zip64=True)
                 data = gzip.compress(record(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"]),
@@ -177,12 +178,13 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                     found = members(file)
                     start = found[ARCHIVE][0]
                     file.seek(found[INDEX][0])
-                    rows, block = [], []
+                    rows, block, size = [], [], 0
                     for length in map(int, file.read(found[INDEX][1]).split()):
                         block.append(length)
-                        if sum(block[-1:]) + sum(block[:-1]) >= _READ_AT_ONCE:
+                        size += length
+                        if size >= _READ_AT_ONCE:
                             rows.append((path, start, block))
-                            start, block = start + sum(block), []
+                            start, block, size = start + size, [], 0
                     if block:
                         rows.append((path, start, block))
                 yield record_batch(blocks, *zip(*rows))
