@@ -23,7 +23,8 @@ from millwright.llm.common import in_slices, record_batch
 
 # White space beyond ASCII blanks: split patterns look past it, so such texts are not cut.
 _RARE_BLANKS = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-_CACHED_FRAGMENTS = 400_000
+_CACHED_FRAGMENTS = 800_000
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]+")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -50,6 +51,11 @@ class FragmentEncoder:
                        else token.encode() for token, i in self.tokenizer.get_vocab().items()}
         self.cuts = self._forced_cuts([p for i, p in self.pieces.items() if i not in special.values()])
         self.known: dict[bytes, bytes] = {}
+        # how a plain word looks once normalised and split, which the model alone can then encode
+        shapes = [lambda word: word.replace(" ", "\u0120"), lambda word: word.strip().lower()]
+        self.shape = next((shape for shape in shapes if all(
+            self._model_ids(shape(word)) == self._library_ids([word])[0]
+            for word in ("Plain", " Words", "lettering", " a", "Unsplittable"))), None)
 
     def _forced_cuts(self, pieces: list[bytes]) -> np.ndarray:
         """For each pair of bytes (first * 256 + second): may the text be cut between them?
@@ -78,6 +84,15 @@ class FragmentEncoder:
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _model_ids(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def _learn(self, fragments: list[bytes]) -> None:
+        plain = [f for f in fragments if self.shape and _PLAIN_WORD.fullmatch(f)]
+        self.known.update((f, self._model_ids(self.shape(f.decode()))) for f in plain)
+        others = [f for f in fragments if f not in self.known]
+        self.known.update(zip(others, self._library_ids([f.decode() for f in others])))
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
         if self.special.search(text) or _RARE_BLANKS.search(text):
@@ -93,7 +108,7 @@ class FragmentEncoder:
         if len(self.known) + len(new) > _CACHED_FRAGMENTS:
             self.known.clear()
             new = list(set(fragments))
-        self.known.update(zip(new, self._library_ids([f.decode() for f in new])))
+        self._learn(new)
         return b"".join(map(self.known.__getitem__, fragments))
 
     def decode(self, ids: bytes) -> str:
