@@ -3,8 +3,8 @@
 Order all shingles by how rare they are.  If two sets overlap enough, the rare ends
 ("prefixes") of both must share a shingle; with prefixes longer by k they must share
 1 + k.  Each document picks the length whose estimated cost is lowest: documents full of
-common shingles take longer prefixes and so need several matches before a pair is
-verified.  A pair must reach the smaller of its two documents' numbers.
+common shingles take longer prefixes and so need more matches before a pair is
+verified.  How many a pair needs follows from its two sizes and prefixes.
 
 Documents with equal shingle sets form one class and are compared once.  Large groups of
 near copies are first tied to one of their members, so that no group lists all its pairs.
@@ -23,10 +23,12 @@ from millwright.llm.graph import connected_components
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SLOTS = 1 << 21        # counters that estimate how common a shingle is; only the order of shingles depends on them
 _BITS = 1 << 26         # of the filter for sets that a verification needs; false hits only cost time
-_MOST_MATCHES = 8       # longest extension of a prefix
+_MOST_MATCHES = 64      # longest extension of a prefix
+_COMPARISON = 20        # cost of verifying a pair, in prefix shingles
 _LARGE_RUN = 16         # documents sharing a shingle, from which one member stands for the others at first
 _ENTRIES_PER_BUCKET = 500_000
-_ENTRY = np.dtype([("token", "<u4"), ("set", "<i8"), ("size", "u1"), ("need", "u1")])
+_ENTRY = np.dtype([("token", "<u4"), ("row", "<u2")])
+_SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4")])
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
@@ -45,7 +47,8 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
     out = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - start >= words:
-            out.append(np.unique(rolled[start:end - words + 1]))
+            ordered = np.sort(rolled[start:end - words + 1])
+            out.append(ordered[np.r_[True, ordered[1:] != ordered[:-1]]])
         else:
             short = hashes[start:end] * factors[:end - start]
             out.append(mix(np.array([short.sum() + np.uint64(end - start)], np.uint64)) if end > start
@@ -58,11 +61,6 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles + np.uint64(1)).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def least_overlap(size, percent: int):
-    """Shingles that a set of ``size`` must share with any set at ``percent`` similarity."""
-    return (percent * size + 99) // 100
-
-
 def _summed(rows: DataFrame, column: str, kind: str) -> np.ndarray | None:
     """The sum of fixed-size arrays, added up on the executors."""
     arrays = rows.select(column).rdd.map(lambda row: np.frombuffer(row[0], kind).astype(np.int64))
@@ -99,24 +97,31 @@ def _levels(counts: np.ndarray | None) -> np.ndarray:
     return np.log2(np.maximum(counts - usual - 4 * np.sqrt(usual) - 1, 1)).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The rare end of a set, and how many matches in it a similar set has at least.
+def overlap(size, other, percent: int):
+    """Shingles that sets of these sizes share at ``percent`` similarity or more."""
+    return -(-percent * (size + other) // (100 + percent))
+
 
-    With k matches asked for, at most (sum of the prefix shingles' frequencies) / k sets
-    come to verification; the k for which that and the prefix itself cost least is taken.
+def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The rare end of a set in which every similar set has a match, or several.
+
+    With a prefix longer by k, k more matches are asked for, and at most (sum of the prefix
+    shingles' frequencies) / (matches) sets come to verification; the length for which
+    that and the prefix itself cost least is taken.
     """
+    size = len(shingles)
     level = levels[(shingles % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64)
     ordered = np.sort((level << np.uint64(58)) | (shingles >> np.uint64(6)))
-    overlap = least_overlap(len(shingles), percent)
-    matches = np.arange(1, min(_MOST_MATCHES, overlap) + 1)
-    lengths = len(shingles) - overlap + matches
-    common = np.cumsum(np.exp2((ordered >> np.uint64(58)).astype(np.float64)) - 1)
-    need = int(matches[np.argmin(lengths + 4 * common[lengths - 1] / matches)])
-    return ordered[:len(shingles) - overlap + need], need
+    least = (percent * size + 99) // 100  # shared with any similar set
+    extra = np.arange(1, min(_MOST_MATCHES, least) + 1)
+    lengths = size - least + extra
+    common = np.cumsum(np.exp2((ordered >> np.uint64(58)).astype(np.float64)) - 0.5)
+    matches = extra + overlap(size, size, percent) - least
+    return ordered[:lengths[np.argmin(lengths + _COMPARISON * common[lengths - 1] / matches)]]
 
 
 def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    types = pa.schema([("set", pa.int64()), ("size", pa.int64()), ("need", pa.int32()), ("tokens", pa.binary())])
+    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary())])
 
     def run(batches):
         seen: set[int] = set()
@@ -126,100 +131,100 @@ def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
                 name = set_id(shingles)
                 if len(shingles) and name not in seen:
                     seen.add(name)
-                    tokens, need = prefix(shingles, levels.value, percent)
-                    rows.append((name, len(shingles), need, tokens.tobytes()))
-            yield record_batch(types, *(zip(*rows) if rows else [[]] * 4))
+                    rows.append((name, len(shingles), prefix(shingles, levels.value, percent).tobytes()))
+            yield record_batch(types, *(zip(*rows) if rows else [[]] * 3))
 
-    return docs.mapInArrow(run, "set long, size long, need int, tokens binary")
+    return docs.mapInArrow(run, "set long, size int, tokens binary")
 
 
 def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
-    """Prefix shingles dealt to buckets, many packed into a row; ``one_in`` keeps that share of shingles.
-    ``moved`` lists the sets of a row that already belong to a group, and the group."""
-    types = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("moved", pa.binary())])
+    """Prefix shingles dealt to buckets, many packed into a row beside the sets they are from;
+    ``one_in`` keeps that share of shingles."""
+    types = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("sets", pa.binary())])
 
     def run(batches):
         for part in in_slices(batches, 4000):
-            sets, sizes, needs = (part.column(i).to_numpy() for i in range(3))
-            tokens = [np.frombuffer(t, np.uint64) for t in part.column(3).to_pylist()]
-            groups = part.column(4).to_pylist()
+            tokens = [np.frombuffer(t, np.uint64) for t in part.column(2).to_pylist()]
             if not tokens:
                 continue
-            owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+            lengths = np.array([len(t) for t in tokens])
+            sets = np.empty(len(tokens), _SET)
+            sets["set"], sets["size"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 3))
+            sets["rest"] = sets["size"] - lengths
+            owner = np.repeat(np.arange(len(tokens)), lengths)
             keys = mix(np.concatenate(tokens))
             chosen = keys % np.uint64(one_in) == 0
             keys, owner = keys[chosen] // np.uint64(one_in), owner[chosen]
-            entries = np.empty(len(keys), _ENTRY)
-            entries["token"] = (keys >> np.uint64(24)).astype(np.uint32)
-            entries["set"], entries["need"] = sets[owner], needs[owner]
-            entries["size"] = (np.log(sizes) / np.log(1.1)).astype(np.uint8)[owner]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             numbers, starts = np.unique(bucket[order], return_index=True)
             packed = []
             for rows in np.split(order, starts[1:]) if len(order) else []:
-                moved = [(int(sets[i]), groups[i]) for i in np.unique(owner[rows]).tolist() if groups[i] is not None]
-                packed.append((entries[rows].tobytes(), np.array(moved, "<i8").tobytes()))
+                own, place = np.unique(owner[rows], return_inverse=True)
+                entries = np.empty(len(rows), _ENTRY)
+                entries["token"], entries["row"] = (keys[rows] >> np.uint64(24)).astype(np.uint32), place
+                packed.append((entries.tobytes(), sets[own].tobytes()))
             yield record_batch(types, numbers, *(zip(*packed) if packed else [[]] * 2))
 
-    return prefixes.mapInArrow(run, "bucket int, entries binary, moved binary")
+    return prefixes.select("set", "size", "tokens", "group").mapInArrow(run, "bucket int, entries binary, sets binary")
 
 
 def _entries(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's entries by shingle, each set once, and the group of each entry's set."""
-    entries = np.frombuffer(b"".join(group.column("entries").to_pylist()), _ENTRY)
-    entries = entries[np.lexsort((entries["set"], entries["token"]))]
-    new = np.ones(len(entries), bool)
-    new[1:] = (entries["token"][1:] != entries["token"][:-1]) | (entries["set"][1:] != entries["set"][:-1])
-    entries = entries[new]
-    groups = entries["set"].copy()
-    moved = np.unique(np.frombuffer(b"".join(group.column("moved").to_pylist()), "<i8").reshape(-1, 2), axis=0)
-    if len(moved):
-        at = np.minimum(np.searchsorted(moved[:, 0], groups), len(moved) - 1)
-        groups = np.where(moved[at, 0] == groups, moved[at, 1], groups)
-    return entries, groups
+    """A bucket's shingles, each set once under each, ordered by shingle and group; and their sets."""
+    entries = [np.frombuffer(e, _ENTRY) for e in group.column("entries").to_pylist()]
+    sets = [np.frombuffer(s, _SET) for s in group.column("sets").to_pylist()]
+    token = np.concatenate([e["token"] for e in entries])
+    owner = np.concatenate([s[e["row"]] for e, s in zip(entries, sets)])
+    order = np.lexsort((owner["set"], owner["group"], token))
+    token, owner = token[order], owner[order]
+    new = np.r_[True, (token[1:] != token[:-1]) | (owner["set"][1:] != owner["set"][:-1])]
+    return token[new], owner[new]
 
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("need", pa.int32())])
+_PAIRS_SQL = "a long, b long, shared long, need int"
 
 
-def _pair_table(entries: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Distinct pairs of entries of similar size, with how many shingles they share here."""
-    sizes = entries["size"].astype(np.int16)
-    close = np.abs(sizes[left] - sizes[right]) <= np.log(2) / np.log(1.1) + 1
-    left, right = left[close], right[close]
-    pairs = np.stack([np.minimum(entries["set"][left], entries["set"][right]),
-                      np.maximum(entries["set"][left], entries["set"][right])], axis=1)
-    need = np.minimum(entries["need"][left], entries["need"][right])
+def _pair_table(one: np.ndarray, other: np.ndarray, percent: int) -> pa.Table:
+    """Distinct pairs of sets of similar size, with how many shingles they share here and need in all."""
+    similar = 100 * np.minimum(one["size"], other["size"]).astype(np.int64) >= percent * np.maximum(
+        one["size"], other["size"]).astype(np.int64)
+    one, other = one[similar], other[similar]
+    pairs = np.stack([np.minimum(one["set"], other["set"]), np.maximum(one["set"], other["set"])], axis=1)
+    need = overlap(one["size"].astype(np.int64), other["size"].astype(np.int64), percent) - np.maximum(
+        one["rest"], other["rest"])
     distinct, first, counts = np.unique(pairs, axis=0, return_index=True, return_counts=True)
     return pa.table([distinct[:, 0], distinct[:, 1], counts, need[first].astype(np.int32)], schema=_PAIRS)
 
 
-def _stars(group: pa.Table) -> pa.Table:
+def _stars(percent: int):
     """In each large run of sets sharing a shingle, the first set with every other one."""
-    entries, _ = _entries(group)
-    starts = np.flatnonzero(np.r_[True, entries["token"][1:] != entries["token"][:-1]]) if len(entries) else np.empty(0, int)
-    sizes = np.diff(np.r_[starts, len(entries)])
-    first = np.repeat(starts, sizes)
-    other = np.flatnonzero(np.repeat(sizes > _LARGE_RUN, sizes) & (np.arange(len(entries)) != first))
-    return _pair_table(entries, first[other], other)
+    def run(group: pa.Table) -> pa.Table:
+        token, owner = _entries(group)
+        starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
+        sizes = np.diff(np.r_[starts, len(token)])
+        first = np.repeat(starts, sizes)
+        other = np.flatnonzero(np.repeat(sizes > _LARGE_RUN, sizes) & (np.arange(len(token)) != first))
+        return _pair_table(owner[first[other]], owner[other], percent)
+
+    return run
 
 
-def _candidates(group: pa.Table) -> pa.Table:
+def _candidates(percent: int):
     """All pairs of sets that share a shingle and are not yet in one group."""
-    entries, groups = _entries(group)
-    order = np.lexsort((groups, entries["token"]))
-    entries, groups = entries[order], groups[order]
-    token = entries["token"]
-    # the next entry of the same shingle that belongs to another group
-    edge = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (groups[1:] != groups[:-1])]) if len(token) else np.empty(0, int)
-    next_group = np.repeat(np.r_[edge[1:], len(token)], np.diff(np.r_[edge, len(token)])).astype(np.int64)
-    run_start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]]) if len(token) else np.empty(0, int)
-    run_end = np.repeat(np.r_[run_start[1:], len(token)], np.diff(np.r_[run_start, len(token)])).astype(np.int64)
-    partners = run_end - next_group
-    left = np.repeat(np.arange(len(token)), partners)
-    right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners) + np.repeat(next_group, partners)
-    return _pair_table(entries, left, right)
+    def run(group: pa.Table) -> pa.Table:
+        token, owner = _entries(group)
+        new_token = np.r_[True, token[1:] != token[:-1]]
+        new_group = new_token | np.r_[True, owner["group"][1:] != owner["group"][:-1]]
+        ends = lambda new: np.repeat(np.r_[np.flatnonzero(new)[1:], len(token)],
+                                     np.diff(np.r_[np.flatnonzero(new), len(token)]))
+        # each entry pairs with those between the end of its group and the end of its shingle
+        group_end, partners = ends(new_group), ends(new_token) - ends(new_group)
+        left = np.repeat(np.arange(len(token)), partners)
+        right = np.arange(len(left)) + np.repeat(group_end - (np.cumsum(partners) - partners), partners)
+        return _pair_table(owner[left], owner[right], percent)
+
+    return run
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -268,14 +273,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    reachable over pairs with a Jaccard similarity of at least ``percent`` / 100 (from 50).
+    reachable over pairs with a Jaccard similarity of at least ``percent`` / 100.
 
     Documents without words link with nothing.  Rows with equal texts are copies even when
     they repeat an id; a NULL id is kept, and ids that are not NULL name the component.
     Other columns are left out; an empty table gives an empty table.
     """
-    if percent < 50:
-        raise ValueError("percent must be 50 or more")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
     described = stored(_describe(docs, words), "described")
@@ -285,20 +288,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = prefixes.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism * 4, entries // 8 // _ENTRIES_PER_BUCKET)
 
-    columns = ["set", "size", "need", "tokens"]
-    sample = _buckets(prefixes.select(*columns, F.lit(None).cast("long").alias("group")), buckets, 8)
-    stars = stored(sample.groupBy("bucket").applyInArrow(_stars, "a long, b long, shared long, need int")
-                   .select("a", "b").distinct(), "stars")
-    links = None
+    sample = _buckets(prefixes.withColumn("group", F.col("set")), buckets, 8)
+    stars = stored(sample.groupBy("bucket").applyInArrow(_stars(percent), _PAIRS_SQL).select("a", "b").distinct(), "stars")
+    links, groups = None, None
     if not stars.isEmpty():
         links = stored(_verified(docs, stars, words, percent), "links")
         groups = stored(connected_components(links), "groups").withColumnsRenamed({"node": "set", "component": "group"})
-        prefixes = prefixes.join(groups, "set", "left").select(*columns, "group")
-    else:
-        prefixes = prefixes.select(*columns, F.lit(None).cast("long").alias("group"))
-    pairs = stored(_buckets(prefixes, buckets, 1).groupBy("bucket")
-                   .applyInArrow(_candidates, "a long, b long, shared long, need int")
-                   .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
+    grouped = prefixes.withColumn("group", F.col("set")) if groups is None else prefixes.join(groups, "set", "left").select(
+        *prefixes.columns, F.coalesce("group", "set").alias("group"))
+    pairs = stored(_buckets(grouped, buckets, 1).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
+                   .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
                    .where("shared >= need").select("a", "b"), "candidates")
     if not pairs.isEmpty():
         found = _verified(docs, pairs, words, percent)
