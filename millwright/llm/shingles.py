@@ -21,14 +21,14 @@ from millwright.llm.common import in_slices, mix, record_batch, stored, word_has
 from millwright.llm.graph import connected_components
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_SLOTS = 1 << 21        # counters that estimate how common a shingle is; only the order of shingles depends on them
-_BITS = 1 << 26         # of the filter for sets that a verification needs; false hits only cost time
+_SLOTS = 1 << 20        # counters that estimate how common a shingle is; only the order of shingles depends on them
+_BITS = 1 << 24         # of the filter for sets that a verification needs; false hits only cost time
 _MOST_MATCHES = 64      # longest extension of a prefix
 _COMPARISON = 20        # cost of verifying a pair, in prefix shingles
 _LARGE_RUN = 16         # documents sharing a shingle, from which one member stands for the others at first
 _ENTRIES_PER_BUCKET = 500_000
 _ENTRY = np.dtype([("token", "<u4"), ("row", "<u2")])
-_SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4")])
+_SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("common", "<i4")])
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
@@ -63,7 +63,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 def _summed(rows: DataFrame, column: str, kind: str) -> np.ndarray | None:
     """The sum of fixed-size arrays, added up on the executors."""
-    arrays = rows.select(column).rdd.map(lambda row: np.frombuffer(row[0], kind).astype(np.int64))
+    arrays = rows.select(column).rdd.map(lambda row: np.frombuffer(row[0], kind).astype(np.int32))
     return None if arrays.isEmpty() else arrays.treeReduce(np.add, depth=3)
 
 
@@ -102,8 +102,9 @@ def overlap(size, other, percent: int):
     return -(-percent * (size + other) // (100 + percent))
 
 
-def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The rare end of a set in which every similar set has a match, or several.
+def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rare end of a set in which every similar set has a match, or several, and how
+    many shingles of the whole set are common.
 
     With a prefix longer by k, k more matches are asked for, and at most (sum of the prefix
     shingles' frequencies) / (matches) sets come to verification; the length for which
@@ -117,11 +118,11 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray
     lengths = size - least + extra
     common = np.cumsum(np.exp2((ordered >> np.uint64(58)).astype(np.float64)) - 0.5)
     matches = extra + overlap(size, size, percent) - least
-    return ordered[:lengths[np.argmin(lengths + _COMPARISON * common[lengths - 1] / matches)]]
+    return ordered[:lengths[np.argmin(lengths + _COMPARISON * common[lengths - 1] / matches)]], np.count_nonzero(level)
 
 
 def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary())])
+    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary()), ("common", pa.int32())])
 
     def run(batches):
         seen: set[int] = set()
@@ -131,10 +132,11 @@ def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
                 name = set_id(shingles)
                 if len(shingles) and name not in seen:
                     seen.add(name)
-                    rows.append((name, len(shingles), prefix(shingles, levels.value, percent).tobytes()))
-            yield record_batch(types, *(zip(*rows) if rows else [[]] * 3))
+                    tokens, common = prefix(shingles, levels.value, percent)
+                    rows.append((name, len(shingles), tokens.tobytes(), common))
+            yield record_batch(types, *(zip(*rows) if rows else [[]] * 4))
 
-    return docs.mapInArrow(run, "set long, size int, tokens binary")
+    return docs.mapInArrow(run, "set long, size int, tokens binary, common int")
 
 
 def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
@@ -149,7 +151,7 @@ def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
                 continue
             lengths = np.array([len(t) for t in tokens])
             sets = np.empty(len(tokens), _SET)
-            sets["set"], sets["size"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 3))
+            sets["set"], sets["size"], sets["common"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 3, 4))
             sets["rest"] = sets["size"] - lengths
             owner = np.repeat(np.arange(len(tokens)), lengths)
             keys = mix(np.concatenate(tokens))
@@ -166,7 +168,7 @@ def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
                 packed.append((entries.tobytes(), sets[own].tobytes()))
             yield record_batch(types, numbers, *(zip(*packed) if packed else [[]] * 2))
 
-    return prefixes.select("set", "size", "tokens", "group").mapInArrow(run, "bucket int, entries binary, sets binary")
+    return prefixes.select("set", "size", "tokens", "common", "group").mapInArrow(run, "bucket int, entries binary, sets binary")
 
 
 def _entries(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -198,9 +200,12 @@ def _pair_table(one: np.ndarray, other: np.ndarray, percent: int) -> pa.Table:
 
 
 def _stars(percent: int):
-    """In each large run of sets sharing a shingle, the first set with every other one."""
+    """In each large run of sets sharing a shingle, one set with every other one: the set with the
+    most common shingles, since edited copies have shingles of their own and their original has none."""
     def run(group: pa.Table) -> pa.Table:
         token, owner = _entries(group)
+        order = np.lexsort((owner["set"], -owner["common"], token))
+        token, owner = token[order], owner[order]
         starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
         sizes = np.diff(np.r_[starts, len(token)])
         first = np.repeat(starts, sizes)
