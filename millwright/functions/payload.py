@@ -31,8 +31,9 @@ _NAME = r'[^"&<>]*'
 _TEXT = r"[^<&\t\n\r]*"
 _PLAIN_ELEMENT = rf'<col ColName="({_NAME})">({_TEXT})</col>'
 _PLAIN_ELEMENT_BARE = rf'\s*<col ColName="{_NAME}">{_TEXT}</col>'
+# Possessive repeats keep long payloads off the stack.
 # Under a root any number of elements; without one at least one (empty text is not XML).
-_PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>(?:{_PLAIN_ELEMENT_BARE})*\s*</\1>|(?:{_PLAIN_ELEMENT_BARE})+\s*)$"
+_PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>(?:{_PLAIN_ELEMENT_BARE})*+\s*</\1>|(?:{_PLAIN_ELEMENT_BARE})++\s*)\s*$"
 
 
 def _col(c) -> Column:

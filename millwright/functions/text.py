@@ -10,8 +10,8 @@ LOOSE_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}
 # An optionally signed decimal number without exponent.
 DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 
-# Exact decimal type for sensor readings: sums and cross products stay exact.
-READING_DECIMAL = "decimal(18,6)"
+# Exact decimal type for sensor readings: 26 digits before the point and 12 after it.
+READING_DECIMAL = "decimal(38,12)"
 
 
 def _col(c) -> Column:

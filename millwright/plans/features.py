@@ -137,7 +137,7 @@ def exact_cardinality(features: DataFrame) -> DataFrame:
     return n.unionByName(c)
 
 
-def approx_cardinality(features: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_cardinality(features: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values per profiled column.
 
     The columns are stacked into (feature, value) pairs and one sketch is kept per

@@ -114,12 +114,16 @@ def _publish(spark: SparkSession, cfg: RunConfig, target: Target, result: DataFr
     options = target.create_options if sink.typed else None
     if target.kind == "append":
         history = f"{cfg.summary_db}.{target.name}_history"
+        if not spark.catalog.tableExists(history) and jdbc.table_exists(spark, sink.url, target.name, sink.properties):
+            # what the target held before the first run stays in it
+            overwrite_partitions(jdbc.read_table(spark, sink.url, target.name, sink.properties)
+                                 .toDF(*result.columns).withColumn(RUN_COLUMN, F.lit("before")), history, [RUN_COLUMN])
         overwrite_partitions(result.withColumn(RUN_COLUMN, F.lit(cfg.run_date.isoformat())), history, [RUN_COLUMN])
         jdbc.write_table(spark.table(history).drop(RUN_COLUMN), sink.url, target.name, mode="overwrite",
                          column_types=types, create_options=options, properties=sink.properties)
         return spark.table(history).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())).count()
     jdbc.write_table(result, sink.url, target.name, mode="overwrite", column_types=types, create_options=options,
-                     properties=sink.properties)
+                     truncate=False, properties=sink.properties)
     return jdbc.read_table(spark, sink.url, target.name, sink.properties).count()
 
 

@@ -117,14 +117,15 @@ def read_orc(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def read_machine_csv(spark: SparkSession, path: str, date_format: str = "d/M/yyyy",
                      multi_line: bool = True) -> DataFrame:
     """Read the machine list from delimited text with a header row into the
-    machine table's types; dates as ``d/M/yyyy``; empty fields read as NULL.
+    machine table's types; dates as ``d/M/yyyy``; empty fields read as NULL, doubled quotes as one.
 
     Quoted remarks may span lines, so files are parsed whole (``multi_line``);
     the machine list is a small dimension, so this costs no parallelism that
     matters.
     """
     return spark.read.schema(BASE_MACHINE).option("header", "true").option("dateFormat", date_format) \
-        .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(path)
+        .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE") \
+        .option("escape", '"').csv(path)
 
 
 def read_json_readings(spark: SparkSession, path: str) -> DataFrame:

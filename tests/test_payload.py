@@ -25,6 +25,8 @@ PAYLOADS = [
     None,
 ]
 
+from millwright.functions.payload import payload_pairs
+
 
 @pytest.fixture(scope="module")
 def parsed(spark):
@@ -66,3 +68,9 @@ def test_first_value_takes_the_first_repeat_and_blanks_are_missing(spark):
     pairs = payload.payload_pairs("p")
     got = [tuple(r) for r in df.select(payload.first_value(pairs, "a"), payload.first_value(pairs, "b")).collect()]
     assert got == [("1", None), (None, None), ("1", "2")]
+
+
+def test_long_payload(spark):
+    payload = "<columns>" + '<col ColName="k">v</col>' * 60_000 + "</columns>"
+    pairs = spark.createDataFrame([(payload,), (payload[9:-10],)], "p string").select(payload_pairs("p").alias("x"))
+    assert [r[0] for r in pairs.selectExpr("size(x.names)").collect()] == [60_000, 60_000]

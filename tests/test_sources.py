@@ -75,7 +75,7 @@ def test_csv_with_day_month_year_dates(spark, scratch_dir):
     machines = read_source(spark, data_dir("odd"), "base_machine")
     path = _path(scratch_dir, "csv")
     machines.coalesce(1).write.option("header", "true").option("dateFormat", "d/M/yyyy") \
-        .option("nullValue", "").option("emptyValue", "").csv(path)
+        .option("nullValue", "").option("emptyValue", "").option("escape", '"').csv(path)
     back = files.read_machine_csv(spark, path)
     expected = machines.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string"
                                  else F.col(c) for c, t in machines.dtypes])
@@ -87,7 +87,7 @@ def test_csv_remarks_spanning_lines(spark, scratch_dir):
         .withColumn("machine_remarks", F.lit('made-up note, with "quotes"\nand a second line'))
     path = _path(scratch_dir, "csv-multiline")
     machines.coalesce(1).write.option("header", "true").option("dateFormat", "d/M/yyyy") \
-        .option("nullValue", "").option("emptyValue", "").csv(path)
+        .option("nullValue", "").option("emptyValue", "").option("escape", '"').csv(path)
     back = files.read_machine_csv(spark, path)
     expected = machines.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string"
                                  else F.col(c) for c, t in machines.dtypes])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millwright.streaming import jobs
+from tests.helpers import rows_of
 from millwright.plans import alarms, environment, features
 from millwright.sources.tables import read_source
 from millwright.streaming import hourly, ingest, scoring
@@ -100,3 +103,12 @@ def test_state_time_survives_a_restart_with_resent_rows(spark, scratch_dir):
         utc_hour_start("change_start_time").alias("start_hour")).agg(
         F.sum("secs").alias("total_secs"), F.count(F.lit(1)).alias("intervals"))
     assert streamed == sorted(batch.collect(), key=str)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch_dir):
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "machine_data.parquet"))
+    folder = f"{scratch_dir}/folder-tables"
+    rows.repartition(3).write.parquet(f"{folder}/machine_data.parquet")
+    one_file = jobs.machine_data_stream_ingest(spark, data_dir("sf0.001"))
+    assert rows_of(jobs.machine_data_stream_ingest(spark, folder).select("machine_record_id").collect()) == rows_of(
+        one_file.select("machine_record_id").collect())
