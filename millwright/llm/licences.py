@@ -107,7 +107,9 @@ def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     column of that name is replaced).
 
     A sentence ends at its punctuation, at an empty line, or, for notices on a line of
-    their own, at the end of the line; both readings of a text are tried.
+    their own, at the end of the line; both readings of a text are tried.  A
+    notice that runs over several lines is therefore found only after an ended sentence or
+    an empty line.
     """
     text = F.col(text_col)
     licence = F.create_map(*[F.lit(x) for rule, name in RULES for x in (" ".join(rule), name)])

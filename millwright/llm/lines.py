@@ -37,8 +37,9 @@ def drop_shared_lines(docs: DataFrame, text_col: str = "text", min_documents: in
         F.transform(F.split(body, "\n", -1),
                     lambda line: F.when(F.char_length(line_key(line)) >= min_chars, F.xxhash64(line_key(line))))
         .alias("keys")), "line-keys")
-    shared = (hashed.select(F.explode(F.array_compact(F.array_distinct("keys"))).alias("key"))
-              .groupBy("key").count().where(F.col("count") >= min_documents).select("key"))
+    # stored, so that a join on a very frequent key can be split among tasks
+    shared = stored(hashed.select(F.explode(F.array_compact(F.array_distinct("keys"))).alias("key"))
+                    .groupBy("key").count().where(F.col("count") >= min_documents).select("key"), "shared-lines")
     places = (hashed.dropDuplicates(["text_key"]).select("text_key", F.posexplode("keys").alias("place", "key"))
               .where(F.col("key").isNotNull())
               .join(shared, "key", "left_semi")
