@@ -27,8 +27,11 @@ _MOST_MATCHES = 64      # longest extension of a prefix
 _COMPARISON = 20        # cost of verifying a pair, in prefix shingles
 _LARGE_RUN = 16         # documents sharing a shingle, from which one member stands for the others at first
 _ENTRIES_PER_BUCKET = 500_000
-_ENTRY = np.dtype([("token", "<u4"), ("row", "<u2")])
-_SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("common", "<i4")])
+_PARTS = 8                  # in which the common shingles of a set are counted
+_PAIRS_AT_ONCE = 2_000_000  # held in a task's memory
+_LEVEL = np.uint64(58)      # a prefix shingle holds its level above this bit
+_ENTRY = np.dtype([("token", "<u4"), ("row", "<u2"), ("common", "?")])
+_SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("common", "<i4", _PARTS), ("reach", "?")])
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
@@ -102,9 +105,9 @@ def overlap(size, other, percent: int):
     return -(-percent * (size + other) // (100 + percent))
 
 
-def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The rare end of a set in which every similar set has a match, or several, and how
-    many shingles of the whole set are common.
+    many shingles of the whole set are common, counted apart by their last bits.
 
     With a prefix longer by k, k more matches are asked for, and at most (sum of the prefix
     shingles' frequencies) / (matches) sets come to verification; the length for which
@@ -112,17 +115,18 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.n
     """
     size = len(shingles)
     level = levels[(shingles % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64)
-    ordered = np.sort((level << np.uint64(58)) | (shingles >> np.uint64(6)))
+    ordered = np.sort((level << _LEVEL) | (shingles >> np.uint64(6)))
     least = (percent * size + 99) // 100  # shared with any similar set
     extra = np.arange(1, min(_MOST_MATCHES, least) + 1)
     lengths = size - least + extra
-    common = np.cumsum(np.exp2((ordered >> np.uint64(58)).astype(np.float64)) - 0.5)
+    common = np.cumsum(np.exp2((ordered >> _LEVEL).astype(np.float64)) - 0.5)
     matches = extra + overlap(size, size, percent) - least
-    return ordered[:lengths[np.argmin(lengths + _COMPARISON * common[lengths - 1] / matches)]], np.count_nonzero(level)
+    parts = np.bincount((ordered[ordered >> _LEVEL > 0] % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS)
+    return ordered[:lengths[np.argmin(lengths + _COMPARISON * common[lengths - 1] / matches)]], parts.astype("<i4")
 
 
 def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary()), ("common", pa.int32())])
+    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary()), ("common", pa.binary())])
 
     def run(batches):
         seen: set[int] = set()
@@ -133,15 +137,19 @@ def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
                 if len(shingles) and name not in seen:
                     seen.add(name)
                     tokens, common = prefix(shingles, levels.value, percent)
-                    rows.append((name, len(shingles), tokens.tobytes(), common))
+                    rows.append((name, len(shingles), tokens.tobytes(), common.tobytes()))
             yield record_batch(types, *(zip(*rows) if rows else [[]] * 4))
 
-    return docs.mapInArrow(run, "set long, size int, tokens binary, common int")
+    return docs.mapInArrow(run, "set long, size int, tokens binary, common binary")
 
 
-def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
+def _buckets(prefixes: DataFrame, buckets: int, percent: int, one_in: int = 1) -> DataFrame:
     """Prefix shingles dealt to buckets, many packed into a row beside the sets they are from;
-    ``one_in`` keeps that share of shingles."""
+    ``one_in`` keeps that share of shingles.
+
+    A set with too few common shingles for any similar set has to share rare ones, too,
+    and is found by these alone.
+    """
     types = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("sets", pa.binary())])
 
     def run(batches):
@@ -151,12 +159,16 @@ def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
                 continue
             lengths = np.array([len(t) for t in tokens])
             sets = np.empty(len(tokens), _SET)
-            sets["set"], sets["size"], sets["common"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 3, 4))
+            sets["set"], sets["size"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 4))
+            sets["common"] = np.frombuffer(b"".join(part.column(3).to_pylist()), "<i4").reshape(-1, _PARTS)
             sets["rest"] = sets["size"] - lengths
+            sets["reach"] = [t[-1] >> _LEVEL > 0 for t in tokens]
             owner = np.repeat(np.arange(len(tokens)), lengths)
-            keys = mix(np.concatenate(tokens))
-            chosen = keys % np.uint64(one_in) == 0
-            keys, owner = keys[chosen] // np.uint64(one_in), owner[chosen]
+            tokens = np.concatenate(tokens)
+            common, keys = tokens >> _LEVEL > 0, mix(tokens)
+            alone = 100 * sets["common"].sum(axis=1, dtype=np.int64) >= percent * sets["size"].astype(np.int64)
+            chosen = (keys % np.uint64(one_in) == 0) & (~common | alone[owner])
+            keys, owner, common = keys[chosen] // np.uint64(one_in), owner[chosen], common[chosen]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             numbers, starts = np.unique(bucket[order], return_index=True)
@@ -165,36 +177,50 @@ def _buckets(prefixes: DataFrame, buckets: int, one_in: int) -> DataFrame:
                 own, place = np.unique(owner[rows], return_inverse=True)
                 entries = np.empty(len(rows), _ENTRY)
                 entries["token"], entries["row"] = (keys[rows] >> np.uint64(24)).astype(np.uint32), place
+                entries["common"] = common[rows]
                 packed.append((entries.tobytes(), sets[own].tobytes()))
             yield record_batch(types, numbers, *(zip(*packed) if packed else [[]] * 2))
 
     return prefixes.select("set", "size", "tokens", "common", "group").mapInArrow(run, "bucket int, entries binary, sets binary")
 
 
-def _entries(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's shingles, each set once under each, ordered by shingle and group; and their sets."""
+def _entries(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bucket's shingles, each set once under each, ordered by shingle and group; which are common; and their sets."""
     entries = [np.frombuffer(e, _ENTRY) for e in group.column("entries").to_pylist()]
     sets = [np.frombuffer(s, _SET) for s in group.column("sets").to_pylist()]
-    token = np.concatenate([e["token"] for e in entries])
     owner = np.concatenate([s[e["row"]] for e, s in zip(entries, sets)])
-    order = np.lexsort((owner["set"], owner["group"], token))
-    token, owner = token[order], owner[order]
+    entries = np.concatenate(entries)
+    order = np.lexsort((owner["set"], owner["group"], entries["token"]))
+    entries, owner = entries[order], owner[order]
+    token = entries["token"]
     new = np.r_[True, (token[1:] != token[:-1]) | (owner["set"][1:] != owner["set"][:-1])]
-    return token[new], owner[new]
+    return token[new], entries["common"][new], owner[new]
 
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("need", pa.int32())])
 _PAIRS_SQL = "a long, b long, shared long, need int"
 
 
-def _pair_table(one: np.ndarray, other: np.ndarray, percent: int) -> pa.Table:
-    """Distinct pairs of sets of similar size, with how many shingles they share here and need in all."""
-    similar = 100 * np.minimum(one["size"], other["size"]).astype(np.int64) >= percent * np.maximum(
-        one["size"], other["size"]).astype(np.int64)
-    one, other = one[similar], other[similar]
-    pairs = np.stack([np.minimum(one["set"], other["set"]), np.maximum(one["set"], other["set"])], axis=1)
-    need = overlap(one["size"].astype(np.int64), other["size"].astype(np.int64), percent) - np.maximum(
-        one["rest"], other["rest"])
+def _matches(one: np.ndarray, other: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of sets that share a shingle: whether this match counts, and how many such matches the pair needs.
+
+    Where both prefixes reach common shingles, they hold all rare ones of their sets.  If the
+    common ones are then too few to make the sets similar, the rare matches alone decide;
+    edited copies of one text, with shingles of their own, are told apart in this way
+    without listing all their pairs.
+    """
+    sizes = one["size"].astype(np.int64), other["size"].astype(np.int64)
+    whole = overlap(*sizes, percent)
+    short = whole - np.minimum(one["common"], other["common"]).sum(axis=1)
+    by_rare = one["reach"] & other["reach"] & (short > 0)
+    return ((whole <= np.minimum(*sizes)) & ~(by_rare & common),
+            np.where(by_rare, short, whole - np.maximum(one["rest"], other["rest"])))
+
+
+def _pair_table(matches: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Distinct pairs of sets, with how many matches they have here and need in all."""
+    one, other, need = (np.concatenate(part) for part in zip(*matches))
+    pairs = np.stack([np.minimum(one, other), np.maximum(one, other)], axis=1)
     distinct, first, counts = np.unique(pairs, axis=0, return_index=True, return_counts=True)
     return pa.table([distinct[:, 0], distinct[:, 1], counts, need[first].astype(np.int32)], schema=_PAIRS)
 
@@ -203,31 +229,38 @@ def _stars(percent: int):
     """In each large run of sets sharing a shingle, one set with every other one: the set with the
     most common shingles, since edited copies have shingles of their own and their original has none."""
     def run(group: pa.Table) -> pa.Table:
-        token, owner = _entries(group)
-        order = np.lexsort((owner["set"], -owner["common"], token))
-        token, owner = token[order], owner[order]
+        token, common, owner = _entries(group)
+        order = np.lexsort((owner["set"], -owner["common"].sum(axis=1), token))
+        token, common, owner = token[order], common[order], owner[order]
         starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
         sizes = np.diff(np.r_[starts, len(token)])
         first = np.repeat(starts, sizes)
         other = np.flatnonzero(np.repeat(sizes > _LARGE_RUN, sizes) & (np.arange(len(token)) != first))
-        return _pair_table(owner[first[other]], owner[other], percent)
+        counts, need = _matches(owner[first[other]], owner[other], common[other], percent)
+        return _pair_table([(owner["set"][first[other]][counts], owner["set"][other][counts], need[counts])])
 
     return run
 
 
 def _candidates(percent: int):
-    """All pairs of sets that share a shingle and are not yet in one group."""
+    """All pairs of sets that share a shingle, can be similar and are not yet in one group."""
     def run(group: pa.Table) -> pa.Table:
-        token, owner = _entries(group)
+        token, common, owner = _entries(group)
         new_token = np.r_[True, token[1:] != token[:-1]]
         new_group = new_token | np.r_[True, owner["group"][1:] != owner["group"][:-1]]
         ends = lambda new: np.repeat(np.r_[np.flatnonzero(new)[1:], len(token)],
                                      np.diff(np.r_[np.flatnonzero(new), len(token)]))
         # each entry pairs with those between the end of its group and the end of its shingle
         group_end, partners = ends(new_group), ends(new_token) - ends(new_group)
-        left = np.repeat(np.arange(len(token)), partners)
-        right = np.arange(len(left)) + np.repeat(group_end - (np.cumsum(partners) - partners), partners)
-        return _pair_table(owner[left], owner[right], percent)
+        steps = np.cumsum(partners) // _PAIRS_AT_ONCE
+        found = []
+        for part in np.split(np.arange(len(token)), np.flatnonzero(steps[1:] != steps[:-1]) + 1):
+            count = partners[part]
+            left = np.repeat(part, count)
+            right = np.arange(len(left)) + np.repeat(group_end[part] - (np.cumsum(count) - count), count)
+            counts, need = _matches(owner[left], owner[right], common[left], percent)
+            found.append((owner["set"][left[counts]], owner["set"][right[counts]], need[counts]))
+        return _pair_table(found)
 
     return run
 
@@ -293,15 +326,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = prefixes.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism * 4, entries // 8 // _ENTRIES_PER_BUCKET)
 
-    sample = _buckets(prefixes.withColumn("group", F.col("set")), buckets, 8)
-    stars = stored(sample.groupBy("bucket").applyInArrow(_stars(percent), _PAIRS_SQL).select("a", "b").distinct(), "stars")
-    links, groups = None, None
+    prefixes = prefixes.withColumn("group", F.col("set"))
+    stars = stored(_buckets(prefixes, buckets, percent, 8).groupBy("bucket").applyInArrow(_stars(percent), _PAIRS_SQL)
+                   .select("a", "b").distinct(), "stars")
+    links = None
     if not stars.isEmpty():
         links = stored(_verified(docs, stars, words, percent), "links")
-        groups = stored(connected_components(links), "groups").withColumnsRenamed({"node": "set", "component": "group"})
-    grouped = prefixes.withColumn("group", F.col("set")) if groups is None else prefixes.join(groups, "set", "left").select(
-        *prefixes.columns, F.coalesce("group", "set").alias("group"))
-    pairs = stored(_buckets(grouped, buckets, 1).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
+        groups = stored(connected_components(links), "groups").select(F.col("node").alias("set"), "component")
+        prefixes = prefixes.join(groups, "set", "left").withColumn("group", F.coalesce("component", "group"))
+    pairs = stored(_buckets(prefixes, buckets, percent).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
                    .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
                    .where("shared >= need").select("a", "b"), "candidates")
     if not pairs.isEmpty():
