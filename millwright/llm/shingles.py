@@ -21,7 +21,7 @@ from millwright.llm.common import in_slices, mix, record_batch, stored, word_has
 from millwright.llm.graph import connected_components
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_SLOTS = 1 << 20        # counters that estimate how common a shingle is; only the order of shingles depends on them
+_SLOTS = 1 << 20        # counters that estimate how common a shingle is; they change the work, not the result
 _BITS = 1 << 24         # of the filter for sets that a verification needs; false hits only cost time
 _MOST_MATCHES = 64      # longest extension of a prefix
 _COMPARISON = 20        # cost of verifying a pair, in prefix shingles

@@ -73,6 +73,22 @@ def test_shared_lines(spark, odd):
     assert got[None, "no id\nhere"] == (2, 0)
 
 
+def linked_sets(texts):
+    """Every text's set of five-word shingles and the smallest id it is linked with, by comparing all pairs."""
+    def grams(text):
+        found = text.lower().split()
+        return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
+
+    sets = {i: grams(t) for i, t in texts.items()}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    low, before = {i: i for i in sets}, None
+    while before != low:
+        before = dict(low)
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    return sets, low
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     random.seed(5)
     words = [f"w{i}" for i in range(400)]
@@ -87,21 +103,29 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     rows = [(100 + i, t, None, None) for i, t in enumerate(texts)]
     got = {r.doc_id: r for r in shingles.near_duplicates(odd.unionByName(spark.createDataFrame(rows, SCHEMA))).collect()}
 
-    def grams(text):
-        found = text.lower().split()
-        return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
-
-    sets = {i: grams(t) for i, t, _, _ in rows}
-    low = {i: i for i in sets}
-    for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            if low[a] != low[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low[a] = low[b] = min(low[a], low[b])
+    sets, low = linked_sets({i: t for i, t, _, _ in rows})
     assert {i: got[i].component_id for i in sets} == low
     assert {i: got[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
     assert got[1].n_shingles == 0 and got[3].component_id == 3 and got[4].component_id == 4
 
 
+def test_edited_copies_around_the_threshold(spark):
+    """Copies of one text, many of them too different to link, some of which share their edits."""
+    random.seed(8)
+    texts = {}
+    for group in range(3):
+        base = [f"g{group}w{i}" for i in range(90 + 20 * group)]
+        for _ in range(90):
+            copy = list(base)
+            for place in random.sample(range(len(base)), random.randint(1, 6)):
+                copy[place] = f"edit{random.randrange(3)}"
+            texts[len(texts)] = " ".join(copy[random.randint(0, 8):])
+    sets, low = linked_sets(texts)
+    assert 10 < len(set(low.values())) < len(texts) - 10
+    got = shingles.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == low
+
+
 def test_language(spark, odd):
     rows = [(i, t, None, la) for i, (t, la) in enumerate([("the thing and that other thing", "en"), ("der die und das", "de")] * 5)]
     model = language.fit(spark.createDataFrame(rows, SCHEMA))
