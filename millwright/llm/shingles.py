@@ -30,7 +30,7 @@ _ENTRIES_PER_BUCKET = 500_000
 _PARTS = 8                  # in which the common shingles of a set are counted
 _PAIRS_AT_ONCE = 2_000_000  # held in a task's memory
 _LEVEL = np.uint64(58)      # a prefix shingle holds its level above this bit
-_ENTRY = np.dtype([("token", "<u4"), ("row", "<u2"), ("common", "?")])
+_ENTRY = np.dtype([("token", "<u4"), ("row", "<u2")])  # the last bit of a token tells a common shingle
 _SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("common", "<i4", _PARTS), ("reach", "?")])
 
 
@@ -126,75 +126,122 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.n
 
 
 def _prefixes(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary()), ("common", pa.binary())])
+    """Per set its size, how many of its shingles lie beyond its prefix, whether the prefix reaches
+    common ones, the counts of common ones, and the prefix.
+
+    A set with too few common shingles for any similar set has to share rare ones, too,
+    and is found by these alone.
+    """
+    types = pa.schema([("set", pa.int64()), ("size", pa.int32()), ("rest", pa.int32()), ("reach", pa.bool_()),
+                       ("common", pa.binary()), ("tokens", pa.binary())])
 
     def run(batches):
         seen: set[int] = set()
         for part in in_slices(batches, 1000):
             rows = []
             for shingles in shingle_sets(part.column(1).to_pylist(), words):
-                name = set_id(shingles)
-                if len(shingles) and name not in seen:
+                name, size = set_id(shingles), len(shingles)
+                if size and name not in seen:
                     seen.add(name)
                     tokens, common = prefix(shingles, levels.value, percent)
-                    rows.append((name, len(shingles), tokens.tobytes(), common.tobytes()))
-            yield record_batch(types, *(zip(*rows) if rows else [[]] * 4))
+                    rest, reach = size - len(tokens), bool(tokens[-1] >> _LEVEL > 0)
+                    if 100 * int(common.sum()) < percent * size:
+                        tokens = tokens[tokens >> _LEVEL == 0]
+                    rows.append((name, size, rest, reach, common.tobytes(), tokens.tobytes()))
+            yield record_batch(types, *(zip(*rows) if rows else [[]] * 6))
 
-    return docs.mapInArrow(run, "set long, size int, tokens binary, common binary")
+    return docs.mapInArrow(run, "set long, size int, rest int, reach boolean, common binary, tokens binary")
 
 
-def _buckets(prefixes: DataFrame, buckets: int, percent: int, one_in: int = 1) -> DataFrame:
-    """Prefix shingles dealt to buckets, many packed into a row beside the sets they are from;
-    ``one_in`` keeps that share of shingles.
+def _dealt(keys: np.ndarray, owner: np.ndarray, common: np.ndarray, sets: np.ndarray, buckets: int):
+    """Shingles of a batch by bucket: the bucket, its entries and the sets they are from."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    numbers, starts = np.unique(bucket[order], return_index=True)
+    tokens = (keys >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | common
+    packed = []
+    for rows in np.split(order, starts[1:]) if len(order) else []:
+        own, place = np.unique(owner[rows], return_inverse=True)
+        entries = np.empty(len(rows), _ENTRY)
+        entries["token"], entries["row"] = tokens[rows], place
+        packed.append((entries.tobytes(), sets[own].tobytes()))
+    return numbers, *(zip(*packed) if packed else [[]] * 2)
+
+
+_BUCKETS = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("sets", pa.binary())])
+_BUCKETS_SQL = "bucket int, entries binary, sets binary"
+
+
+def _entries(group: pa.Table, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a bucket and, for each, the set it is from."""
+    entries = [np.frombuffer(e, _ENTRY) for e in group.column("entries").to_pylist()]
+    sets = [np.frombuffer(s, kind) for s in group.column("sets").to_pylist()]
+    return np.concatenate(entries)["token"], np.concatenate([s[e["row"]] for e, s in zip(entries, sets)])
 
-    A set with too few common shingles for any similar set has to share rare ones, too,
-    and is found by these alone.
-    """
-    types = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("sets", pa.binary())])
 
+def _in_several_sets(prefixes: DataFrame, buckets: int) -> DataFrame:
+    """The prefixes without shingles that are in no other prefix; most are, so that only a few
+    go on together with what is known of their sets."""
+    def deal(batches):
+        for part in in_slices(batches, 4000):
+            tokens = [np.frombuffer(t, np.uint64) for t in part.column(1).to_pylist()]
+            if tokens:
+                owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+                tokens = np.concatenate(tokens)
+                yield record_batch(_BUCKETS, *_dealt(mix(tokens), owner, tokens >> _LEVEL > 0,
+                                                     part.column(0).to_numpy(), buckets))
+
+    types = pa.schema([("set", pa.int64()), ("tokens", pa.binary())])
+
+    def meet(group: pa.Table) -> pa.Table:
+        token, owner = _entries(group, "<i8")
+        order = np.lexsort((owner, token))
+        token, owner = token[order], owner[order]
+        new = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]
+        token, owner = token[new], owner[new]
+        same = token[1:] == token[:-1]
+        several = np.r_[False, same] | np.r_[same, False]
+        token, owner = token[several], owner[several]
+        order = np.argsort(owner, kind="stable")
+        names, starts = np.unique(owner[order], return_index=True)
+        wide = token[order].astype(np.uint64) | np.uint64(group.column("bucket")[0].as_py() << 32)
+        return pa.table([names, [t.tobytes() for t in np.split(wide, starts[1:])] if len(names) else []], schema=types)
+
+    found = (prefixes.select("set", "tokens").mapInArrow(deal, _BUCKETS_SQL).groupBy("bucket")
+             .applyInArrow(meet, "set long, tokens binary").groupBy("set").agg(F.listagg("tokens").alias("tokens")))
+    return found.join(prefixes.drop("tokens").dropDuplicates(["set"]), "set")
+
+
+def _buckets(prefixes: DataFrame, buckets: int, one_in: int = 1) -> DataFrame:
+    """Prefix shingles dealt to buckets, many packed into a row beside the sets they are from;
+    ``one_in`` keeps that share of shingles."""
     def run(batches):
         for part in in_slices(batches, 4000):
-            tokens = [np.frombuffer(t, np.uint64) for t in part.column(2).to_pylist()]
+            tokens = [np.frombuffer(t, np.uint64) for t in part.column(6).to_pylist()]
             if not tokens:
                 continue
-            lengths = np.array([len(t) for t in tokens])
             sets = np.empty(len(tokens), _SET)
-            sets["set"], sets["size"], sets["group"] = (part.column(i).to_numpy() for i in (0, 1, 4))
-            sets["common"] = np.frombuffer(b"".join(part.column(3).to_pylist()), "<i4").reshape(-1, _PARTS)
-            sets["rest"] = sets["size"] - lengths
-            sets["reach"] = [t[-1] >> _LEVEL > 0 for t in tokens]
-            owner = np.repeat(np.arange(len(tokens)), lengths)
+            for at, name in enumerate(["set", "group", "size", "rest"]):
+                sets[name] = part.column(at).to_numpy()
+            sets["reach"] = part.column(4).to_pylist()
+            sets["common"] = np.frombuffer(b"".join(part.column(5).to_pylist()), "<i4").reshape(-1, _PARTS)
+            owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
             tokens = np.concatenate(tokens)
-            common, keys = tokens >> _LEVEL > 0, mix(tokens)
-            alone = 100 * sets["common"].sum(axis=1, dtype=np.int64) >= percent * sets["size"].astype(np.int64)
-            chosen = (keys % np.uint64(one_in) == 0) & (~common | alone[owner])
-            keys, owner, common = keys[chosen] // np.uint64(one_in), owner[chosen], common[chosen]
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            numbers, starts = np.unique(bucket[order], return_index=True)
-            packed = []
-            for rows in np.split(order, starts[1:]) if len(order) else []:
-                own, place = np.unique(owner[rows], return_inverse=True)
-                entries = np.empty(len(rows), _ENTRY)
-                entries["token"], entries["row"] = (keys[rows] >> np.uint64(24)).astype(np.uint32), place
-                entries["common"] = common[rows]
-                packed.append((entries.tobytes(), sets[own].tobytes()))
-            yield record_batch(types, numbers, *(zip(*packed) if packed else [[]] * 2))
-
-    return prefixes.select("set", "size", "tokens", "common", "group").mapInArrow(run, "bucket int, entries binary, sets binary")
-
-
-def _entries(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys = mix(tokens)
+            chosen = keys % np.uint64(one_in) == 0
+            yield record_batch(_BUCKETS, *_dealt(keys[chosen] // np.uint64(one_in), owner[chosen],
+                                                 tokens[chosen] % np.uint64(2) > 0, sets, buckets))
+
+    return prefixes.select("set", "group", "size", "rest", "reach", "common", "tokens").mapInArrow(run, _BUCKETS_SQL)
+
+
+def _ordered(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A bucket's shingles, each set once under each, ordered by shingle and group; which are common; and their sets."""
-    entries = [np.frombuffer(e, _ENTRY) for e in group.column("entries").to_pylist()]
-    sets = [np.frombuffer(s, _SET) for s in group.column("sets").to_pylist()]
-    owner = np.concatenate([s[e["row"]] for e, s in zip(entries, sets)])
-    entries = np.concatenate(entries)
-    order = np.lexsort((owner["set"], owner["group"], entries["token"]))
-    entries, owner = entries[order], owner[order]
-    token = entries["token"]
+    token, owner = _entries(group, _SET)
+    order = np.lexsort((owner["set"], owner["group"], token))
+    token, owner = token[order], owner[order]
     new = np.r_[True, (token[1:] != token[:-1]) | (owner["set"][1:] != owner["set"][:-1])]
-    return token[new], entries["common"][new], owner[new]
+    return token[new], token[new] % 2 > 0, owner[new]
 
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("need", pa.int32())])
@@ -229,7 +276,7 @@ def _stars(percent: int):
     """In each large run of sets sharing a shingle, one set with every other one: the set with the
     most common shingles, since edited copies have shingles of their own and their original has none."""
     def run(group: pa.Table) -> pa.Table:
-        token, common, owner = _entries(group)
+        token, common, owner = _ordered(group)
         order = np.lexsort((owner["set"], -owner["common"].sum(axis=1), token))
         token, common, owner = token[order], common[order], owner[order]
         starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
@@ -245,7 +292,7 @@ def _stars(percent: int):
 def _candidates(percent: int):
     """All pairs of sets that share a shingle, can be similar and are not yet in one group."""
     def run(group: pa.Table) -> pa.Table:
-        token, common, owner = _entries(group)
+        token, common, owner = _ordered(group)
         new_token = np.r_[True, token[1:] != token[:-1]]
         new_group = new_token | np.r_[True, owner["group"][1:] != owner["group"][:-1]]
         ends = lambda new: np.repeat(np.r_[np.flatnonzero(new)[1:], len(token)],
@@ -291,8 +338,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                     rows.append((name, shingles.tobytes()))
             yield record_batch(types, *(zip(*rows) if rows else [[], []]))
 
-    sets = stored(docs.mapInArrow(run, "set long, shingles binary").join(needed, "set", "left_semi")
-                  .dropDuplicates(["set"]), "shingle-sets")
+    # both joins below read this one shuffle
+    sets = docs.mapInArrow(run, "set long, shingles binary").dropDuplicates(["set"])
 
     def compare(batches):
         for part in batches:
@@ -308,6 +355,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"))
 
 
+def _bucket_count(prefixes: DataFrame) -> int:
+    entries = prefixes.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    return max(prefixes.sparkSession.sparkContext.defaultParallelism * 4, entries // 8 // _ENTRIES_PER_BUCKET)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
@@ -323,18 +375,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     levels = spark.sparkContext.broadcast(_levels(_summed(described.where("slots IS NOT NULL"), "slots", "<u2")))
     members = described.where("slots IS NULL").drop("slots")
     prefixes = stored(_prefixes(docs, levels, words, percent), "prefixes")
-    entries = prefixes.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism * 4, entries // 8 // _ENTRIES_PER_BUCKET)
+    prefixes = stored(_in_several_sets(prefixes, _bucket_count(prefixes)), "shared-prefixes")
+    buckets = _bucket_count(prefixes)
 
     prefixes = prefixes.withColumn("group", F.col("set"))
-    stars = stored(_buckets(prefixes, buckets, percent, 8).groupBy("bucket").applyInArrow(_stars(percent), _PAIRS_SQL)
+    stars = stored(_buckets(prefixes, buckets, 8).groupBy("bucket").applyInArrow(_stars(percent), _PAIRS_SQL)
                    .select("a", "b").distinct(), "stars")
     links = None
     if not stars.isEmpty():
         links = stored(_verified(docs, stars, words, percent), "links")
         groups = stored(connected_components(links), "groups").select(F.col("node").alias("set"), "component")
         prefixes = prefixes.join(groups, "set", "left").withColumn("group", F.coalesce("component", "group"))
-    pairs = stored(_buckets(prefixes, buckets, percent).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
+    pairs = stored(_buckets(prefixes, buckets).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
                    .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
                    .where("shared >= need").select("a", "b"), "candidates")
     if not pairs.isEmpty():
