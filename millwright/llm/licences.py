@@ -88,6 +88,9 @@ CUES = ("license", "redistribution", "permission", "version")
 
 _SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
+# The expression of an SPDX line: one licence, or several joined by operators.
+_SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
+
 
 def _sentence(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
@@ -101,19 +104,26 @@ def _rules_found(sentences: Column) -> Column:
     return F.regexp_extract_all(F.array_join(known, " "), F.lit(rf"(?<![^ ])(?:{rules})(?![^ ])"), F.lit(0))
 
 
+def _spdx_sentences(text: Column) -> Column:
+    """One sentence per name in the text's SPDX lines, whose colon would otherwise end a sentence."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1)), lambda e: F.split(e, r"[ \t()]+")))
+    return F.transform(names, lambda name: F.concat(F.lit("SPDX-License-Identifier "), name))
+
+
 def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The input's columns plus ``licences``, the sorted distinct SPDX names of the licences
     that the text states (empty for NULL texts and texts without a notice; an input
     column of that name is replaced).
 
     A sentence ends at its punctuation, at an empty line, or, for notices on a line of
-    their own, at the end of the line; both readings of a text are tried.  A
-    notice that runs over several lines is therefore found only after an ended sentence or
+    their own, at the end of the line; both readings of a text are tried.  SPDX lines
+    count wherever they stand, with every licence of their expression.  A notice that runs over several lines is therefore found only after an ended sentence or
     an empty line.
     """
     text = F.col(text_col)
     licence = F.create_map(*[F.lit(x) for rule, name in RULES for x in (" ".join(rule), name)])
-    found = F.concat(_rules_found(F.split(text, _SENTENCE_END)), _rules_found(F.split(text, r"(?<=[.!?:;])\s+|\n")))
+    found = F.concat(_rules_found(F.split(text, _SENTENCE_END)), _rules_found(F.split(text, r"(?<=[.!?:;])\s+|\n")),
+                     _rules_found(_spdx_sentences(text)))
     licences = F.array_sort(F.array_distinct(F.transform(found, lambda rule: F.element_at(licence, rule))))
     cue = text.rlike("(?i)" + "|".join(CUES))
     own = [f"`{c}`" for c in docs.columns if c != "licences"]

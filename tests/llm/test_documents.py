@@ -159,6 +159,22 @@ def test_licences(spark, odd):
     assert all(any(cue in text for cue in licences.CUES) for text in licences.SENTENCES.values())
 
 
+def stated(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in sorted(licences.find_licences(docs).collect(), key=lambda r: r.doc_id)]
+
+
+def test_licences_of_spdx_lines(spark):
+    lines_ = {"# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+              "// SPDX-License-Identifier: GPL-3.0-or-later\n#include <a.h>": ["GPL-3.0"],
+              "Copyright A. Body SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+              "/* SPDX-License-Identifier: MIT */\nint a;": ["MIT"],
+              "<!-- SPDX-License-Identifier: BSD-3-Clause -->": ["BSD-3-Clause"],
+              "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause\n": ["Apache-2.0", "BSD-3-Clause", "MIT"],
+              "SPDX-License-Identifier: \nMIT": []}
+    assert stated(spark, lines_) == list(lines_.values())
+
+
 def test_empty_tables(odd):
     none = odd.where("false")
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
