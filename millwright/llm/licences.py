@@ -41,6 +41,35 @@ SENTENCES = {
     "cc_by_nc_work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc_by": "licensed under cc by 4 0",
     "cc_by_work": "this work is licensed under a creative commons attribution 4 0 international license",
+    "gpl2_version": "version 2 june 1991",
+    "lgpl_name": "gnu lesser general public license",
+    "lgpl21_version": "version 2 1 february 1999",
+    "agpl_name": "gnu affero general public license",
+    "agpl3_version": "version 3 19 november 2007",
+    "later_2": "either version 2 of the license or at your option any later version",
+    "later_21": "either version 2 1 of the license or at your option any later version",
+    "later_3": "either version 3 of the license or at your option any later version",
+    "only_2": "version 2 of the license",
+    "only_21": "version 2 1 of the license",
+    "only_3": "version 3 of the license",
+    "mpl_form": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl_name": "mozilla public license version 2 0",
+    "isc": "isc license",
+    "isc_the": "the isc license",
+    "isc_grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                 "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc_grant_and": "permission to use copy modify and distribute this software for any purpose with or without fee is "
+                     "hereby granted provided that the above copyright notice and this permission notice appear in all "
+                     "copies",
+    "cc_by_sa": "licensed under cc by sa 4 0",
+    "cc_by_sa_work": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc_by_sa_name": "creative commons attribution sharealike 4 0 international public license",
+    "cc0_name": "cc0 1 0 universal",
+    "cc0_waived": "to the extent possible under law the person who associated cc0 with this work has waived all copyright "
+                  "and related or neighboring rights to this work",
+    "cc0_dedicated": "to the extent possible under law the author s have dedicated all copyright and related and neighboring "
+                     "rights to this software to the public domain worldwide",
+    "cc0_copy": "you should have received a copy of the cc0 public domain dedication along with this software",
 }
 
 # Sequences of known sentences that state a licence; where several match, the first listed does.
@@ -66,12 +95,75 @@ RULES = [
     (("cc_by_nc_work",), "CC-BY-NC-4.0"),
     (("cc_by",), "CC-BY-4.0"),
     (("cc_by_work",), "CC-BY-4.0"),
+    (("gpl_name", "gpl2_version"), "GPL-2.0"),
+    (("lgpl_name", "lgpl21_version"), "LGPL-2.1"),
+    (("lgpl_name", "gpl3_version"), "LGPL-3.0"),
+    (("agpl_name", "agpl3_version"), "AGPL-3.0"),
+    (("mpl_form",), "MPL-2.0"),
+    (("mpl_name",), "MPL-2.0"),
+    (("isc_grant",), "ISC"),
+    (("isc_grant_and",), "ISC"),
+    (("isc_the",), "ISC"),
+    (("isc",), "ISC"),
+    (("cc_by_sa",), "CC-BY-SA-4.0"),
+    (("cc_by_sa_work",), "CC-BY-SA-4.0"),
+    (("cc_by_sa_name",), "CC-BY-SA-4.0"),
+    (("cc0_name",), "CC0-1.0"),
+    (("cc0_waived",), "CC0-1.0"),
+    (("cc0_dedicated",), "CC0-1.0"),
+    (("cc0_copy",), "CC0-1.0"),
 ]
 
+# The notice in the files of a GNU program: the terms, and after a comma or semicolon the version.
+GNU = {
+    "general": {"2": "GPL-2.0", "3": "GPL-3.0"},
+    "lesser general": {"2 1": "LGPL-2.1", "3": "LGPL-3.0"},
+    "affero general": {"3": "AGPL-3.0"},
+}
+for _kind, _versions in GNU.items():
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_kind} public license"
+    _published = "as published by the free software foundation"
+    _key = "gnu_" + _kind.replace(" ", "_")
+    SENTENCES[_key] = f"{_terms} {_published}"
+    for _version, _licence in _versions.items():
+        _number = _version.replace(" ", "")
+        SENTENCES[f"{_key}_{_number}"] = f"{_terms} version {_version} {_published}"
+        RULES.append(((f"{_key}_{_number}",), _licence))
+        for _end in ("later", "only"):
+            _name = f"{_end}_{_number}"
+            SENTENCES[f"{_key}_{_name}"] = f"{_terms} {_published} {SENTENCES[_name]}"
+            RULES += [((_key, _name), _licence), ((f"{_key}_{_name}",), _licence)]
+
+# Further names in SPDX lines, former ones included.
+for _names, _licence in {
+    ("gpl 3 0",): "GPL-3.0",
+    ("gpl 2 0", "gpl 2 0 only", "gpl 2 0 or later"): "GPL-2.0",
+    ("lgpl 2 1", "lgpl 2 1 only", "lgpl 2 1 or later"): "LGPL-2.1",
+    ("lgpl 3 0", "lgpl 3 0 only", "lgpl 3 0 or later"): "LGPL-3.0",
+    ("agpl 3 0", "agpl 3 0 only", "agpl 3 0 or later"): "AGPL-3.0",
+    ("mpl 2 0",): "MPL-2.0",
+    ("isc",): "ISC",
+    ("bsd 2 clause",): "BSD-2-Clause",
+    ("cc by 4 0",): "CC-BY-4.0",
+    ("cc by nc 4 0",): "CC-BY-NC-4.0",
+    ("cc by sa 4 0",): "CC-BY-SA-4.0",
+    ("cc0 1 0",): "CC0-1.0",
+}.items():
+    for _title in _names:
+        _name = f"spdx_{_title}".replace(" ", "_")
+        SENTENCES[_name] = f"spdx license identifier {_title}"
+        RULES.append(((_name,), _licence))
+
 # Short notices: "Released under the MIT License." and the like.
 TITLES = {
     "Apache-2.0": ["apache license version 2 0", "apache license 2 0"],
+    "GPL-2.0": ["gnu general public license version 2", "gpl 2 0 license"],
     "GPL-3.0": ["gnu general public license version 3", "gpl 3 0 license"],
+    "LGPL-2.1": ["gnu lesser general public license version 2 1"],
+    "LGPL-3.0": ["gnu lesser general public license version 3"],
+    "AGPL-3.0": ["gnu affero general public license version 3"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0"],
+    "ISC": ["isc license"],
     "MIT": ["mit license"],
     "BSD-2-Clause": ["bsd 2 clause license"],
     "BSD-3-Clause": ["bsd 3 clause license"],
@@ -84,9 +176,10 @@ for _licence, _titles in TITLES.items():
             RULES.append(((_name,), _licence))
 
 # Every known sentence contains one of these; texts without any need no closer look.
-CUES = ("license", "redistribution", "permission", "version")
+CUES = ("license", "redistribution", "permission", "version", "cc0", "public domain")
 
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+# A line without letters and digits is empty, such as one that holds a comment mark alone.
+_SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}]*\n"
 
 # The expression of an SPDX line: one licence, or several joined by operators.
 _SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"

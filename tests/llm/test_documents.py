@@ -175,6 +175,57 @@ def test_licences_of_spdx_lines(spark):
     assert stated(spark, lines_) == list(lines_.values())
 
 
+GNU = """/* tool.c
+ * This {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2} Public License as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version.
+ */"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+ISC = """Copyright (c) 2020 A. Body
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def commented(text, mark):
+    return "\n".join(f"{mark} {line}".rstrip() for line in ["Copyright (c) 2020 A. Body", "", *text.split("\n"), ""])
+
+
+def test_standard_notices(spark):
+    notices = {
+        GNU.format("program", ":", "General", ",", 3): ["GPL-3.0"],
+        GNU.format("program", ";", "General", ";", 2): ["GPL-2.0"],
+        GNU.format("library", ";", "Lesser General", ";", "2.1"): ["LGPL-2.1"],
+        GNU.format("library", ":", "Lesser General", ",", 3): ["LGPL-3.0"],
+        GNU.format("program", ":", "Affero General", ",", 3): ["AGPL-3.0"],
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+        "License version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0"],
+        "          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991\n\n Copyright": ["GPL-2.0"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */": ["MPL-2.0"],
+        commented(MIT, " *"): ["MIT"],
+        commented(MIT, "#"): ["MIT"],
+        commented(ISC, "//"): ["ISC"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.": ["CC-BY-SA-4.0"],
+        "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to "
+        "this software to the public domain\nworldwide. This software is distributed without any warranty.": ["CC0-1.0"],
+        "// SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note\n": ["GPL-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later OR MPL-2.0\n": ["LGPL-2.1", "MPL-2.0"],
+        "You can redistribute it. Version 2 of the License. Public domain.": [],
+    }
+    assert stated(spark, notices) == list(notices.values())
+
+
 def test_empty_tables(odd):
     none = odd.where("false")
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
