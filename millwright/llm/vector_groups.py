@@ -7,6 +7,9 @@ kept neighbour already leads the way; the edge lists of a vector's copies are un
 search starts at the medoid and at the vector itself, walks towards the closest nodes and
 then spreads through all nodes in range.  A sample of searches is audited against full
 comparison, and a shard that missed anything is compared in full.
+
+A shard too large for one task is cut into parts.  Each part has its own searches; vectors of
+different parts are compared in full, since a search among foreign nodes has no start nearby.
 """
 
 from __future__ import annotations
@@ -86,10 +89,13 @@ def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, own: np.n
 
 
 def _links(points, edges, queries, own, least) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, point) in range, audited: if a sampled search missed one, all are compared."""
-    audited = np.random.default_rng(9).permutation(len(queries))[:_AUDITED]
-    full = queries[audited] @ points.T >= least
-    exact = bool((full & ~search(points, edges, queries[audited], own[audited], least)).any())
+    """Pairs (query, point) in range.  All are compared if a query is not among the points, or if one
+    of a sample of searches missed a pair."""
+    exact = bool((own < 0).any())
+    if not exact:
+        audited = np.random.default_rng(9).permutation(len(queries))[:_AUDITED]
+        full = queries[audited] @ points.T >= least
+        exact = bool((full & ~search(points, edges, queries[audited], own[audited], least)).any())
     found = []
     for at in range(0, len(queries), 512):
         some = slice(at, at + 512)
@@ -181,7 +187,8 @@ def _class_links(classes: DataFrame, least: float, sample_rows: int) -> DataFram
     # each part of a shard meets the home vectors of every part
     asked = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("asked")
     nodes = stored(dealt.join(stored(graph, "graph"), "name"), "nodes")
-    among = nodes.select("name", "vector", "copies", "edges", *key, "part", asked)
+    among = (nodes.select("name", "vector", "copies", "edges", *key, "part", asked)
+             .withColumn("edges", F.when(F.col("part") == F.col("asked"), F.col("edges")).otherwise(F.array())))
     queries = nodes.where("home").select("name", "vector", *key, F.col("part").alias("asked"),
                                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     result = pa.schema([("name", pa.int64()), ("links", pa.int64()), ("near", pa.int64())])

@@ -61,6 +61,22 @@ def test_near_duplicate_vectors(vectors, points):
     assert all(got[i].n_links == 0 and got[i].kept for i in (1000, 1001, 1002, 1003, 1004, 1006))
 
 
+def test_rare_links_between_parts_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "_SHARD_ROWS", 3000)
+    monkeypatch.setattr(vector_groups, "_PART_ROWS", 1500)
+    random = np.random.default_rng(6)
+    far = random.normal(size=(20, 48))[random.integers(0, 20, 6000)] + random.normal(0, 0.4, (6000, 48))
+    points = np.concatenate([far, far[:60] + random.normal(0, 0.05, (60, 48))]).astype(np.float32)
+    unit = points / np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert links.sum() == 120
+    rows = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], SCHEMA)
+    got = {r.vec_id: r for r in vector_groups.near_duplicate_vectors(rows).collect()}
+    assert sum(r.n_links for r in got.values()) == 120
+    assert [got[i].n_links for i in range(len(points))] == links.tolist()
+    assert [got[6000 + i].component_id for i in range(60)] == list(range(60))
+
+
 def test_pages_survive_the_archive(spark):
     long = "é" * 600
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
