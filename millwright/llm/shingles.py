@@ -12,6 +12,8 @@ near copies are first tied to one of their members, so that no group lists all i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,8 @@ _LARGE_RUN = 16         # documents sharing a shingle, from which one member sta
 _ENTRIES_PER_BUCKET = 500_000
 _PARTS = 8                  # in which the common shingles of a set are counted
 _PAIRS_AT_ONCE = 2_000_000  # held in a task's memory
+_BLOCK = 1000               # sets of a frequent shingle that meet another such block at a time
+_BLOCKS_PER_TASK = 16       # pairs of blocks
 _LEVEL = np.uint64(58)      # a prefix shingle holds its level above this bit
 _ENTRY = np.dtype([("token", "<u4"), ("row", "<u2")])  # the last bit of a token tells a common shingle
 _SET = np.dtype([("set", "<i8"), ("group", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("common", "<i4", _PARTS), ("reach", "?")])
@@ -289,29 +293,78 @@ def _stars(percent: int):
     return run
 
 
+_FOUND = pa.schema([*_PAIRS, ("common", pa.bool_()), ("one", pa.binary()), ("other", pa.binary())])
+_FOUND_SQL = _PAIRS_SQL + ", common boolean, one binary, other binary"
+
+
 def _candidates(percent: int):
-    """All pairs of sets that share a shingle, can be similar and are not yet in one group."""
-    def run(group: pa.Table) -> pa.Table:
-        token, common, owner = _ordered(group)
+    """All pairs of sets that share a shingle, can be similar and are not yet in one group.
+
+    Pairs leave in steps, each with its own counts.  A shingle with more pairs than a step holds
+    gives pairs of blocks of its sets instead, to be compared in other tasks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, common, owner = _ordered(pa.Table.from_batches(batches))
+        if not len(token):
+            return
         new_token = np.r_[True, token[1:] != token[:-1]]
         new_group = new_token | np.r_[True, owner["group"][1:] != owner["group"][:-1]]
         ends = lambda new: np.repeat(np.r_[np.flatnonzero(new)[1:], len(token)],
                                      np.diff(np.r_[np.flatnonzero(new), len(token)]))
         # each entry pairs with those between the end of its group and the end of its shingle
         group_end, partners = ends(new_group), ends(new_token) - ends(new_group)
+        starts = np.flatnonzero(new_token)
+        sizes = np.diff(np.r_[starts, len(token)])
+        large = np.add.reduceat(partners, starts) > _PAIRS_AT_ONCE
+        partners[np.repeat(large, sizes)] = 0
         steps = np.cumsum(partners) // _PAIRS_AT_ONCE
-        found = []
         for part in np.split(np.arange(len(token)), np.flatnonzero(steps[1:] != steps[:-1]) + 1):
             count = partners[part]
             left = np.repeat(part, count)
             right = np.arange(len(left)) + np.repeat(group_end[part] - (np.cumsum(count) - count), count)
             counts, need = _matches(owner[left], owner[right], common[left], percent)
-            found.append((owner["set"][left[counts]], owner["set"][right[counts]], need[counts]))
-        return _pair_table(found)
+            pairs = _pair_table([(owner["set"][left[counts]], owner["set"][right[counts]], need[counts])])
+            for batch in pairs.to_batches():
+                yield record_batch(_FOUND, *batch.columns, *[pa.nulls(batch.num_rows, f.type) for f in list(_FOUND)[4:]])
+        for start, size in zip(starts[large], sizes[large]):
+            blocks = [owner[at:min(at + _BLOCK, start + size)] for at in range(start, start + size, _BLOCK)]
+            for place, one in enumerate(blocks):
+                for other in blocks[place:]:
+                    if one["group"][0] != other["group"][-1]:  # in order of groups, so otherwise all are in one
+                        yield record_batch(_FOUND, [None], [None], [None], [None], [bool(common[start])], [one.tobytes()],
+                                           [None if other is one else other.tobytes()])
 
     return run
 
 
+def _between_blocks(percent: int):
+    """The pairs of sets from two blocks, or within one, that share the blocks' shingle."""
+    def run(batches):
+        for batch in batches:
+            for common, one, other in zip(*(column.to_pylist() for column in batch.columns)):
+                left = np.frombuffer(one, _SET)
+                right = left if other is None else np.frombuffer(other, _SET)
+                apart = left["group"][:, None] != right["group"]
+                first, second = np.nonzero(np.triu(apart) if other is None else apart)
+                counts, need = _matches(left[first], right[second], np.full(len(first), common), percent)
+                yield from _pair_table([(left["set"][first[counts]], right["set"][second[counts]], need[counts])]).to_batches()
+
+    return run
+
+
+def _candidate_pairs(prefixes: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Pairs of sets with enough matches to be verified."""
+    found = stored(_buckets(prefixes, buckets).groupBy("bucket").applyInArrow(_candidates(percent), _FOUND_SQL), "matches")
+    pairs = found.where("one IS NULL").select("a", "b", "shared", "need")
+    blocks = found.where("one IS NOT NULL").select("common", "one", "other")
+    count = blocks.count()
+    if count:
+        pairs = pairs.unionByName(blocks.repartition(-(-count // _BLOCKS_PER_TASK))
+                                  .mapInArrow(_between_blocks(percent), _PAIRS_SQL))
+    return (pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
+            .where("shared >= need").select("a", "b"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, compared in full."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -386,9 +439,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = stored(_verified(docs, stars, words, percent), "links")
         groups = stored(connected_components(links), "groups").select(F.col("node").alias("set"), "component")
         prefixes = prefixes.join(groups, "set", "left").withColumn("group", F.coalesce("component", "group"))
-    pairs = stored(_buckets(prefixes, buckets).groupBy("bucket").applyInArrow(_candidates(percent), _PAIRS_SQL)
-                   .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
-                   .where("shared >= need").select("a", "b"), "candidates")
+    pairs = stored(_candidate_pairs(prefixes, buckets, percent), "candidates")
     if not pairs.isEmpty():
         found = _verified(docs, pairs, words, percent)
         links = found if links is None else links.unionByName(found)

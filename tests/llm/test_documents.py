@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -126,6 +127,34 @@ def test_edited_copies_around_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in got} == low
 
 
+def test_documents_of_common_passages(spark, monkeypatch):
+    """Most share passages without being similar; their pairs are found in many small steps and blocks."""
+    monkeypatch.setattr(shingles, "_PAIRS_AT_ONCE", 150)
+    monkeypatch.setattr(shingles, "_BLOCK", 7)
+    random.seed(9)
+    passages = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(9)]
+    texts = {i: " ".join([*random.sample(passages, 4), f"end{i}"]) for i in range(150)}
+    sets, low = linked_sets(texts)
+    assert 10 < len(set(low.values())) < len(texts) - 10
+    got = shingles.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == low
+
+
+def test_pairs_of_a_frequent_shingle_are_dealt_out():
+    count = 2500
+    sets = np.zeros(count, shingles._SET)
+    sets["set"] = sets["group"] = np.arange(count)
+    sets["size"], sets["rest"] = 100, 50
+    bucket = shingles._dealt(np.full(count, 5, np.uint64), np.arange(count), np.zeros(count, np.uint32), sets, 1)
+    found = list(shingles._candidates(75)(iter([shingles.record_batch(shingles._BUCKETS, *bucket)])))
+    assert sum(batch.num_rows for batch in found) < 10
+    blocks = [batch.select(["common", "one", "other"]) for batch in found if batch.column("one").null_count == 0]
+    pairs = [pa.Table.from_batches([*shingles._between_blocks(75)([block])]) for block in blocks]
+    assert max(p.num_rows for p in pairs) <= shingles._BLOCK ** 2
+    assert sum(p.num_rows for p in pairs) == count * (count - 1) // 2
+    assert {n for p in pairs for n in p.column("shared").unique().to_pylist()} == {1}
+
+
 def test_language(spark, odd):
     rows = [(i, t, None, la) for i, (t, la) in enumerate([("the thing and that other thing", "en"), ("der die und das", "de")] * 5)]
     model = language.fit(spark.createDataFrame(rows, SCHEMA))
