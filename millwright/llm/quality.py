@@ -88,15 +88,16 @@ def _numbers(batch: pa.RecordBatch, first: int) -> np.ndarray:
 
 def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", metadata: tuple[str, ...] = (),
         max_documents: int = 12_000, rank: int = 8, epochs: int = 12, rate: float = 0.05,
-        decay: float = 1e-5) -> QualityModel:
+        decay: float = 1e-5, id_col: str = "doc_id") -> QualityModel:
     """Learn from at most about ``max_documents`` labelled rows (labels 0 and 1).
 
-    Rows with a NULL label are left out.  Only the sample's features reach the driver,
+    Rows with a NULL label are left out.  The rows are chosen by their ids, so that copies of
+    a text are not taken all together.  Only the sample's features reach the driver,
     where adaptive gradient steps fit the model; without rows every text scores 0.5.
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("int").alias("_label"), F.col(text_col).alias("_text"), *metadata)
-    sample = bounded_sample(rows, max_documents, "_label", "_text").repartition(16)
+        F.col(label_col).cast("int").alias("_label"), F.col(text_col).alias("_text"), *metadata, F.col(id_col).alias("_id"))
+    sample = bounded_sample(rows, max_documents, "_id").drop("_id").repartition(16)
     schema = pa.schema([("label", pa.int32()), ("numbers", pa.binary()), ("values", pa.binary())])
 
     def run(batches):

@@ -178,6 +178,20 @@ def test_quality(spark, odd):
     assert model.logits(numbers, values, starts)[0] == pytest.approx(model.bias + model.weights[numbers] @ values + pairs, abs=1e-4)
 
 
+def test_quality_sample_of_many_copies(spark, monkeypatch):
+    sizes, choose = [], quality.bounded_sample
+
+    def counted(*args):
+        sample = choose(*args)
+        sizes.append(sample.count())
+        return sample
+
+    monkeypatch.setattr(quality, "bounded_sample", counted)
+    copies = spark.range(3000).selectExpr("id AS doc_id", "'one text in many copies' AS text", "1 AS quality")
+    quality.fit(copies, max_documents=300, epochs=1)
+    assert 200 < sizes[0] < 400
+
+
 def test_licences(spark, odd):
     notices = ["Text.\nReleased under the MIT License.", "x.\nLicensed under the Apache License, Version 2.0 (the\n\"License\").",
                "The above copyright notice and this permission notice shall be included.", None,
