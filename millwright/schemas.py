@@ -96,6 +96,21 @@ FEATURE_TABLE = T.StructType(
     + AUDIT_FIELDS
 )
 
+MACHINE_PLAN = T.StructType([
+    T.StructField("machine_id", T.LongType()),
+    T.StructField("machine_factory", T.IntegerType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("planned_cycle_secs", T.IntegerType()),
+])
+
+SCRAP_RECORD = T.StructType([
+    T.StructField("scrap_id", T.LongType()),
+    T.StructField("produce_record_id", T.LongType()),
+    T.StructField("produce_machine_id", T.LongType()),
+    T.StructField("scrap_time", T.TimestampType()),
+    T.StructField("scrap_reason", T.StringType()),
+])
+
 SOURCE_SCHEMAS = {
     "base_machine": BASE_MACHINE,
     "machine_data": MACHINE_DATA,
@@ -103,6 +118,8 @@ SOURCE_SCHEMAS = {
     "produce_record": PRODUCE_RECORD,
     "environment_data": ENVIRONMENT_DATA,
     "learning_data_test": FEATURE_TABLE,
+    "machine_plan": MACHINE_PLAN,
+    "scrap_record": SCRAP_RECORD,
 }
 
 # The five operational sources copied into the raw layer, in load order.

@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 
 SOURCE_TABLES = ["base_machine", "machine_data", "change_record", "produce_record", "environment_data",
-                 "learning_data_test"]
+                 "learning_data_test", "machine_plan", "scrap_record"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
