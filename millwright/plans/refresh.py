@@ -2,17 +2,18 @@
 indicator, the feature table and the alarm scores, and write each target.
 
 Every step is idempotent: catalog writes replace only the run's partition,
-relational targets are truncated and refilled, and targets that accumulate
-across days ("append" targets) are kept as a history table partitioned by run
-date from which the relational copy is refilled.  A ledger records each
-finished step; a restarted run skips the steps already recorded, and rerunning
-any step gives the same targets and counts.
+relational targets are recreated, and in targets that accumulate across days
+("append" targets) only the rows of the same run date are replaced.  A ledger
+records each finished step; a restarted run skips the steps already recorded,
+and rerunning any step gives the same targets and counts.
+
+:func:`publish_indicator` computes and writes a single indicator.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,17 @@ class RelationalSink:
 class Target:
     """A job's output: a relational table (``append`` accumulates across runs,
     otherwise replaced) or a catalog table in the summary database.
-    ``create_options`` is appended to the table definition when Spark creates
-    it (for example a storage-engine clause)."""
+    ``column_types`` and ``sort_key`` shape the table when Spark creates it."""
     name: str
     kind: str  # "append", "replace" or "catalog"
     column_types: str | None = None
-    create_options: str | None = None
+    sort_key: str | None = None
+
+    def create_options(self, url: str) -> str | None:
+        """The clause that the database behind ``url`` needs after a table's columns."""
+        if url.startswith("jdbc:clickhouse:"):
+            return f"ENGINE = MergeTree() ORDER BY {self.sort_key or 'tuple()'}"
+        return None
 
 
 @dataclass(frozen=True)
@@ -64,22 +70,27 @@ class RunConfig:
 
 
 INDICATOR_TARGETS: dict[str, Target] = {
-    "machine_state_monthly_duration": Target(
-        "machine_state_time", "append",
-        "machine_id INT, change_record_state VARCHAR(64), duration_time VARCHAR(64), year INT, month INT"),
+    "machine_state_monthly_duration": Target("machine_state_time", "append",
+                                             "machine_id BIGINT, duration_time BIGINT, year INT, month INT", "machine_id"),
     "workshop_median_running_machine": Target(
-        "machine_running_median", "append", "machine_id INT, machine_factory INT, total_running_time INT"),
+        "machine_running_median", "append", "machine_id BIGINT, machine_factory INT, total_running_time BIGINT",
+        "machine_factory"),
     "product_time_with_machine_average": Target("machine_produce_per_avgtime", "catalog"),
-    "products_slower_than_average": Target("machine_produce_per_avgtime", "replace"),
-    "machine_two_longest_products": Target("machine_produce_timetop2", "replace"),
-    "sensor_humidity_vs_plant": Target("machine_humidityAVG_compare", "replace"),
-    "workshop_running_vs_company": Target("machine_running_compare", "replace"),
-    "machine_previous_state": Target("recent_state", "replace"),
-    "sensor_pm10_vs_plant": Target("machine_runningAVG_compare", "replace"),
+    "products_slower_than_average": Target("machine_produce_per_avgtime", "replace", None, "produce_machine_id"),
+    "machine_two_longest_products": Target("machine_produce_timetop2", "replace", None, "machine_id"),
+    "sensor_humidity_vs_plant": Target("machine_humidityAVG_compare", "replace",
+                                       "base_id VARCHAR(64), comparison VARCHAR(8)", "env_date_month"),
+    "workshop_running_vs_company": Target("machine_running_compare", "replace",
+                                          "start_month VARCHAR(7), comparison VARCHAR(8)", "machine_factory"),
+    "machine_previous_state": Target("recent_state", "replace", None, "machine_id"),
+    "sensor_pm10_vs_plant": Target("machine_runningAVG_compare", "replace",
+                                   "base_id VARCHAR(64), comparison VARCHAR(8)", "env_date_month"),
     "machine_daily_running_time": Target("machine_data_total_time", "catalog"),
-    "daily_top3_running_machines": Target("machine_data_total_time_top3", "append"),
-    "hourly_cumulative_standby": Target("accumulate_standby", "replace"),
-    "sliding_three_hour_running": Target("slide_window_runnning", "replace"),
+    "daily_top3_running_machines": Target("machine_data_total_time_top3", "append", "day VARCHAR(10)", "machine_id"),
+    "hourly_cumulative_standby": Target("accumulate_standby", "replace",
+                                        "start_date VARCHAR(10), start_hour VARCHAR(2)", "start_date"),
+    "sliding_three_hour_running": Target("slide_window_runnning", "replace", "state_start_time VARCHAR(13)",
+                                         "state_start_time"),
 }
 
 RUN_COLUMN = "run_date"
@@ -111,20 +122,51 @@ def _publish(spark: SparkSession, cfg: RunConfig, target: Target, result: DataFr
         return spark.table(table).count()
     sink = cfg.sink_for(target.name)
     types = target.column_types if sink.typed else None
-    options = target.create_options if sink.typed else None
+    options = target.create_options(sink.url)
     if target.kind == "append":
-        history = f"{cfg.summary_db}.{target.name}_history"
-        if not spark.catalog.tableExists(history) and jdbc.table_exists(spark, sink.url, target.name, sink.properties):
-            # what the target held before the first run stays in it
-            overwrite_partitions(jdbc.read_table(spark, sink.url, target.name, sink.properties)
-                                 .toDF(*result.columns).withColumn(RUN_COLUMN, F.lit("before")), history, [RUN_COLUMN])
-        overwrite_partitions(result.withColumn(RUN_COLUMN, F.lit(cfg.run_date.isoformat())), history, [RUN_COLUMN])
-        jdbc.write_table(spark.table(history).drop(RUN_COLUMN), sink.url, target.name, mode="overwrite",
-                         column_types=types, create_options=options, properties=sink.properties)
-        return spark.table(history).where(F.col(RUN_COLUMN) == F.lit(cfg.run_date.isoformat())).count()
+        jdbc.replace_run(result, sink.url, target.name, RUN_COLUMN, cfg.run_date, types, options, sink.properties)
+        return jdbc.count_rows(spark, sink.url, target.name, RUN_COLUMN, cfg.run_date, sink.properties)
     jdbc.write_table(result, sink.url, target.name, mode="overwrite", column_types=types, create_options=options,
                      truncate=False, properties=sink.properties)
-    return jdbc.read_table(spark, sink.url, target.name, sink.properties).count()
+    return jdbc.count_rows(spark, sink.url, target.name, properties=sink.properties)
+
+
+def indicator_results(tables: Mapping[str, DataFrame], clean: bool = False,
+                      daily_totals: Callable[[], DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """How each indicator is computed from the plant's tables, by name.
+
+    ``clean`` declares the state intervals one row per key already (the detail layer);
+    ``daily_totals`` gives the daily running totals where they are already stored.
+    """
+    changes, machines = tables["change_record"], tables["base_machine"]
+    produce, env, md = tables["produce_record"], tables["environment_data"], tables["machine_data"]
+    totals = daily_totals or (lambda: observations.daily_running_time(md))
+    return {
+        "machine_state_monthly_duration": lambda: intervals.monthly_state_duration(changes, clean=clean),
+        "workshop_median_running_machine": lambda: intervals.median_running_machine(changes, machines, clean=clean),
+        "product_time_with_machine_average": lambda: production.product_time_with_average(produce),
+        "products_slower_than_average": lambda: production.slow_products(produce),
+        "machine_two_longest_products": lambda: production.two_longest(produce),
+        "sensor_humidity_vs_plant": lambda: environment.measure_vs_plant(env, "humidity"),
+        "workshop_running_vs_company": lambda: intervals.running_vs_company(changes, machines, clean=clean),
+        "machine_previous_state": lambda: intervals.previous_state(changes, clean=clean),
+        "sensor_pm10_vs_plant": lambda: environment.measure_vs_plant(env, "pm10"),
+        "machine_daily_running_time": lambda: observations.daily_running_time(md),
+        "daily_top3_running_machines": lambda: observations.daily_top3(totals()),
+        "hourly_cumulative_standby": lambda: intervals.cumulative_standby(changes, clean=clean),
+        "sliding_three_hour_running": lambda: intervals.sliding_running(changes, clean=clean),
+    }
+
+
+def publish_indicator(spark: SparkSession, indicator: str, tables: Mapping[str, DataFrame], cfg: RunConfig,
+                      clean: bool = False) -> int:
+    """Compute one indicator from the plant's tables and write it to its own target.
+
+    Returns the target's rows of this run date.  Repeating the call changes nothing, and targets
+    that accumulate keep the rows of other run dates.
+    """
+    ensure_database(spark, cfg.summary_db)
+    return _publish(spark, cfg, INDICATOR_TARGETS[indicator], indicator_results(tables, clean)[indicator]())
 
 
 def daily_refresh(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: DataFrame,
@@ -181,25 +223,10 @@ def _run_all(spark: SparkSession, sources: dict[str, DataFrame], scoring_rows: D
     def detail(name: str) -> DataFrame:
         return warehouse.detail_partition(spark, detail_tables[name], part)
 
+    md = detail("machine_data")
     # Detail intervals are already one row per key with whole-second times.
-    changes, machines = detail("change_record"), detail("base_machine")
-    produce, env, md = detail("produce_record"), detail("environment_data"), detail("machine_data")
-    results: dict[str, Callable[[], DataFrame]] = {
-        "machine_state_monthly_duration": lambda: intervals.monthly_state_duration(changes, clean=True),
-        "workshop_median_running_machine": lambda: intervals.median_running_machine(changes, machines, clean=True),
-        "product_time_with_machine_average": lambda: production.product_time_with_average(produce),
-        "products_slower_than_average": lambda: production.slow_products(produce),
-        "machine_two_longest_products": lambda: production.two_longest(produce),
-        "sensor_humidity_vs_plant": lambda: environment.measure_vs_plant(env, "humidity"),
-        "workshop_running_vs_company": lambda: intervals.running_vs_company(changes, machines, clean=True),
-        "machine_previous_state": lambda: intervals.previous_state(changes, clean=True),
-        "sensor_pm10_vs_plant": lambda: environment.measure_vs_plant(env, "pm10"),
-        "machine_daily_running_time": lambda: observations.daily_running_time(md),
-        "daily_top3_running_machines": lambda: observations.daily_top3(
-            spark.table(f"{cfg.summary_db}.machine_data_total_time")),
-        "hourly_cumulative_standby": lambda: intervals.cumulative_standby(changes, clean=True),
-        "sliding_three_hour_running": lambda: intervals.sliding_running(changes, clean=True),
-    }
+    results = indicator_results({name: detail(name) for name in detail_tables}, clean=True,
+                                daily_totals=lambda: spark.table(f"{cfg.summary_db}.machine_data_total_time"))
     for job, make in results.items():
         step(job, lambda job=job, make=make: _publish(spark, cfg, INDICATOR_TARGETS[job], make()))
 

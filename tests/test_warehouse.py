@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from millwright.plans import warehouse
+from millwright.schemas import OPERATIONAL_SOURCES
 from millwright.session import fresh_database
+from millwright.sources import jdbc
 from millwright.sources.catalog import latest_partition
 from millwright.sources.tables import read_source
 from tests.builders import changes
@@ -133,3 +136,27 @@ def test_list_and_select_databases(spark):
         assert spark.catalog.currentDatabase() == db
     finally:
         use_database(spark, previous)
+
+
+def test_every_source_comes_whole_out_of_a_database(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    database = fresh_database(spark, "ods_test")
+    sources = {name: read_source(spark, data_dir("odd"), name) for name in OPERATIONAL_SOURCES}
+    # made-up readings whose ids have no digit at the end, or are missing
+    odd_ids = [("reading-x", "1"), (None, "")]
+    sources["environment_data"] = sources["environment_data"].unionByName(
+        spark.createDataFrame(odd_ids, "envo_id string, base_id string"), allowMissingColumns=True)
+    for name, rows in sources.items():
+        jdbc.write_table(rows, url, name, "overwrite", properties=props)
+    for run in (dt.date(2021, 11, 1), dt.date(2021, 11, 2), dt.date(2021, 11, 2)):
+        figures = {r.table_name: r for r in warehouse.load_from_database(spark, url, database, run, props).collect()}
+    for name, rows in sources.items():
+        loaded = spark.table(f"{database}.{name}").where("partition_date = '20211101'").drop("partition_date")
+        assert loaded.schema.simpleString() == rows.schema.simpleString()
+        assert sorted(loaded.collect(), key=str) == sorted(rows.collect(), key=str)
+        cells = [v for r in rows.collect() for v in r if v is not None]
+        assert (figures[name].row_count, figures[name].value_count, figures[name].char_count) == (
+            rows.count(), len(cells), sum(len(v) for v in cells if isinstance(v, str)))
+    assert spark.table(f"{database}.base_machine").where("partition_date = '20211031'").count() == \
+        sources["base_machine"].count()
