@@ -14,13 +14,14 @@ import inspect
 import sys
 
 from millwright.plans import (
-    alarms, coverage, effectiveness, environment, exports, features, intervals, observations, production, validation, warehouse,
+    alarms, coverage, effectiveness, environment, exports, features, forecast, intervals, observations, production,
+    validation, warehouse,
 )
 from millwright.session import build_session, work_path
 from millwright.streaming import jobs as streams
 
 _MODULES = [intervals, production, coverage, effectiveness, environment, observations, validation, features, alarms,
-            warehouse, exports, streams]
+            forecast, warehouse, exports, streams]
 
 
 def available_jobs() -> dict:
