@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm import (
-    language, licences, lines, neighbours, packing, quality, shingles, tokens, vector_groups, warc,
+    alignment, language, licences, lines, neighbours, packing, quality, shingles, tokens, vector_groups, warc,
 )
 from millwright.llm.common import id_remainder, table
 
@@ -81,3 +81,11 @@ def shared_lines_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines found in ten or more documents."""
     return lines.drop_shared_lines(table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their links are in the whole collection."""
+    found = alignment.align_documents(table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
