@@ -6,11 +6,14 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.session import work_path
 
+SLICE_BYTES = 1 << 20
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so that later
@@ -78,11 +81,27 @@ def word_hashes(texts: list[bytes], separator: np.ndarray) -> tuple[np.ndarray,
     return hashes, np.searchsorted(limits, starts - 1, side="right")
 
 
-def in_slices(batches, rows: int):
-    """Cut Arrow batches into smaller ones, which bounds a task's working memory."""
+def slices(sizes, rows: int, size: int = SLICE_BYTES):
+    """Cut a run of items into consecutive slices of at most ``rows`` items and about ``size`` in
+    total; a single larger item is a slice of its own."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        stop = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, "right"))))
+        yield slice(at, stop)
+        at = stop
+
+
+def in_slices(batches, rows: int, size: int = SLICE_BYTES):
+    """Cut Arrow batches into smaller ones by rows and by bytes of text, which bounds a task's working memory."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        sizes = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        for part in slices(sizes, rows, size):
+            yield batch.slice(part.start, part.stop - part.start)
 
 
 def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:

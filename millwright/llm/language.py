@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.common import bounded_sample, in_slices, record_batch
+from millwright.llm.common import bounded_sample, in_slices, record_batch, slices
 
 DIMENSIONS = 1024
 RUN = 3
 UNKNOWN = "und"
 _DOCUMENTS_AT_ONCE = 256
+_RUNS_AT_ONCE = 8192  # distinct runs of letters whose vectors are held together
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1 << 15)
 def _letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng([code, 20]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
@@ -55,13 +56,16 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     whole = (document[:-2] == document[2:]) & (codes[1:-1] != 32)
     distinct, index = np.unique(runs[whole], return_inverse=True)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    if len(distinct):
-        vectors = np.ones((len(distinct), DIMENSIONS), np.int8)
+    owner = document[:-2][whole]
+    for at in range(0, len(distinct), _RUNS_AT_ONCE):
+        some = distinct[at:at + _RUNS_AT_ONCE]
+        vectors = np.ones((len(some), DIMENSIONS), np.int8)
         for place in range(RUN):
-            letters, which = np.unique((distinct >> (21 * (RUN - 1 - place))) & 0x1FFFFF, return_inverse=True)
+            letters, which = np.unique((some >> (21 * (RUN - 1 - place))) & 0x1FFFFF, return_inverse=True)
             vectors *= np.stack([np.roll(_letter_vector(int(c)), RUN - 1 - place) for c in letters])[which]
-        counts = np.bincount(document[:-2][whole] * len(distinct) + index, minlength=len(texts) * len(distinct))
-        out = counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32)
+        here = (index >= at) & (index < at + len(some))
+        counts = np.bincount(owner[here] * len(some) + index[here] - at, minlength=len(texts) * len(some))
+        out += counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32)
     length = np.linalg.norm(out, axis=1, keepdims=True)
     found = np.bincount(document[codes != 32], minlength=len(texts)) > 0
     return out / np.where(length > 0, length, 1), found
@@ -76,8 +80,8 @@ class LanguageModel:
         """The closest language of each text and its cosine, cut to 0..1.  Texts without a
         letter get ``und`` and 0; of equally close languages the first by name wins."""
         labels, scores = [], []
-        for at in range(0, len(texts), _DOCUMENTS_AT_ONCE):
-            vectors, found = profiles(texts[at:at + _DOCUMENTS_AT_ONCE])
+        for part in slices([len(t or "") for t in texts], _DOCUMENTS_AT_ONCE):
+            vectors, found = profiles(texts[part])
             if not self.languages:
                 found[:] = False
                 near = np.zeros((len(vectors), 1))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.common import bounded_sample, in_slices, record_batch, word_hashes
+from millwright.llm.common import bounded_sample, in_slices, record_batch, slices, word_hashes
 
 WORDS = 1 << 16
 _DOCUMENTS_AT_ONCE = 512
@@ -72,9 +72,8 @@ class QualityModel:
 
     def score(self, texts: list[str | None], metadata: np.ndarray) -> np.ndarray:
         """The probability of label 1 of each text."""
-        parts = [1 / (1 + np.exp(-self.logits(*features(texts[i:i + _DOCUMENTS_AT_ONCE],
-                                                        metadata[i:i + _DOCUMENTS_AT_ONCE])).astype(np.float64)))
-                 for i in range(0, len(texts), _DOCUMENTS_AT_ONCE)]
+        parts = [1 / (1 + np.exp(-self.logits(*features(texts[part], metadata[part])).astype(np.float64)))
+                 for part in slices([len(t or "") for t in texts], _DOCUMENTS_AT_ONCE)]
         return np.concatenate(parts) if parts else np.empty(0)
 
 

@@ -23,7 +23,7 @@ from millwright.llm.common import in_slices, record_batch
 
 # White space beyond ASCII blanks: split patterns look past it, so such texts are not cut.
 _RARE_BLANKS = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-_CACHED_FRAGMENTS = 800_000
+_CACHED_FRAGMENTS = 300_000
 _PLAIN_WORD = re.compile(rb" ?[A-Za-z]+")
 
 

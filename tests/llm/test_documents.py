@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from millwright.llm import language, licences, lines, packing, quality, shingles, tokens
+from millwright.llm.common import in_slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SCHEMA = "doc_id long, text string, score string, lang string"
@@ -277,3 +278,16 @@ def test_empty_tables(odd):
     assert not lines.drop_shared_lines(none).collect()
     assert not shingles.near_duplicates(none).collect()
     assert not licences.find_licences(none).collect()
+
+
+def test_working_memory_is_cut_by_text_size():
+    batch = pa.record_batch({"id": [1, 2, 3, 4, 5], "text": ["a" * 10, None, "b" * 500, "", "c" * 40]})
+    parts = [part.column(0).to_pylist() for part in in_slices([batch], 3, size=50)]
+    assert parts == [[1, 2], [3], [4, 5]]
+
+
+def test_profiles_do_not_depend_on_how_many_runs_are_held(monkeypatch):
+    texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz é", k=400)) for i in range(20)]
+    whole = language.profiles(texts)[0]
+    monkeypatch.setattr(language, "_RUNS_AT_ONCE", 100)
+    assert np.allclose(language.profiles(texts)[0], whole, atol=1e-6)
