@@ -5,12 +5,16 @@ bytes overlap.  Long texts are cut into ranges of bytes that are aligned on thei
 fragment: an open beginning, whose group started before it, closed groups, and an open end.  Joining
 neighbouring fragments closes the group between them, and it does not matter in which order joins are
 made, so the fragments of a very long document are put together as a tree, over many tasks.
+
+No token of either side reaches from a word into the blank after it.  A blank and its word are thus a
+fragment without open ends, which each worker aligns once and looks up from then on.
 """
 
 from __future__ import annotations
 
 import functools
 import pickle
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,8 +26,9 @@ from sentencepiece import SentencePieceProcessor
 from millwright.llm.common import in_slices, record_batch, stored
 from millwright.llm.tokens import FragmentEncoder
 
+_ACROSS = re.compile(r"\S\s|^ +[^\S ]")
+_KNOWN_WORDS = 250_000
 _JOINED = 8  # fragments that one step of the tree puts together
-_LINKS_HELD = 4_000_000  # links counted before they are passed on
 
 
 @dataclass
@@ -47,6 +52,28 @@ class Tokens:
         return (Tokens(self.a[:i], self.a_ends[:i], self.b[:j], self.b_ends[:j]),
                 Tokens(self.a[i:], self.a_ends[i:], self.b[j:], self.b_ends[j:]))
 
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each link as a pair of ids (a * 2^32 + b), and the byte at which it ends.
+
+        Between two neighbouring ends lies one token of each side: exactly one link.
+        """
+        ends = np.union1d(self.a_ends, self.b_ends)
+        return (self.a[np.searchsorted(self.a_ends, ends)] << 32) + self.b[np.searchsorted(self.b_ends, ends)], ends
+
+    def groups(self) -> tuple[list[str], np.ndarray]:
+        """The text of each group, first side before second, and the byte at which it ends."""
+        if not len(self.a):
+            return [], self.a_ends
+        a_last = self.b_ends[np.searchsorted(self.b_ends, self.a_ends)] == self.a_ends
+        b_last = self.a_ends[np.searchsorted(self.a_ends, self.b_ends)] == self.b_ends
+        a_upto, b_upto = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        size = max(1 << 16, 1 << int(max(self.a.max(), self.b.max())).bit_length())
+        texts = np.empty(len(self.a) + len(self.b), np.int64)
+        texts[np.arange(len(self.a)) + np.append(0, b_upto)[a_group]] = self.a + a_last * size
+        texts[np.arange(len(self.b)) + a_upto[b_group]] = self.b + b_last * 2 * size
+        return "".join(map(_id_texts(size).__getitem__, texts.tolist()))[:-1].split(";"), self.a_ends[a_last]
+
 
 @dataclass
 class Aligned:
@@ -56,7 +83,7 @@ class Aligned:
     n_b: int = 0
     n_groups: int = 0
     groups: str = ""
-    pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # a * 2^32 + b
+    pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     def __add__(self, other: Aligned) -> Aligned:
@@ -104,27 +131,13 @@ def _id_texts(size: int) -> list[str]:
     return [f"{i}{separator}" for separator in ",|;" for i in range(size)]
 
 
-def close(tokens: Tokens, with_groups: bool = True) -> Aligned:
+def close(tokens: Tokens) -> Aligned:
     """Align tokens that begin and end together."""
     if not len(tokens.a):
         return Aligned()
-    a, a_ends, b, b_ends = tokens.parts()
-    # Between two neighbouring ends lies one token of each side: exactly one link.
-    ends = np.union1d(a_ends, b_ends)
-    links = (a[np.searchsorted(a_ends, ends)] << 32) + b[np.searchsorted(b_ends, ends)]
-    pairs, counts = np.unique(links, return_counts=True)
-    a_last, b_last = b_ends[np.searchsorted(b_ends, a_ends)] == a_ends, a_ends[np.searchsorted(a_ends, b_ends)] == b_ends
-    out = Aligned(len(a), len(b), int(a_last.sum()), "", pairs, counts)
-    if with_groups:
-        # Each group writes its tokens of the first side, then those of the second.
-        a_upto, b_upto = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
-        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
-        texts = np.empty(len(a) + len(b), np.int64)
-        size = max(1 << 16, 1 << int(max(a.max(), b.max())).bit_length())
-        texts[np.arange(len(a)) + np.append(0, b_upto)[a_group]] = a + a_last * size
-        texts[np.arange(len(b)) + a_upto[b_group]] = b + b_last * 2 * size
-        out.groups = "".join(map(_id_texts(size).__getitem__, texts.tolist()))[:-1]
-    return out
+    groups, _ = tokens.groups()
+    pairs, counts = np.unique(tokens.links()[0], return_counts=True)
+    return Aligned(len(tokens.a), len(tokens.b), len(groups), ";".join(groups), pairs, counts)
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -150,12 +163,19 @@ class TokenizerPair:
                         for i in range(self.b.vocab_size()) for p in [self.b.id_to_piece(i)]]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in known]) for known in (self.a_bytes, self.b_bytes))
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids of both sides; none where there is no text or a side does not give its bytes back."""
+        # Words may be encoded on their own if no piece reaches past one, and none joins a line break
+        # or another rare blank to the blank that the second tokenizer puts in front.
+        spelled = [p.decode("utf-8", "replace") for p in self.b_bytes]
+        self.words = re.compile(r"(?s).+" if any(_ACROSS.search(p) for p in spelled) else r"\s*+\S++|\s++")
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both sides for texts that begin with a blank; none where a side does not give its bytes back."""
+        found = self.a.encode_short([t.encode() for t in texts])
+        inner = self.b.encode([t[1:] if t[:1] == " " else t for t in texts], num_threads=1)
         out = []
-        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
-            a = np.frombuffer(self.a.encode(" " + text), "<u4").tolist() if text else []
-            data = f" {text}".encode() if text else b""
+        for text, b in zip(texts, inner):
+            data, b = text.encode(), b if text[:1] == " " else b[1:]
+            a = np.frombuffer(found[data], "<u4").tolist()
             if any(b"".join(map(known.__getitem__, ids)) != data for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
                 a, b = [], []
             out.append((np.array(a, np.int64), np.array(b, np.int64)))
@@ -179,39 +199,29 @@ def _ids(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4").astype(np.int64)
 
 
-def _encode(docs: DataFrame, id_col: str, text_col: str, paths: tuple[str, str], range_bytes: int) -> DataFrame:
-    """The ids of both sides, one row per range of bytes of each text, stored."""
-    narrow = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = narrow.selectExpr("row", "doc_id", "0L AS part", "0L AS parts", "X'' AS a", "X'' AS b", "0L AS a_start",
-                               "0L AS b_start").schema
-    whole = pa.int64()
+def _ranges(texts: DataFrame, paths: tuple[str, str], range_bytes: int) -> DataFrame:
+    """The ids of long texts (row, text), one row per range of bytes, stored."""
+    kinds = pa.schema([*[(c, pa.int64()) for c in ("row", "part", "parts", "a_start", "b_start")], ("a", pa.binary()), ("b", pa.binary())])
 
     def run(batches):
         pair = tokenizer_pair(*paths)
-        for batch in in_slices(batches, 500):
-            rows, columns = [], [[] for _ in range(6)]
-            for i, (a, b) in enumerate(pair.encode(batch.column(2).to_pylist())):
+        for batch in in_slices(batches, 50):
+            rows = []
+            for row, (a, b) in zip(batch.column(0).to_pylist(), pair.encode([" " + t for t in batch.column(1).to_pylist()])):
                 tokens = pair.tokens(a, b)
-                size = int(tokens.a_ends[-1]) if len(a) else 0
-                parts, a_start, b_start = max(1, -(-size // range_bytes)), 0, 0
+                parts, a_start, b_start = max(1, -(-int(tokens.a_ends[-1]) // range_bytes)) if len(a) else 1, 0, 0
                 for part in range(parts):
                     here, tokens = tokens.split((part + 1) * range_bytes)
-                    rows.append(i)
-                    for column, value in zip(columns, (part, parts, _packed(here.a), _packed(here.b), a_start, b_start)):
-                        column.append(value)
+                    rows.append((row, part, parts, a_start, b_start, _packed(here.a), _packed(here.b)))
                     a_start = int(here.a_ends[-1]) if len(here.a) else a_start
                     b_start = int(here.b_ends[-1]) if len(here.b) else b_start
-            rows = pa.array(rows, whole)
-            yield record_batch(pa.schema([("row", whole), batch.schema.field(1), ("part", whole), ("parts", whole), ("a", pa.binary()),
-                                          ("b", pa.binary()), ("a_start", whole), ("b_start", whole)]),
-                               batch.column(0).take(rows), batch.column(1).take(rows), *columns)
+            yield record_batch(kinds, *(zip(*rows) if rows else [[]] * len(kinds)))
 
-    return stored(narrow.mapInArrow(run, schema), "encoded-twice")
+    return stored(texts.mapInArrow(run, "row long, part long, parts long, a_start long, b_start long, a binary, b binary"), "encoded-ranges")
 
 
-def _join_long(encoded: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """``(row, aligned)`` for texts of several ranges: each range aligned on its own, then joined as a tree."""
-    ranges = encoded.where("parts > 1")
+def _join_ranges(ranges: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """``(row, aligned)`` per text: each range aligned on its own, then joined as a tree."""
     most = ranges.agg(F.max("parts")).first()[0] or 1
     kinds = pa.schema([("row", pa.int64()), ("part", pa.int64()), ("aligned", pa.binary())])
 
@@ -237,52 +247,136 @@ def _join_long(encoded: DataFrame, paths: tuple[str, str]) -> DataFrame:
     return stored(found.select("row", "aligned"), "joined-fragments")
 
 
-def _alignments(batches, paths: tuple[str, str], with_groups: bool):
-    """Per slice of texts (row, doc_id, a, b, aligned): the first two columns, and each text's alignment."""
-    pair = tokenizer_pair(*paths)
-    for batch in in_slices(batches, 500):
-        out = []
-        for a, b, joined in zip(*(c.to_pylist() for c in batch.columns[2:])):
-            if joined is None:
-                out.append(close(pair.tokens(_ids(a), _ids(b)), with_groups))
-            else:  # a whole text: what is open at its start begins a group there
-                whole = _unpack(joined)
-                out.append(close(whole.left, with_groups) + whole.closed)
-        yield batch.columns[:2], out
+class WordTable:
+    """What is known of the words a worker has met: their groups and links, by number.
 
+    ``worth`` gives, for an array of links, two figures per link that are summed up by word.
+    """
 
-def _count_links(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    def __init__(self, pair: TokenizerPair, worth=None):
+        self.pair, self.worth = pair, worth
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.sums = np.zeros((1024, 6), np.int64)  # n_a, n_b, n_groups, n_links and two figures of ``worth``
+        self.good = np.zeros(1024, bool)
+        self.pairs: list[np.ndarray] = []          # of each lot of words learned together
+        self.owners: list[np.ndarray] = []
+
+    def look_up(self, text: str) -> np.ndarray:
+        """The numbers of a text's words, learning new ones."""
+        words = self.pair.words.findall(" " + text) if text else []
+        try:
+            return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        except KeyError:
+            self._learn([w for w in dict.fromkeys(words) if w not in self.numbers])
+            return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+    def _learn(self, words: list[str]) -> None:
+        first = len(self.numbers)
+        self.numbers.update(zip(words, range(first, first + len(words))))
+        while len(self.good) < first + len(words):
+            self.sums, self.good = np.concatenate([self.sums, self.sums * 0]), np.concatenate([self.good, self.good & False])
+        encoded = self.pair.encode(words)
+        self.good[first:first + len(words)] = [len(a) > 0 for a, _ in encoded]
+        # all new words are aligned as one text, for they begin and end with groups
+        tokens = self.pair.tokens(*(np.concatenate(side) for side in zip(*encoded)))
+        word_ends = np.cumsum([self.pair.a_lengths[a].sum() for a, _ in encoded])
+        links, ends = tokens.links()
+        owner = first + np.searchsorted(word_ends, ends)
+        groups, closing = tokens.groups()
+        counts = np.bincount(np.searchsorted(word_ends, closing), minlength=len(words))
+        upto = np.cumsum(counts)
+        self.groups += [";".join(groups[i:j]) for i, j in zip((upto - counts).tolist(), upto.tolist())]
+        here = slice(first, first + len(words))
+        self.sums[here, 0], self.sums[here, 1] = zip(*((len(a), len(b)) for a, b in encoded))
+        self.sums[here, 2], self.sums[here, 3] = counts, np.bincount(owner - first, minlength=len(words))
+        if self.worth:
+            for place, figure in enumerate(self.worth(links), 4):
+                np.add.at(self.sums[:, place], owner, figure)
+        self.pairs.append(links)
+        self.owners.append(owner)
+
+    def read(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's words; none if a tokenizer does not give the text back."""
+        words = self.look_up(text) if text else np.empty(0, np.int64)
+        return words if self.good[words].all() else words[:0]
+
+    def all_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every link of every word, and the word's number."""
+        return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (self.pairs, self.owners))
+
+
+_PAIR_COUNTS = pa.schema([("pair", pa.int64()), ("links", pa.int64())])
+
+
+def _count_links(short: DataFrame, long: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """Every linked pair of ids (``pair``), its number of links, and whether none of its second id has more."""
-    kinds = pa.schema([("pair", pa.int64()), ("links", pa.int64())])
 
-    def run(batches):
-        pairs, counts = [], []
-        for _, found in _alignments(batches, paths, False):
-            keys, sums = merge_counts([x.pairs for x in found], [x.counts for x in found])
-            pairs.append(keys)
-            counts.append(sums)
-            if sum(map(len, pairs)) > _LINKS_HELD:
-                keys, sums = merge_counts(pairs, counts)
-                pairs, counts = [keys], [sums]
-                if len(keys) > _LINKS_HELD // 2:
-                    yield record_batch(kinds, keys, sums)
-                    pairs, counts = [], []
-        if pairs:
-            yield record_batch(kinds, *merge_counts(pairs, counts))
-
-    summed = texts.mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-    second = F.expr("pair & 4294967295")
-    summed = stored(summed.withColumn("b", second), "linked-pairs")
+    def of_words(batches):
+        table, uses = WordTable(tokenizer_pair(*paths)), np.zeros(0, np.int64)
+        for batch in in_slices(batches, 500):
+            used = np.bincount(np.concatenate([table.read(t) for t in batch.column(0).to_pylist()]), minlength=len(table.numbers))
+            used[:len(uses)] += uses
+            uses = used
+            if len(uses) > _KNOWN_WORDS:
+                links, owners = table.all_links()
+                yield record_batch(_PAIR_COUNTS, *merge_counts([links], [uses[owners]]))
+                table.clear()
+                uses = uses[:0]
+        links, owners = table.all_links()
+        yield record_batch(_PAIR_COUNTS, *merge_counts([links], [uses[owners]]))
+
+    def of_ranges(batches):
+        for batch in in_slices(batches, 50):
+            found = [_whole(x) for x in batch.column(0).to_pylist()]
+            yield record_batch(_PAIR_COUNTS, *merge_counts([x.pairs for x in found], [x.counts for x in found]))
+
+    kinds = "pair long, links long"
+    counted = short.select("text").mapInArrow(of_words, kinds).unionByName(long.select("aligned").mapInArrow(of_ranges, kinds))
+    summed = counted.groupBy("pair").agg(F.sum("links").alias("links")).where("links > 0")
+    summed = stored(summed.withColumn("b", F.expr("pair & 4294967295")), "linked-pairs")
     highest = summed.groupBy("b").agg(F.max("links").alias("highest"))
     return stored(summed.join(highest, "b").select("pair", "links", (F.col("links") == F.col("highest")).alias("best")), "link-counts")
 
 
+def _whole(joined: bytes) -> Aligned:
+    """The alignment of a whole text: what is open at its start begins a group there."""
+    text = _unpack(joined)
+    return close(text.left) + text.closed
+
+
+class Frequent:
+    """The counts of frequent pairs, as :class:`WordTable` wants them."""
+
+    def __init__(self, pairs: np.ndarray, links: np.ndarray, best: np.ndarray):
+        self.pairs, self.links, self.best = pairs, links, best
+
+    def knows(self, links: np.ndarray) -> np.ndarray:
+        if not len(self.pairs):
+            return np.zeros(len(links), bool)
+        return self.pairs[np.minimum(np.searchsorted(self.pairs, links), len(self.pairs) - 1)] == links
+
+    def worth(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per link: is its pair the most frequent of its second id, and how many links has the pair; 0 if unknown."""
+        known = self.knows(links)
+        at = np.searchsorted(self.pairs, links[known])
+        best, count = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
+        best[known], count[known] = self.best[at], self.links[at]
+        return best, count
+
+
+_FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+
 def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text",
                     range_bytes: int = 65_536, frequent_pairs: int = 1 << 20) -> DataFrame:
     """Each text's tokens by both tokenizers, aligned.
 
-    Returns ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links`` (overlapping pairs of tokens),
-    ``groups`` (ids as ``a1,a2|b1;a3|b2,b3``), ``n_best`` (links whose pair of ids is the most frequent one of its
+    Returns ``doc_id``, ``groups`` (ids as ``a1,a2|b1;a3|b2,b3``), ``n_a`` and ``n_b`` (tokens), ``n_groups``,
+    ``n_links`` (overlapping pairs of tokens), ``n_best`` (links whose pair of ids is the most frequent one of its
     second id in all texts) and ``count_sum`` (the sum over links of their pair's number of links in all texts).
 
     A NULL or empty text, or one that a tokenizer does not give back exactly, has no tokens.  NULL and repeated
@@ -290,50 +384,57 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
     ``frequent_pairs`` most frequent pairs travel to every task; rarer ones are joined.
     """
     paths = (a_path, b_path)
-    encoded = _encode(docs, id_col, text_col, paths, range_bytes)
-    texts = encoded.where("parts = 1").select("row", "doc_id", "a", "b", F.lit(None).cast("binary").alias("aligned"))
-    if not encoded.where("parts > 1").isEmpty():
-        long = encoded.where("part = 0 AND parts > 1").select("row", "doc_id", "a", "b").join(_join_long(encoded, paths), "row")
-        texts = texts.unionByName(long)
-    counts = _count_links(texts, paths)
-    rare = counts.count() > frequent_pairs
-    frequent = (counts.orderBy(F.desc("links"), "pair").limit(frequent_pairs) if rare else counts).toArrow().sort_by("pair")
-    known = docs.sparkSession.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("pair", "links", "best")))
-
-    def places(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each pair is among the frequent ones, and whether it is."""
-        at = np.minimum(np.searchsorted(known.value[0], pairs), max(len(known.value[0]) - 1, 0))
-        return at, known.value[0][at] == pairs
-
-    def score(batches):
-        names = [("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
-                 ("n_best", pa.int64()), ("count_sum", pa.int64())]
-        for (row, doc_id), found in _alignments(batches, paths, True):
-            sums = []
-            for x in found:
-                at, is_known = places(x.pairs) if len(x.pairs) else (np.empty(0, np.int64), np.empty(0, bool))
-                at, links = at[is_known], x.counts[is_known]
-                sums.append((int(links[known.value[2][at]].sum()), int((links * known.value[1][at]).sum())))
-            schema = pa.schema([("row", pa.int64()), ("doc_id", doc_id.type), *names])
-            yield record_batch(schema, row, doc_id, *([getattr(x, n) for x in found] for n in ("n_a", "n_b", "n_groups")),
-                               [int(x.counts.sum()) for x in found], [x.groups for x in found], *zip(*sums))
-
-    columns = "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"
-    kinds = texts.selectExpr("row", "doc_id", *[f"{chr(39) * 2 if c == 'groups' else '0L'} AS {c}" for c in columns]).schema
-    scored = texts.mapInArrow(score, kinds)
-    if not rare:
-        return scored.drop("row")
-
-    def others(batches):
-        kinds = pa.schema([("row", pa.int64()), ("pair", pa.int64()), ("n", pa.int64())])
-        for (row, _), found in _alignments(batches, paths, False):
-            for own, x in zip(row.to_pylist(), found):
-                rest = ~places(x.pairs)[1] if len(x.pairs) else np.empty(0, bool)
-                if rest.any():
-                    yield record_batch(kinds, np.full(rest.sum(), own), x.pairs[rest], x.counts[rest])
-
-    more = texts.mapInArrow(others, "row long, pair long, n long").join(counts, "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("best_more"), F.sum(F.col("n") * F.col("links")).alias("sum_more"))
-    return scored.join(more, "row", "left").select(
-        "doc_id", *columns[:-2], (F.col("n_best") + F.coalesce("best_more", F.lit(0))).alias("n_best"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
+    short, long = texts.where(~is_long), stored(texts.where(is_long), "long-texts")
+    joined = _join_ranges(_ranges(long.select("row", "text"), paths, range_bytes), paths)
+    counts = _count_links(short, joined, paths)
+    some_rare = counts.count() > frequent_pairs
+    kept = (counts.orderBy(F.desc("links"), "pair").limit(frequent_pairs) if some_rare else counts).toArrow().sort_by("pair")
+    known = docs.sparkSession.sparkContext.broadcast(tuple(kept.column(c).to_numpy() for c in ("pair", "links", "best")))
+    more = [("groups", pa.string()), *[(n, pa.int64()) for n in _FIGURES], ("rare", pa.list_(pa.int64()))]
+
+    def of_words(batches):
+        frequent = Frequent(*known.value)
+        table = WordTable(tokenizer_pair(*paths), frequent.worth)
+        rare: dict[int, list[int]] = {}  # links of a word whose pair is not among the frequent ones
+        seen = 0
+        for batch in in_slices(batches, 500):
+            found = [table.read(t) for t in batch.column(2).to_pylist()]
+            for links, owners in zip(table.pairs[seen:], table.owners[seen:]) if some_rare else ():
+                unknown = ~frequent.knows(links)
+                for word, link in zip(owners[unknown].tolist(), links[unknown].tolist()):
+                    rare.setdefault(word, []).append(link)
+            seen = len(table.pairs)
+            figures = np.array([table.sums[words].sum(axis=0) for words in found]).reshape(-1, 6)
+            groups = [";".join(map(table.groups.__getitem__, words.tolist())) for words in found]
+            others = [[link for word in words.tolist() for link in rare.get(word, ())] if rare else [] for words in found]
+            schema = pa.schema([*[batch.schema.field(i) for i in (0, 1)], *more])
+            yield record_batch(schema, *batch.columns[:2], groups, *figures.T, others)
+            if len(table.numbers) > _KNOWN_WORDS:
+                table.clear()
+                rare.clear()
+                seen = 0
+
+    def of_ranges(batches):
+        frequent = Frequent(*known.value)
+        for batch in in_slices(batches, 50):
+            found = [_whole(x) for x in batch.column(2).to_pylist()]
+            worth = [frequent.worth(x.pairs) if len(x.pairs) else (x.pairs, x.pairs) for x in found]
+            others = [np.repeat(x.pairs, x.counts * ~frequent.knows(x.pairs)) if some_rare and len(x.pairs) else [] for x in found]
+            schema = pa.schema([*[batch.schema.field(i) for i in (0, 1)], *more])
+            yield record_batch(schema, *batch.columns[:2], [x.groups for x in found], [x.n_a for x in found], [x.n_b for x in found],
+                               [x.n_groups for x in found], [int(x.counts.sum()) for x in found],
+                               *[[int((x.counts * w[i]).sum()) for x, w in zip(found, worth)] for i in (0, 1)], others)
+
+    kinds = short.selectExpr("row", "doc_id", "'' AS groups", *[f"0L AS {c}" for c in _FIGURES], "array(0L) AS rare").schema
+    aligned = short.mapInArrow(of_words, kinds).unionByName(
+        long.select("row", "doc_id").join(joined, "row").mapInArrow(of_ranges, kinds))
+    if not some_rare:
+        return aligned.drop("row", "rare")
+    aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
+    extra = aligned.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row").agg(
+        F.count_if("best").alias("best_more"), F.sum("links").alias("sum_more"))
+    return aligned.join(extra, "row", "left").select(
+        "doc_id", "groups", *_FIGURES[:4], (F.col("n_best") + F.coalesce("best_more", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("sum_more", F.lit(0))).alias("count_sum"))

@@ -87,11 +87,12 @@ class FragmentEncoder:
     def _model_ids(self, word: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
-    def _learn(self, fragments: list[bytes]) -> None:
-        plain = [f for f in fragments if self.shape and _PLAIN_WORD.fullmatch(f)]
-        self.known.update((f, self._model_ids(self.shape(f.decode()))) for f in plain)
-        others = [f for f in fragments if f not in self.known]
-        self.known.update(zip(others, self._library_ids([f.decode() for f in others])))
+    def encode_short(self, fragments: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of short texts, each encoded as it is; plain words by the model alone."""
+        found = {f: self._model_ids(self.shape(f.decode())) for f in fragments if self.shape and _PLAIN_WORD.fullmatch(f)}
+        others = [f for f in fragments if f not in found]
+        found.update(zip(others, self._library_ids([f.decode() for f in others])))
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -108,7 +109,7 @@ class FragmentEncoder:
         if len(self.known) + len(new) > _CACHED_FRAGMENTS:
             self.known.clear()
             new = list(set(fragments))
-        self._learn(new)
+        self.known.update(self.encode_short(new))
         return b"".join(map(self.known.__getitem__, fragments))
 
     def decode(self, ids: bytes) -> str:

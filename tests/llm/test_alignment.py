@@ -15,7 +15,7 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 # Made up: blanks, special-token strings, characters of several bytes, an unbroken run, repeats.
 TEXTS = ["The tokenizers disagree here, don't they?", None, "", "  two  blanks\n\ttab", "a<|endoftext|>b </s> <unk>", "日本語のテキスト 🎉 naïve",
-         "x" * 700, "▁ odd mark", "The tokenizers disagree here, don't they?", "Überraschung " * 60, " ", " no break"]
+         "x" * 700, "▁ odd mark", "a\n\n  b \u3000c\xa0 d \r\n", "The tokenizers disagree here, don't they?", "Überraschung " * 60, " ", " no break"]
 
 
 def slow(texts):
@@ -48,22 +48,22 @@ def slow(texts):
         shared = sorted({e for *_, e in a} & {f for *_, f in b})
         groups = [",".join(str(i) for i, _, e in a if low < e <= high) + "|" + ",".join(str(j) for j, _, f in b if low < f <= high)
                   for low, high in zip([0, *shared], shared)]
-        out.append((len(a), len(b), len(shared), len(found), ";".join(groups), sum(total[p] == best[p[1]] for p in found),
+        out.append((";".join(groups), len(a), len(b), len(shared), len(found), sum(total[p] == best[p[1]] for p in found),
                     sum(total[p] for p in found)))
     return out
 
 
 @pytest.mark.parametrize("settings", [{}, {"range_bytes": 16, "frequent_pairs": 5}, {"range_bytes": 300}])
 def test_equals_token_by_token_comparison(spark, settings):
-    docs = spark.createDataFrame([(i if i != 9 else None, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, row int")
+    docs = spark.createDataFrame([(i if i != 10 else None, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, row int")
     got = {r[0]: tuple(r[1:]) for r in alignment.align_documents(docs, *PATHS, **settings).collect()}
     for i, want in enumerate(slow(TEXTS)):
-        assert got[i if i != 9 else None] == want, TEXTS[i]
+        assert got[i if i != 10 else None] == want, TEXTS[i]
 
 
 def test_fragments_join_in_any_order():
     pair = alignment.TokenizerPair(*PATHS)
-    tokens = pair.tokens(*pair.encode(["Unbelievably antidisestablishmentarian words " * 20 + "x" * 90])[0])
+    tokens = pair.tokens(*pair.encode([" Unbelievably antidisestablishmentarian words " * 20 + "x" * 90])[0])
     pieces = []
     for end in range(7, 1100, 7):
         here, tokens = tokens.split(end)
@@ -76,6 +76,7 @@ def test_fragments_join_in_any_order():
     assert left.closed.groups == pieces[0].closed.groups and left.closed.counts.sum() == pieces[0].closed.counts.sum()
 
 
-def test_empty_table(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.align_documents(docs, *PATHS).count() == 0
+def test_no_rows_or_no_tokens(spark):
+    docs = spark.createDataFrame([(1, None), (2, "\u2581 is not given back")], "doc_id long, text string")
+    assert {tuple(r)[1:] for r in alignment.align_documents(docs, *PATHS).collect()} == {("", 0, 0, 0, 0, 0, 0)}
+    assert alignment.align_documents(docs.where("false"), *PATHS).count() == 0
