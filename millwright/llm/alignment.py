@@ -13,6 +13,8 @@ fragment without open ends, which each worker aligns once and looks up from then
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import pickle
 import re
 from dataclasses import dataclass, field
@@ -26,7 +28,6 @@ from sentencepiece import SentencePieceProcessor
 from millwright.llm.common import in_slices, record_batch, stored
 from millwright.llm.tokens import FragmentEncoder
 
-_ACROSS = re.compile(r"\S\s|^ +[^\S ]")
 _KNOWN_WORDS = 250_000
 _JOINED = 8  # fragments that one step of the tree puts together
 
@@ -161,25 +162,36 @@ class TokenizerPair:
         self.a_bytes = [self.a.pieces.get(i, b"") for i in range(max(self.a.pieces) + 1)]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode()
                         for i in range(self.b.vocab_size()) for p in [self.b.id_to_piece(i)]]
+        self.blank = [self.b.piece_to_id("\u2581")]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in known]) for known in (self.a_bytes, self.b_bytes))
 
-        # Words may be encoded on their own if no piece reaches past one, and none joins a line break
-        # or another rare blank to the blank that the second tokenizer puts in front.
-        spelled = [p.decode("utf-8", "replace") for p in self.b_bytes]
-        self.words = re.compile(r"(?s).+" if any(_ACROSS.search(p) for p in spelled) else r"\s*+\S++|\s++")
+        # A word ends before a blank that no piece joins to what is in front of it, be it a letter
+        # or the blank that the second tokenizer puts before every text.
+        spelled = "\0".join(p.decode("utf-8", "replace") for p in self.b_bytes)
+        ends = "".join(c for c in " \n\t" if not re.search(rf"[^\s\0]{c}" if c == " " else rf"[^\s\0]{c}| {c}", spelled))
+        self.words = re.compile(rf"\s*+(?:\S++(?:[^\S{ends}]\s*+)?+)++|\s++")
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids of both sides for texts that begin with a blank; none where a side does not give its bytes back."""
-        found = self.a.encode_short([t.encode() for t in texts])
+    def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """For each side the ids of all texts, one after another, and how many each text has.
+
+        Each text is encoded as it stands after another one.  Where a side does not give the bytes
+        back, both have no ids.
+        """
+        data = [t.encode() for t in texts]
+        known = self.a.encode_short(data)
         inner = self.b.encode([t[1:] if t[:1] == " " else t for t in texts], num_threads=1)
-        out = []
-        for text, b in zip(texts, inner):
-            data, b = text.encode(), b if text[:1] == " " else b[1:]
-            a = np.frombuffer(found[data], "<u4").tolist()
-            if any(b"".join(map(known.__getitem__, ids)) != data for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
-                a, b = [], []
-            out.append((np.array(a, np.int64), np.array(b, np.int64)))
-        return out
+        a = [known[d] for d in data]
+        # the second tokenizer puts a blank before its texts, unless they are empty
+        b = [self.blank if t == " " else ids if t[:1] == " " else ids[1:] for t, ids in zip(texts, inner)]
+        a_ids, b_ids = np.frombuffer(b"".join(a), "<u4").tolist(), list(itertools.chain.from_iterable(b))
+        whole = b"".join(data)
+        if any(b"".join(map(side.__getitem__, ids)) != whole for side, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
+            good = [b"".join(map(self.a_bytes.__getitem__, np.frombuffer(x, "<u4").tolist())) == d
+                    == b"".join(map(self.b_bytes.__getitem__, y)) for x, y, d in zip(a, b, data)]
+            a, b = [x if g else b"" for x, g in zip(a, good)], [y if g else [] for y, g in zip(b, good)]
+            a_ids, b_ids = np.frombuffer(b"".join(a), "<u4"), list(itertools.chain.from_iterable(b))
+        return ((np.array(a_ids, np.int64), np.array([len(x) // 4 for x in a], np.int64)),
+                (np.array(b_ids, np.int64), np.array([len(y) for y in b], np.int64)))
 
     def tokens(self, a: np.ndarray, b: np.ndarray, a_start: int = 0, b_start: int = 0) -> Tokens:
         return Tokens(a, a_start + np.cumsum(self.a_lengths[a]), b, b_start + np.cumsum(self.b_lengths[b]))
@@ -188,6 +200,7 @@ class TokenizerPair:
 @functools.cache
 def tokenizer_pair(a_path: str, b_path: str) -> TokenizerPair:
     """One pair per worker process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenizerPair(a_path, b_path)
 
 
@@ -207,7 +220,8 @@ def _ranges(texts: DataFrame, paths: tuple[str, str], range_bytes: int) -> DataF
         pair = tokenizer_pair(*paths)
         for batch in in_slices(batches, 50):
             rows = []
-            for row, (a, b) in zip(batch.column(0).to_pylist(), pair.encode([" " + t for t in batch.column(1).to_pylist()])):
+            for row, text in zip(*(c.to_pylist() for c in batch.columns)):
+                (a, _), (b, _) = pair.encode([" " + text])
                 tokens = pair.tokens(a, b)
                 parts, a_start, b_start = max(1, -(-int(tokens.a_ends[-1]) // range_bytes)) if len(a) else 1, 0, 0
                 for part in range(parts):
@@ -265,25 +279,25 @@ class WordTable:
         self.pairs: list[np.ndarray] = []          # of each lot of words learned together
         self.owners: list[np.ndarray] = []
 
-    def look_up(self, text: str) -> np.ndarray:
-        """The numbers of a text's words, learning new ones."""
-        words = self.pair.words.findall(" " + text) if text else []
-        try:
-            return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            self._learn([w for w in dict.fromkeys(words) if w not in self.numbers])
-            return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+    def read(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's words; none if a tokenizer does not give the text back."""
+        split = [self.pair.words.findall(" " + text) if text else [] for text in texts]
+        new = {word for words in split for word in words if word not in self.numbers}
+        if new:
+            self._learn(sorted(new))
+        found = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
+        return [numbers if self.good[numbers].all() else numbers[:0] for numbers in found]
 
     def _learn(self, words: list[str]) -> None:
         first = len(self.numbers)
         self.numbers.update(zip(words, range(first, first + len(words))))
         while len(self.good) < first + len(words):
             self.sums, self.good = np.concatenate([self.sums, self.sums * 0]), np.concatenate([self.good, self.good & False])
-        encoded = self.pair.encode(words)
-        self.good[first:first + len(words)] = [len(a) > 0 for a, _ in encoded]
+        (a, n_a), (b, n_b) = self.pair.encode(words)
+        self.good[first:first + len(words)] = n_a > 0
         # all new words are aligned as one text, for they begin and end with groups
-        tokens = self.pair.tokens(*(np.concatenate(side) for side in zip(*encoded)))
-        word_ends = np.cumsum([self.pair.a_lengths[a].sum() for a, _ in encoded])
+        tokens = self.pair.tokens(a, b)
+        word_ends = np.append(0, tokens.a_ends)[np.cumsum(n_a)]
         links, ends = tokens.links()
         owner = first + np.searchsorted(word_ends, ends)
         groups, closing = tokens.groups()
@@ -291,19 +305,13 @@ class WordTable:
         upto = np.cumsum(counts)
         self.groups += [";".join(groups[i:j]) for i, j in zip((upto - counts).tolist(), upto.tolist())]
         here = slice(first, first + len(words))
-        self.sums[here, 0], self.sums[here, 1] = zip(*((len(a), len(b)) for a, b in encoded))
-        self.sums[here, 2], self.sums[here, 3] = counts, np.bincount(owner - first, minlength=len(words))
+        self.sums[here, :4] = np.column_stack([n_a, n_b, counts, np.bincount(owner - first, minlength=len(words))])
         if self.worth:
             for place, figure in enumerate(self.worth(links), 4):
                 np.add.at(self.sums[:, place], owner, figure)
         self.pairs.append(links)
         self.owners.append(owner)
 
-    def read(self, text: str | None) -> np.ndarray:
-        """The numbers of a text's words; none if a tokenizer does not give the text back."""
-        words = self.look_up(text) if text else np.empty(0, np.int64)
-        return words if self.good[words].all() else words[:0]
-
     def all_links(self) -> tuple[np.ndarray, np.ndarray]:
         """Every link of every word, and the word's number."""
         return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (self.pairs, self.owners))
@@ -318,7 +326,7 @@ def _count_links(short: DataFrame, long: DataFrame, paths: tuple[str, str]) -> D
     def of_words(batches):
         table, uses = WordTable(tokenizer_pair(*paths)), np.zeros(0, np.int64)
         for batch in in_slices(batches, 500):
-            used = np.bincount(np.concatenate([table.read(t) for t in batch.column(0).to_pylist()]), minlength=len(table.numbers))
+            used = np.bincount(np.concatenate(table.read(batch.column(0).to_pylist())), minlength=len(table.numbers))
             used[:len(uses)] += uses
             uses = used
             if len(uses) > _KNOWN_WORDS:
@@ -400,7 +408,7 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
         rare: dict[int, list[int]] = {}  # links of a word whose pair is not among the frequent ones
         seen = 0
         for batch in in_slices(batches, 500):
-            found = [table.read(t) for t in batch.column(2).to_pylist()]
+            found = table.read(batch.column(2).to_pylist())
             for links, owners in zip(table.pairs[seen:], table.owners[seen:]) if some_rare else ():
                 unknown = ~frequent.knows(links)
                 for word, link in zip(owners[unknown].tolist(), links[unknown].tolist()):

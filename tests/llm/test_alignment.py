@@ -15,7 +15,7 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 # Made up: blanks, special-token strings, characters of several bytes, an unbroken run, repeats.
 TEXTS = ["The tokenizers disagree here, don't they?", None, "", "  two  blanks\n\ttab", "a<|endoftext|>b </s> <unk>", "日本語のテキスト 🎉 naïve",
-         "x" * 700, "▁ odd mark", "a\n\n  b \u3000c\xa0 d \r\n", "The tokenizers disagree here, don't they?", "Überraschung " * 60, " ", " no break"]
+         "x" * 700, "▁ odd mark", "if (x) {\r\n  y();\r\n\r\n} \r", "a\n\n  b \u3000c\xa0 d \r\n", "The tokenizers disagree here, don't they?", "Überraschung " * 60, " ", " no break"]
 
 
 def slow(texts):
@@ -55,15 +55,15 @@ def slow(texts):
 
 @pytest.mark.parametrize("settings", [{}, {"range_bytes": 16, "frequent_pairs": 5}, {"range_bytes": 300}])
 def test_equals_token_by_token_comparison(spark, settings):
-    docs = spark.createDataFrame([(i if i != 10 else None, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, row int")
+    docs = spark.createDataFrame([(i if i != 11 else None, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, row int")
     got = {r[0]: tuple(r[1:]) for r in alignment.align_documents(docs, *PATHS, **settings).collect()}
     for i, want in enumerate(slow(TEXTS)):
-        assert got[i if i != 10 else None] == want, TEXTS[i]
+        assert got[i if i != 11 else None] == want, TEXTS[i]
 
 
 def test_fragments_join_in_any_order():
     pair = alignment.TokenizerPair(*PATHS)
-    tokens = pair.tokens(*pair.encode([" Unbelievably antidisestablishmentarian words " * 20 + "x" * 90])[0])
+    tokens = pair.tokens(*(ids for ids, _ in pair.encode([" Unbelievably antidisestablishmentarian words " * 20 + "x" * 90])))
     pieces = []
     for end in range(7, 1100, 7):
         here, tokens = tokens.split(end)
