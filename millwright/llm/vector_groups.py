@@ -26,7 +26,7 @@ from millwright.llm.vectors import common_size, k_means, matrix, usable
 _SHARD_ROWS = 2000      # wanted in a shard, per label
 _PART_ROWS = 4096       # of a shard that one task searches at a time
 _MOST_SHARDS = 1024
-_NEAR, _FAR, _EDGES, _SPREAD, _BEAM, _AUDITED = 48, 16, 24, 1.2, 16, 64
+_NEAR, _FAR, _EDGES, _SPREAD, _BEYOND, _AUDITED = 48, 16, 24, 1.2, 0.05, 64
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -61,31 +61,38 @@ def pruned_edges(points: np.ndarray) -> np.ndarray:
     return edges
 
 
-def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> np.ndarray:
-    """For each query, which points a range-expanding walk finds with a cosine of ``least`` or more.
-    ``own`` is the query's place among the points, or -1."""
-    seen = np.full((len(queries), len(points)), -2.0)
-    opened = np.zeros(seen.shape, bool)
+def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, own: np.ndarray,
+           least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pairs (query, point) with a cosine of ``least`` or more that a range-expanding walk finds, and
+    how many points it compared.  ``own`` is the query's place among the points, or -1.
+
+    The walk goes from the medoid to ever closer points, and from the query's own place through
+    all points in range and just beyond.
+    """
+    visited = np.zeros((len(queries), len(points)), bool)
     medoid = int((points @ points.mean(axis=0)).argmax())
-    rows = np.arange(len(queries))
-    seen[:, medoid] = queries @ points[medoid]
+    everyone = np.arange(len(queries))
     home = own >= 0
-    seen[rows[home], own[home]] = 1.0
-    width = min(_BEAM, len(points))
-    while True:
-        beam = np.partition(seen, -width, axis=1)[:, -width]
-        query, node = np.nonzero(~opened & (seen > -2) & ((seen >= beam[:, None]) | (seen >= least - 0.01)))
-        if not len(query):
-            return seen >= least
-        opened[query, node] = True
-        query, node = np.repeat(query, edges.shape[1]), edges[node].ravel()
-        new = node >= 0
-        query, node = query[new], node[new]
-        new = seen[query, node] == -2
-        pairs = np.unique(query[new] * len(points) + node[new])
-        for at in range(0, len(pairs), 100_000):  # bounded memory
-            query, node = np.divmod(pairs[at:at + 100_000], len(points))
-            seen[query, node] = np.einsum("ij,ij->i", queries[query], points[node])
+    query = np.concatenate([everyone, everyone[home & (own != medoid)]])
+    node = np.concatenate([np.full(len(queries), medoid), own[home & (own != medoid)]])
+    closest = np.full(len(queries), -2.0)  # on the way from the medoid
+    found, compared = [], 0
+    while len(query):
+        visited[query, node] = True
+        near = np.concatenate([np.einsum("ij,ij->i", queries[query[at:at + 100_000]], points[node[at:at + 100_000]])
+                               for at in range(0, len(query), 100_000)])  # bounded memory
+        compared += len(query)
+        hit = near >= least
+        found.append((query[hit], node[hit]))
+        step = np.where(node == own[query], -2.0, near)
+        best = closest.copy()
+        np.maximum.at(best, query, step)
+        open_ = (near >= least - _BEYOND) | (step == best[query]) & (step > closest[query])
+        closest = best
+        query, node = np.repeat(query[open_], edges.shape[1]), edges[node[open_]].ravel()
+        new = (node >= 0) & ~visited[query, node]
+        query, node = np.divmod(np.unique(query[new] * len(points) + node[new]), len(points))
+    return *(np.concatenate(x) for x in zip(*found)), compared
 
 
 def _links(points, edges, queries, own, least) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +100,20 @@ def _links(points, edges, queries, own, least) -> tuple[np.ndarray, np.ndarray]:
     of a sample of searches missed a pair."""
     exact = bool((own < 0).any())
     if not exact:
-        audited = np.random.default_rng(9).permutation(len(queries))[:_AUDITED]
+        # searches from points with a neighbour just in range tell most, so half of the audited ones have a close edge
+        first = np.einsum("ij,ij->i", queries, points[np.maximum(edges[own, 0], 0)])
+        random = np.random.default_rng(9).permutation(len(queries))[:_AUDITED // 2]
+        audited = np.union1d(random, np.argsort(-first)[:_AUDITED // 2])
         full = queries[audited] @ points.T >= least
-        exact = bool((full & ~search(points, edges, queries[audited], own[audited], least)).any())
+        query, node, _ = search(points, edges, queries[audited], own[audited], least)
+        exact = len(query) < full.sum()
     found = []
     for at in range(0, len(queries), 512):
         some = slice(at, at + 512)
-        hit = queries[some] @ points.T >= least if exact else search(points, edges, queries[some], own[some], least)
-        query, node = np.nonzero(hit)
+        if exact:
+            query, node = np.nonzero(queries[some] @ points.T >= least)
+        else:
+            query, node, _ = search(points, edges, queries[some], own[some], least)
         found.append((query + at, node))
     query, node = (np.concatenate(x) for x in zip(*found))
     other = node != own[query]

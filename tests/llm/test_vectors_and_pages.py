@@ -101,3 +101,20 @@ def test_members_of_a_zip64_file(monkeypatch):
     assert {name: data[at:at + size] for name, (at, size) in found.items()} == {"first": b"x" * 50, "second": b"z" * 20}
     with pytest.raises(ValueError):
         warc.members(pa.BufferReader(b"no archive"))
+
+
+@pytest.mark.parametrize("noise", [0.01, 0.04])
+def test_walks_compare_few_points_and_find_most_links(noise):
+    """Groups of close vectors among many lone ones, and one chain of vectors that each link with the next."""
+    random = np.random.default_rng(4)
+    lone = random.normal(size=(1500, 32))
+    angle = np.arange(60) * 0.15
+    chain = np.zeros((60, 32))
+    chain[:, 0], chain[:, 1] = np.cos(angle), np.sin(angle)
+    points = np.concatenate([lone, lone[:100].repeat(5, axis=0) + random.normal(0, noise, (500, 32)), chain])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    own = np.arange(len(points))
+    query, node, compared = vector_groups.search(points, vector_groups.pruned_edges(points), points, own, 0.98)
+    true = int((points @ points.T >= 0.98).sum()) - len(points)
+    assert (query != node).sum() >= 0.9 * true
+    assert compared < 0.25 * len(points) ** 2
