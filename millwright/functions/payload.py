@@ -6,11 +6,12 @@ payload order; a NULL or broken payload yields NULL instead of failing the row.
 
 Two native paths give the same result:
 
-* payloads made only of plain ``col`` elements (text without markup or
-  entities), the common case, are validated by one full-match pattern and split
-  with ``regexp_extract_all``;
+* payloads made only of plain ``col`` elements (text without markup, entities
+  only by name), the common case, are validated by one full-match pattern and
+  split with ``regexp_extract_all``;
 * everything else goes through Spark's XML parser (``from_xml``), which
-  decodes entities and rejects malformed documents.
+  decodes all entities and rejects malformed documents.  It stops at the end of
+  the root, so what follows there is checked by a pattern.
 """
 
 from __future__ import annotations
@@ -24,13 +25,19 @@ ELEMENT_SCHEMA = "struct<col:array<struct<_ColName:string,_VALUE:string>>>"
 # A fragment whose first element is a col element needs a root before parsing;
 # a rooted payload (<columns>, <div>, ...) must be parsed as it is.
 _ROOTLESS = r"^\s*<col[\s/>]"
-# Plain elements: a name without quotes or markup, text without markup,
-# entities, tabs or line breaks.  Documents made only of them (under one root
+_COMMENT = r"<!--[\s\S]*?-->"
+_ROOT_NAME = r"^\s*(?:<\?[^>]*>\s*)?<([\w:.-]+)"
+_EMPTY_ROOT = r"^\s*(?:<\?[^>]*>\s*)?<[^<>]*/>$"
+# Plain elements: a name without quotes or markup, text without markup, tabs,
+# line breaks or numbered entities.  Documents made only of them (under one root
 # or none) take the pattern path.
 _NAME = r'[^"&<>]*'
 _TEXT = r"[^<&\t\n\r]*"
 _PLAIN_ELEMENT = rf'<col ColName="({_NAME})">({_TEXT})</col>'
 _PLAIN_ELEMENT_BARE = rf'\s*<col ColName="{_NAME}">{_TEXT}</col>'
+# Named entities stand as single characters that XML never holds while a payload is split.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+_MARKS = "\x01\x02\x03\x04\x05"
 # Possessive repeats keep long payloads off the stack.
 # Under a root any number of elements; without one at least one (empty text is not XML).
 _PLAIN_DOCUMENT = rf"^\s*(?:<(\w+)>(?:{_PLAIN_ELEMENT_BARE})*+\s*</\1>|(?:{_PLAIN_ELEMENT_BARE})++\s*)\s*$"
@@ -40,9 +47,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _one_root(text: Column) -> Column:
+    """True when the document ends where its root does."""
+    name = F.regexp_extract(text, _ROOT_NAME, 1)
+    again = F.concat(F.lit("</"), name, F.lit(r">\s*<"), name, F.lit(r"[\s/>]"))
+    end = F.regexp_replace(text, r"\s+$", "")
+    return end.rlike(_EMPTY_ROOT) | end.endswith(F.concat(F.lit("</"), name, F.lit(">"))) & ~F.rlike(text, again)
+
+
 def _parsed(text: Column, keep_spaces: bool) -> Column:
+    text = F.regexp_replace(text, _COMMENT, "")
     rooted = F.when(text.rlike(_ROOTLESS), F.concat(F.lit("<payload>"), text, F.lit("</payload>"))
-                    ).otherwise(text)
+                    ).when(_one_root(text), text)
     options = {"mode": "PERMISSIVE"}
     if keep_spaces:
         options["ignoreSurroundingSpaces"] = "false"
@@ -52,16 +68,30 @@ def _parsed(text: Column, keep_spaces: bool) -> Column:
         F.transform(elements, lambda e: F.coalesce(e.getField("_VALUE"), F.lit(""))).alias("values")))
 
 
+def _marked(text: Column) -> Column:
+    for entity, mark in zip(_ENTITIES, _MARKS):
+        text = F.replace(text, F.lit(entity), F.lit(mark))
+    return text
+
+
 def payload_pairs(c, keep_spaces: bool = False) -> Column:
     """``struct<names: array<string>, values: array<string>>`` in payload order,
     NULL when the payload is NULL or not well-formed.  Entities are decoded; an
     empty element gives ``""``.  Without ``keep_spaces`` values may carry
     surrounding spaces on one path and not the other, so trim them."""
     text = _col(c)
-    plain = F.struct(F.regexp_extract_all(text, F.lit(_PLAIN_ELEMENT), 1).alias("names"),
-                     F.regexp_extract_all(text, F.lit(_PLAIN_ELEMENT), 2).alias("values"))
+
+    def split(document: Column, place: int) -> Column:
+        return F.regexp_extract_all(document, F.lit(_PLAIN_ELEMENT), place)
+
+    def decoded(value: Column) -> Column:
+        return F.translate(value, _MARKS, "".join(_ENTITIES.values()))
+
+    marked = _marked(text)
     return F.when(text.isNull(), F.lit(None)) \
-        .when(text.rlike(_PLAIN_DOCUMENT), plain) \
+        .when(text.rlike(_PLAIN_DOCUMENT), F.struct(split(text, 1).alias("names"), split(text, 2).alias("values"))) \
+        .when(text.contains("&") & marked.rlike(_PLAIN_DOCUMENT), F.struct(
+            F.transform(split(marked, 1), decoded).alias("names"), F.transform(split(marked, 2), decoded).alias("values"))) \
         .otherwise(_parsed(text, keep_spaces))
 
 

@@ -52,14 +52,16 @@ def telemetry_values(elements: Column) -> list[Column]:
 
 
 def feature_table(md: DataFrame, user: str = DEFAULT_AUDIT_USER, now: dt.datetime | None = None,
-                  alarm_state: str = ALARM) -> DataFrame:
+                  alarm_state: str = ALARM, keep_repeats: bool = False) -> DataFrame:
     """The 22-column feature table: 14 features read by key with defaults
-    (0.0, or '0' for the program code), the alarm label and audit columns."""
+    (0.0, or '0' for the program code), the alarm label and audit columns.
+    ``keep_repeats`` spares the shuffle where repeated records do no harm."""
     # Parse on the map side, then drop the repeated records on the narrow parsed
     # rows: the shuffle carries ids and features, not the XML text.
     parsed = spread_for_cpu(md).withColumn("_el", payload_pairs("machine_record_data"))
     raw = parsed.select(
-        "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el"))).distinct()
+        "machine_record_id", "machine_id", LABEL, "machine_record_date", *telemetry_values(F.col("_el")))
+    raw = raw if keep_repeats else raw.distinct()
     features = []
     for _, col in TELEMETRY_KEYS:
         if col == PMC_CODE:
@@ -137,17 +139,25 @@ def exact_cardinality(features: DataFrame) -> DataFrame:
     return n.unionByName(c)
 
 
-def approx_cardinality(features: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values per profiled column.
+def daily_sketches(features: DataFrame, precision: int = 14) -> DataFrame:
+    """One row per record day with a distinct-count sketch per profiled column.
 
-    The columns are stacked into (feature, value) pairs and one sketch is kept per
-    feature, merged across partitions by partial aggregation.
+    Sketches are a few kilobytes and merge without loss: stored day by day, they give the counts of
+    any period without reading the features again.  ``precision`` 14 means an error below 1%.
     """
-    numeric, codes = _long_values(features)
-    n = numeric.groupBy("feature").agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_values"))
-    c = codes.agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_values")).select(
-        F.lit(PMC_CODE).alias("feature"), "distinct_values")
-    return n.unionByName(c)
+    def hashed(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.xxhash64(c))
+
+    return features.groupBy(utc_date("machine_record_date").alias("record_day")).agg(
+        *[F.hll_sketch_agg(hashed(c), F.lit(precision)).alias(c) for c in PROFILED_COLUMNS])
+
+
+def sketched_cardinality(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct non-NULL values per profiled column over all given days; 0 without any."""
+    merged = sketches.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c)), F.lit(0)).cast("double").alias(c)
+                            for c in PROFILED_COLUMNS])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in PROFILED_COLUMNS)
+    return merged.select(F.expr(f"stack({len(PROFILED_COLUMNS)}, {pairs}) AS (feature, distinct_values)"))
 
 
 def code_frequencies(features: DataFrame) -> DataFrame:
@@ -199,8 +209,7 @@ def split_sides(features: DataFrame, weights: tuple[float, float] = (0.7, 0.3),
     return features.withColumn("split", F.when(u < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
 
 
-def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: int = 32,
-                    rsd: float = 0.02) -> DataFrame:
+def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: int = 32) -> DataFrame:
     """Replace numeric features with more than ``max_distinct`` values by quantile
     bucket numbers and coarsen the record time to its UTC day.
 
@@ -210,7 +219,7 @@ def binned_features(features: DataFrame, max_distinct: int = 64, num_buckets: in
     """
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        card = {r["feature"]: r["distinct_values"] for r in approx_cardinality(features, rsd).collect()}
+        card = {r["feature"]: r["distinct_values"] for r in sketched_cardinality(daily_sketches(features)).collect()}
         wide = [c for c in NUMERIC_FEATURES if card.get(c, 0) > max_distinct]
         model = None
         if wide:
@@ -317,7 +326,8 @@ def feature_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_feature_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_cardinality(_features(spark, source_dir))
+    md = read_source(spark, source_dir, "machine_data")
+    return sketched_cardinality(daily_sketches(feature_table(md, now=FIXED_RUN_TIME, keep_repeats=True)))
 
 
 def feature_binning(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from millwright.functions.text import loose_timestamp, timestamp_text
-from millwright.plans import environment, intervals, observations, production
+from millwright.plans import environment, features, intervals, observations, production
+from millwright.sources.tables import read_source
 from tests.builders import changes, machines, observations as obs, products, readings, ts
+from tests.conftest import data_dir
 
 
 def rows(df, *cols):
@@ -168,3 +170,22 @@ def test_sequences_do_not_depend_on_bucket_width(spark):
     runs_fine = rows(observations.state_runs(md, bucket_secs=300), "machine_id", "first_record_id", "run_end",
                      "record_count")
     assert runs_wide == runs_fine
+
+
+def test_late_rows_do_not_depend_on_id_ranges(spark):
+    """Ranges of ten rows, with one record id far above all others."""
+    md = read_source(spark, data_dir("odd"), "machine_data").where("machine_record_id % 7 = 0")
+    stray = md.limit(1).withColumn("machine_record_id", F.lit(10 ** 15))
+    rows = md.unionByName(stray)
+    assert sorted(observations.late_rows(rows, rows_per_range=10).collect()) == sorted(observations.late_rows(rows).collect())
+    sizes = observations._with_id_range(rows, rows, 50).groupBy("_b").count().collect()
+    assert max(r["count"] for r in sizes) <= 100 and len(sizes) >= rows.count() // 100
+
+
+def test_sketches_of_days_merge(spark):
+    table = features.machine_feature_table(spark, data_dir("sf0.01"))
+    days = features.daily_sketches(table)
+    whole = {r[0]: r[1] for r in features.sketched_cardinality(days).collect()}
+    exact = {r[0]: r[1] for r in features.exact_cardinality(table).collect()}
+    assert days.count() > 50 and all(abs(whole[c] - n) <= 0.05 * n for c, n in exact.items())
+    assert {r[1] for r in features.sketched_cardinality(days.where("false")).collect()} == {0.0}

@@ -74,3 +74,23 @@ def test_long_payload(spark):
     payload = "<columns>" + '<col ColName="k">v</col>' * 60_000 + "</columns>"
     pairs = spark.createDataFrame([(payload,), (payload[9:-10],)], "p string").select(payload_pairs("p").alias("x"))
     assert [r[0] for r in pairs.selectExpr("size(x.names)").collect()] == [60_000, 60_000]
+
+
+def test_what_surrounds_the_elements(spark):
+    """Made-up payloads: what follows the root makes a document malformed, comments do not matter."""
+    one = '<col ColName="a">1</col>'
+    cases = {
+        f"<columns>{one}</columns>": ["1"],
+        f"<columns x='1'>{one}</columns> \n": ["1"],
+        f"<columns x='1'>{one}</columns> rest": None,
+        f"<columns>{one}</columns><columns>{one}</columns>": None,
+        f"<columns>{one}</columns><other/>": None,
+        f"<!-- note -->{one}<!-- end -->": ["1"],
+        f"<!-- note --><columns>{one}</columns><!-- end -->": ["1"],
+        f'{one}<col ColName="b">  </col><col ColName="c">x &amp;lt; &lt;y&gt;</col>': ["1", "  ", "x &lt; <y>"],
+        f'{one}<col ColName="b">{"long &amp; " * 20_000}</col>': ["1", "long & " * 20_000],
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string").select(
+        "text", payload_pairs("text", keep_spaces=True).getField("values"))
+    for text, values in rows.collect():
+        assert values == cases[text], text[:100]
