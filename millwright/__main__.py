@@ -3,7 +3,7 @@
     python -m millwright list
     python -m millwright run machine_state_monthly_duration /data/plant/sources [--out /data/out] [--show 20]
     python -m millwright daily 2021-11-01 /data/plant/sources --jdbc-url jdbc:mysql://db/plant \\
-        [--jdbc-user u --jdbc-password p] [--raw-db ods --detail-db dwd --summary-db dws] [--model-root PATH]
+        [--jdbc-user u --jdbc-password p] [--source-url jdbc:mysql://db/plant] [--raw-db ods --detail-db dwd --summary-db dws] [--model-root PATH]
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily")
     daily.add_argument("run_date", type=dt.date.fromisoformat)
     daily.add_argument("source_dir")
+    daily.add_argument("--source-url", help="read the five source tables from this database instead of the folder")
     daily.add_argument("--jdbc-url", required=True)
     daily.add_argument("--jdbc-user")
     daily.add_argument("--jdbc-password")
@@ -79,7 +80,9 @@ def main(argv: list[str] | None = None) -> int:
         run_date=args.run_date, raw_db=args.raw_db, detail_db=args.detail_db, summary_db=args.summary_db,
         sink=refresh.RelationalSink(args.jdbc_url, props), model_root=args.model_root or work_path(spark, "models"),
         now=dt.datetime.now(dt.timezone.utc))
-    refresh.daily_refresh(spark, refresh.read_sources(spark, args.source_dir),
+    sources = (warehouse.database_sources(spark, args.source_url, props) if args.source_url
+               else refresh.read_sources(spark, args.source_dir))
+    refresh.daily_refresh(spark, sources,
                           read_source(spark, args.source_dir, "learning_data_test"), cfg).show(50, truncate=False)
     return 0
 
