@@ -70,6 +70,19 @@ SENTENCES = {
     "cc0_dedicated": "to the extent possible under law the author s have dedicated all copyright and related and neighboring "
                      "rights to this software to the public domain worldwide",
     "cc0_copy": "you should have received a copy of the cc0 public domain dedication along with this software",
+    "epl_name": "eclipse public license v 2 0",
+    "epl_terms": "this program and the accompanying materials are made available under the terms of the eclipse public "
+                 "license 2 0 which is available at https www eclipse org legal epl 2 0",
+    "epl_terms_http": "this program and the accompanying materials are made available under the terms of the eclipse public "
+                      "license 2 0 which is available at http www eclipse org legal epl 2 0",
+    "epl_terms_v": "this program and the accompanying materials are made available under the terms of the eclipse public "
+                   "license v",
+    "epl_2": "2 0 which is available at https www eclipse org legal epl 2 0",
+    "epl_2_http": "2 0 which is available at http www eclipse org legal epl 2 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial applications and "
+                  "to alter it and redistribute it freely subject to the following restrictions",
+    "boost_name": "boost software license version 1 0 august 17th 2003",
 }
 
 # Sequences of known sentences that state a licence; where several match, the first listed does.
@@ -112,6 +125,14 @@ RULES = [
     (("cc0_waived",), "CC0-1.0"),
     (("cc0_dedicated",), "CC0-1.0"),
     (("cc0_copy",), "CC0-1.0"),
+    (("epl_name",), "EPL-2.0"),
+    (("epl_terms",), "EPL-2.0"),
+    (("epl_terms_http",), "EPL-2.0"),
+    (("epl_terms_v", "epl_2"), "EPL-2.0"),
+    (("epl_terms_v", "epl_2_http"), "EPL-2.0"),
+    (("unlicense",), "Unlicense"),
+    (("zlib_grant",), "Zlib"),
+    (("boost_name",), "BSL-1.0"),
 ]
 
 # The notice in the files of a GNU program: the terms, and after a comma or semicolon the version.
@@ -134,7 +155,7 @@ for _kind, _versions in GNU.items():
             SENTENCES[f"{_key}_{_name}"] = f"{_terms} {_published} {SENTENCES[_name]}"
             RULES += [((_key, _name), _licence), ((f"{_key}_{_name}",), _licence)]
 
-# Further names in SPDX lines, former ones included.
+# Names in SPDX lines that stand for a licence of another name here, former ones included.
 for _names, _licence in {
     ("gpl 3 0",): "GPL-3.0",
     ("gpl 2 0", "gpl 2 0 only", "gpl 2 0 or later"): "GPL-2.0",
@@ -167,6 +188,10 @@ TITLES = {
     "MIT": ["mit license"],
     "BSD-2-Clause": ["bsd 2 clause license"],
     "BSD-3-Clause": ["bsd 3 clause license"],
+    "EPL-2.0": ["eclipse public license 2 0", "eclipse public license version 2 0"],
+    "Unlicense": ["unlicense"],
+    "Zlib": ["zlib license"],
+    "BSL-1.0": ["boost software license version 1 0"],
 }
 for _licence, _titles in TITLES.items():
     for _title in _titles:
@@ -176,7 +201,15 @@ for _licence, _titles in TITLES.items():
             RULES.append(((_name,), _licence))
 
 # Every known sentence contains one of these; texts without any need no closer look.
-CUES = ("license", "redistribution", "permission", "version", "cc0", "public domain")
+CUES = ("license", "redistribution", "permission", "version", "cc0", "public domain", "eclipse org")
+
+# Parts of normalised sentences that differ from notice to notice, and what the known sentence has there.
+VARIANTS = {
+    # the last BSD clause names whoever holds the copyright, and the name may end a sentence: "Example Inc."
+    r"^(?:.* )?nor the names of (?:its|their|any|other)(?: other)? contributors ":
+        "neither the name of the copyright holder nor the names of its contributors ",
+    r"(?<=license) see (?:the )?(?:file )?(?:license|licence|copying)\b.*": "",
+}
 
 # A line without letters and digits is empty, such as one that holds a comment mark alone.
 _SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}]*\n"
@@ -186,7 +219,10 @@ _SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|W
 
 
 def _sentence(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    plain = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    for variant, known in VARIANTS.items():
+        plain = F.regexp_replace(plain, variant, known)
+    return plain
 
 
 def _rules_found(sentences: Column) -> Column:
@@ -197,27 +233,34 @@ def _rules_found(sentences: Column) -> Column:
     return F.regexp_extract_all(F.array_join(known, " "), F.lit(rf"(?<![^ ])(?:{rules})(?![^ ])"), F.lit(0))
 
 
-def _spdx_sentences(text: Column) -> Column:
-    """One sentence per name in the text's SPDX lines, whose colon would otherwise end a sentence."""
-    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1)), lambda e: F.split(e, r"[ \t()]+")))
-    return F.transform(names, lambda name: F.concat(F.lit("SPDX-License-Identifier "), name))
+def _spdx_licences(text: Column) -> Column:
+    """The licences that the text's SPDX lines name; a name that no known sentence holds stands for itself."""
+    prefix = "spdx license identifier "
+    known = F.create_map(*[F.lit(x) for rule, name in RULES if SENTENCES[rule[0]].startswith(prefix)
+                           for x in (SENTENCES[rule[0]], name)])
+    lines = F.transform(F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1)),
+                        lambda line: F.regexp_replace(line, r"(?i)\s+WITH\s+[\w.+()-]+", ""))
+    names = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, r"[ \t()]+"))),
+                     lambda name: name.rlike("[A-Za-z]") & ~F.upper(name).isin("AND", "OR", "NONE", "NOASSERTION"))
+    return F.transform(names, lambda name: F.coalesce(
+        F.try_element_at(known, _sentence(F.concat(F.lit(prefix), name))), name))
 
 
 def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The input's columns plus ``licences``, the sorted distinct SPDX names of the licences
     that the text states (empty for NULL texts and texts without a notice; an input
-    column of that name is replaced).
+    column of that name is replaced).  An empty table gives an empty table.
 
     A sentence ends at its punctuation, at an empty line, or, for notices on a line of
     their own, at the end of the line; both readings of a text are tried.  SPDX lines
-    count wherever they stand, with every licence of their expression.  A notice that runs over several lines is therefore found only after an ended sentence or
-    an empty line.
+    count wherever they stand, with every licence of their expression, known or not.  A notice
+    that runs over several lines is found only after an ended sentence or an empty line.
     """
     text = F.col(text_col)
     licence = F.create_map(*[F.lit(x) for rule, name in RULES for x in (" ".join(rule), name)])
-    found = F.concat(_rules_found(F.split(text, _SENTENCE_END)), _rules_found(F.split(text, r"(?<=[.!?:;])\s+|\n")),
-                     _rules_found(_spdx_sentences(text)))
-    licences = F.array_sort(F.array_distinct(F.transform(found, lambda rule: F.element_at(licence, rule))))
+    found = F.concat(_rules_found(F.split(text, _SENTENCE_END)), _rules_found(F.split(text, r"(?<=[.!?:;])\s+|\n")))
+    stated = F.concat(F.transform(found, lambda rule: F.element_at(licence, rule)), _spdx_licences(text))
+    licences = F.array_sort(F.array_distinct(stated))
     cue = text.rlike("(?i)" + "|".join(CUES))
     own = [f"`{c}`" for c in docs.columns if c != "licences"]
     return docs.select(*own, F.when(cue, licences).otherwise(F.array().cast("array<string>")).alias("licences"))

@@ -215,7 +215,10 @@ def test_licences_of_spdx_lines(spark):
               "/* SPDX-License-Identifier: MIT */\nint a;": ["MIT"],
               "<!-- SPDX-License-Identifier: BSD-3-Clause -->": ["BSD-3-Clause"],
               "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause\n": ["Apache-2.0", "BSD-3-Clause", "MIT"],
-              "SPDX-License-Identifier: \nMIT": []}
+              "SPDX-License-Identifier: \nMIT": [],
+              "// SPDX-License-Identifier: EPL-2.0 OR mit\n": ["EPL-2.0", "MIT"],
+              "# SPDX-License-Identifier: Artistic-2.0 AND (GPL-2.0+ WITH Classpath-exception-2.0)\n": ["Artistic-2.0", "GPL-2.0"],
+              "# SPDX-License-Identifier: NOASSERTION\n": []}
     assert stated(spark, lines_) == list(lines_.values())
 
 
@@ -241,6 +244,18 @@ purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies."""
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+{}
+THIS SOFTWARE IS PROVIDED "AS IS"."""
+BSD_NAME = """3. Neither the name of {} nor the names of {}
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
 def commented(text, mark):
     return "\n".join(f"{mark} {line}".rstrip() for line in ["Copyright (c) 2020 A. Body", "", *text.split("\n"), ""])
 
@@ -266,6 +281,18 @@ def test_standard_notices(spark):
         "// SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note\n": ["GPL-2.0"],
         "# SPDX-License-Identifier: LGPL-2.1-or-later OR MPL-2.0\n": ["LGPL-2.1", "MPL-2.0"],
         "You can redistribute it. Version 2 of the License. Public domain.": [],
+        BSD.format(""): ["BSD-2-Clause"],
+        BSD.format(BSD_NAME.format("the copyright holder", "its")): ["BSD-3-Clause"],
+        BSD.format(BSD_NAME.format("Google Inc.", "its")): ["BSD-3-Clause"],
+        BSD.format(BSD_NAME.format("the University", "its")): ["BSD-3-Clause"],
+        commented(BSD.format(BSD_NAME.format("A. Body", "their")), " *"): ["BSD-3-Clause"],
+        "Licensed under the MIT license (see LICENSE).": ["MIT"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/\n\nContributors:": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter "
+        "it and redistribute it\nfreely, subject to the following restrictions:": ["Zlib"],
+        "Distributed under the Boost Software License, Version 1.0.\n": ["BSL-1.0"],
     }
     assert stated(spark, notices) == list(notices.values())
 
