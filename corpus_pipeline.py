@@ -1,8 +1,9 @@
 """Clean a document collection and pack it into training sequences.
 
 Each stage takes the documents that the one before kept and returns those it keeps, with
-the same columns; the last returns packed token pieces.  Run it on a folder holding
-``documents`` and ``labels`` as Parquet:
+the same columns; the last returns packed token pieces.  A stage reads ``docs`` from Parquet
+files.  Ids may be NULL or repeat: each row is judged by itself, and an empty table gives an
+empty one.  Run it on a folder holding ``documents`` and ``labels`` as Parquet:
 
     run(spark, "/data/corpus").write.parquet("/data/packed")
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm import language, lines, packing, quality, shingles
-from millwright.llm.common import stored, table
+from millwright.llm.common import stored, table, with_places
 from millwright.llm.queries import tokenizer_file
 
 
@@ -37,9 +38,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    copies = shingles.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, keep one row: that with the smallest id, or one without an id.
+
+    Rows are told apart by their place in the stored table, not by their id.  So one row of
+    several equal ones stays, and where an id stands for two different texts, both stay.
+    """
+    rows = with_places(docs)
+    ranked = rows.select(F.struct(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), "place").alias("row"), "text")
+    copies = shingles.near_duplicates(ranked, id_col="row").where("doc_id <> component_id").select("doc_id.place")
+    return rows.join(copies, "place", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def with_places(df: DataFrame) -> DataFrame:
+    """Rows read from Parquet files, with ``place``: the file (as a hash) and the row's number in it.
+    Unlike a generated number, it is the same each time the files are read."""
+    return df.withColumn("place", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                           F.col("_metadata.row_index").alias("number")))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id's decimal text modulo ``divisor``; NULL for a NULL id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
