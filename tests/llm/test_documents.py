@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import os
 import random
@@ -193,6 +194,23 @@ def test_quality_sample_of_many_copies(spark, monkeypatch):
     assert 200 < sizes[0] < 400
 
 
+def test_shared_lines_equal_a_plain_count(spark):
+    random.seed(7)
+    blanks = " \t\v\f\r"
+    choices = ["Shared", "shared ", "\tSHARED", "É", "é", "\u00a0x", "x", "", " ", "a b", "a  b", *map(str, range(30))]
+    texts = [None, "", "\n", *("\n".join(random.choices(choices, k=random.randint(1, 6))) for _ in range(60))]
+
+    def key(line):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(blanks))
+
+    split = [(text or "").split("\n") for text in texts]
+    found_in = collections.Counter(k for parts in split for k in {key(line) for line in parts})
+    kept = [[line for line in parts if not key(line) or found_in[key(line)] < 5] for parts in split]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in lines.drop_shared_lines(docs, min_documents=5).collect()}
+    assert got == {i: ("\n".join(k), len(p), len(p) - len(k)) for i, (p, k) in enumerate(zip(split, kept))}
+
+
 def test_licences(spark, odd):
     notices = ["Text.\nReleased under the MIT License.", "x.\nLicensed under the Apache License, Version 2.0 (the\n\"License\").",
                "The above copyright notice and this permission notice shall be included.", None,
