@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.common import bounded_sample, record_batch, stored
+from millwright.llm.common import bounded_sample, in_slices, record_batch, stored
 from millwright.llm.vectors import common_size, matrix
 
 _BRANCHES = 8
@@ -27,12 +27,17 @@ _DEPTH = 4           # at most 8^4 leaves; larger tables get larger leaves, cut
 _BLOCK = 8192        # rows of a leaf that one task compares
 _ASKED = 16_384      # anchors that one task compares them with
 _CELLS = 2_000_000   # scores held at once
+_ROUTED = 16_384     # rows of a batch of anchors sent to leaves
 _LONGEST = float(1 << 50)  # squared length up to which scores are exact in doubles
 
 
 @dataclass
 class Split:
-    """A node: its split points, what lies below each, and how far rows below ``j`` are from point ``i``."""
+    """A node: its split points, what lies below each, and how far rows below ``j`` are from point ``i``.
+
+    What lies below is a leaf's number or another node.  Tell them apart by the number: tasks get nodes
+    and code separately, and a node's class there is not the one that the code names.
+    """
 
     points: np.ndarray
     below: list[Split | int] = field(default_factory=list)
@@ -91,10 +96,10 @@ def file_rows(nodes: list[Split], rows: np.ndarray) -> tuple[np.ndarray, list[tu
             if mine.any():
                 ranges += [(node.number, i, j, float(a), float(b)) for i, (a, b) in enumerate(
                     zip(distance[mine].min(axis=0), distance[mine].max(axis=0)))]
-                if isinstance(below, Split):
-                    todo.append((below, part[mine]))
-                else:
+                if isinstance(below, int):
                     leaf[part[mine]] = below
+                else:
+                    todo.append((below, part[mine]))
     return leaf, ranges
 
 
@@ -116,10 +121,10 @@ def leaves_in_rings(nodes: list[Split], anchors: np.ndarray, inner: np.ndarray,
         for j, below in enumerate(node.below):
             meets = ((near <= node.most[:, j][None, :, None]) & (far >= node.least[:, j][None, :, None])).all(axis=1)
             reached = part[(meets & np.isfinite(inner[part])).any(axis=1)]
-            if len(reached) and isinstance(below, Split):
-                todo.append((below, reached))
-            elif len(reached):
+            if len(reached) and isinstance(below, int):
                 found.append((reached, np.full(len(reached), below)))
+            elif len(reached):
+                todo.append((below, reached))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
@@ -168,7 +173,7 @@ class _Index:
         nodes, longest, blocks, groups = self.nodes, self.longest, self.blocks, -(-anchors // _ASKED)
 
         def route(batches):
-            for batch in batches:
+            for batch in in_slices(batches, 1000):
                 vectors = matrix(batch.column(2))
                 low, high = matrix(batch.column(4)), matrix(batch.column(5))
                 total = (vectors ** 2).sum(axis=1)[:, None] + longest
@@ -178,9 +183,12 @@ class _Index:
                 rows, leaves = leaves_in_rings(nodes.value, raised, inner, outer, 1e-6 * longest ** 0.5)
                 count = np.array([blocks.get(int(x), 0) for x in leaves], np.int64)
                 block = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                rows, leaves = pa.array(np.repeat(rows, count)), np.repeat(leaves, count)
-                yield pa.record_batch([*[c.take(rows) for c in batch.columns], pa.array(leaves.astype(np.int32)),
-                                       pa.array(block.astype(np.int32))], names=[*batch.schema.names, "leaf", "block"])
+                rows, leaves = np.repeat(rows, count), np.repeat(leaves, count)
+                for at in range(0, len(rows), _ROUTED):  # an anchor may be sent to every leaf
+                    part = slice(at, at + _ROUTED)
+                    sent = [c.take(pa.array(rows[part])) for c in batch.columns]
+                    yield pa.record_batch([*sent, pa.array(leaves[part].astype(np.int32)), pa.array(block[part].astype(np.int32))],
+                                          names=[*batch.schema.names, "leaf", "block"])
 
         group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("part")
         lists = "slots array<double>, low array<double>, high array<double>"

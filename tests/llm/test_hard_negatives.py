@@ -59,3 +59,11 @@ def test_no_rows_and_no_positives(spark):
     table = spark.createDataFrame([(0, [1.0], 1, ""), (1, [1.0], 2, "")], SCHEMA)
     assert not hard_negatives.mine_hard_negatives(table, table.vec_id == 0).collect()
     assert not hard_negatives.mine_hard_negatives(table.where("false"), table.vec_id == 0).collect()
+
+
+def test_trees_with_splits_below_splits(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in p], i % 4, "") for i, p in enumerate(random.normal(size=(1200, 6)))]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = hard_negatives.mine_hard_negatives(table, table.vec_id % 100 == 0, sample_rows=600, leaf_rows=12)
+    assert {tuple(r) for r in got.collect()} == brute_force(rows, 100)
