@@ -11,7 +11,7 @@ from millwright.plans import warehouse
 from millwright.schemas import OPERATIONAL_SOURCES
 from millwright.session import fresh_database
 from millwright.sources import jdbc
-from millwright.sources.catalog import latest_partition
+from millwright.sources.catalog import latest_partition, session_setting
 from millwright.sources.tables import read_source
 from tests.builders import changes
 from tests.conftest import data_dir
@@ -90,6 +90,18 @@ def test_merge_updates_inserts_and_is_idempotent(spark):
     assert touched > 0
 
 
+def test_merged_rows_of_one_date_are_spread_over_tasks(spark):
+    db = fresh_database(spark, "dwd_test")
+    source = changes(spark, [(i, i % 7, "running", "2021-10-02 08:00:00", "2021-10-02 09:00:00") for i in range(2000)])
+    table = warehouse.write_detail("change_record", source.limit(0), db, "20210930", now=NOW)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), \
+            session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), \
+            session_setting(spark, "spark.sql.files.openCostInBytes", "0"), \
+            session_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        warehouse.merge_into_table(spark, table, source, NOW, f"{db}.staging", etldate="20211031")
+    assert spark.table(table).select(F.input_file_name()).distinct().count() > 1
+
+
 def test_insert_select_and_values_append_by_position(spark):
     from millwright.sources.catalog import insert_select, insert_values
     db = fresh_database(spark, "dws_test")
