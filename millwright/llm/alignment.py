@@ -6,8 +6,9 @@ fragment: an open beginning, whose group started before it, closed groups, and a
 neighbouring fragments closes the group between them, and it does not matter in which order joins are
 made, so the fragments of a very long document are put together as a tree, over many tasks.
 
-No token of either side reaches from a word into the blank after it.  A blank and its word are thus a
-fragment without open ends, which each worker aligns once and looks up from then on.
+No token of either side reaches from a word into the blank after it.  A blank and its word are thus
+encoded on their own: each task does so once and looks the word up from then on.  The ids of every text
+are stored, since the links of all texts have to be counted before any text can be compared with them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,7 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from millwright.llm.common import in_slices, record_batch, stored
 from millwright.llm.tokens import FragmentEncoder
 
-_KNOWN_WORDS = 250_000
+_KNOWN_WORDS = 400_000
+_SECOND = 1 << 31  # marks ids of the second tokenizer
 _JOINED = 8  # fragments that one step of the tree puts together
 
 
@@ -58,13 +61,15 @@ class Tokens:
 
         Between two neighbouring ends lies one token of each side: exactly one link.
         """
-        ends = np.union1d(self.a_ends, self.b_ends)
+        ends = np.sort(np.concatenate([self.a_ends, self.b_ends]), kind="stable")  # merges two sorted runs
+        ends = ends[np.append(True, ends[1:] != ends[:-1])] if len(ends) else ends
         return (self.a[np.searchsorted(self.a_ends, ends)] << 32) + self.b[np.searchsorted(self.b_ends, ends)], ends
 
-    def groups(self) -> tuple[list[str], np.ndarray]:
-        """The text of each group, first side before second, and the byte at which it ends."""
+    def groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each token as text with the separator after it, in the order of the groups, first side before
+        second; and for each token of the first side whether it is the last one of its group there."""
         if not len(self.a):
-            return [], self.a_ends
+            return np.empty(0, "S1"), np.zeros(0, bool)
         a_last = self.b_ends[np.searchsorted(self.b_ends, self.a_ends)] == self.a_ends
         b_last = self.a_ends[np.searchsorted(self.a_ends, self.b_ends)] == self.b_ends
         a_upto, b_upto = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
@@ -73,7 +78,7 @@ class Tokens:
         texts = np.empty(len(self.a) + len(self.b), np.int64)
         texts[np.arange(len(self.a)) + np.append(0, b_upto)[a_group]] = self.a + a_last * size
         texts[np.arange(len(self.b)) + a_upto[b_group]] = self.b + b_last * 2 * size
-        return "".join(map(_id_texts(size).__getitem__, texts.tolist()))[:-1].split(";"), self.a_ends[a_last]
+        return _id_texts(size)[texts], a_last
 
 
 @dataclass
@@ -127,18 +132,23 @@ def merge_counts(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.
 
 
 @functools.cache
-def _id_texts(size: int) -> list[str]:
+def _id_texts(size: int) -> np.ndarray:
     """Each id followed by a comma, then each followed by a bar, then each by a semicolon."""
-    return [f"{i}{separator}" for separator in ",|;" for i in range(size)]
+    return np.array([f"{i}{separator}" for separator in ",|;" for i in range(size)], "S")
+
+
+def _joined(tokens: np.ndarray) -> str:
+    """Tokens as texts put together, without the last separator; numpy fills short texts up with zeros."""
+    return tokens.tobytes().translate(None, b"\0")[:-1].decode()
 
 
 def close(tokens: Tokens) -> Aligned:
     """Align tokens that begin and end together."""
     if not len(tokens.a):
         return Aligned()
-    groups, _ = tokens.groups()
+    groups, last = tokens.groups()
     pairs, counts = np.unique(tokens.links()[0], return_counts=True)
-    return Aligned(len(tokens.a), len(tokens.b), len(groups), ";".join(groups), pairs, counts)
+    return Aligned(len(tokens.a), len(tokens.b), int(last.sum()), _joined(groups), pairs, counts)
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -163,6 +173,8 @@ class TokenizerPair:
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode()
                         for i in range(self.b.vocab_size()) for p in [self.b.id_to_piece(i)]]
         self.blank = [self.b.piece_to_id("\u2581")]
+        # ids are stored in as few bytes as the vocabulary needs
+        self.kinds = [np.min_scalar_type(len(known)) for known in (self.a_bytes, self.b_bytes)]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in known]) for known in (self.a_bytes, self.b_bytes))
 
         # A word ends before a blank that no piece joins to what is in front of it, be it a letter
@@ -171,31 +183,45 @@ class TokenizerPair:
         ends = "".join(c for c in " \n\t" if not re.search(rf"[^\s\0]{c}" if c == " " else rf"[^\s\0]{c}| {c}", spelled))
         self.words = re.compile(rf"\s*+(?:\S++(?:[^\S{ends}]\s*+)?+)++|\s++")
 
-    def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str], joined: bool = False) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """For each side the ids of all texts, one after another, and how many each text has.
 
         Each text is encoded as it stands after another one.  Where a side does not give the bytes
-        back, both have no ids.
+        back, both have no ids.  ``joined`` says that all are words that end in no blank: the first
+        tokenizer then reads them as one text, which is faster.
         """
         data = [t.encode() for t in texts]
-        known = self.a.encode_short(data)
+        whole = b"".join(data)
         inner = self.b.encode([t[1:] if t[:1] == " " else t for t in texts], num_threads=1)
-        a = [known[d] for d in data]
         # the second tokenizer puts a blank before its texts, unless they are empty
         b = [self.blank if t == " " else ids if t[:1] == " " else ids[1:] for t, ids in zip(texts, inner)]
-        a_ids, b_ids = np.frombuffer(b"".join(a), "<u4").tolist(), list(itertools.chain.from_iterable(b))
-        whole = b"".join(data)
-        if any(b"".join(map(side.__getitem__, ids)) != whole for side, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
-            good = [b"".join(map(self.a_bytes.__getitem__, np.frombuffer(x, "<u4").tolist())) == d
-                    == b"".join(map(self.b_bytes.__getitem__, y)) for x, y, d in zip(a, b, data)]
-            a, b = [x if g else b"" for x, g in zip(a, good)], [y if g else [] for y, g in zip(b, good)]
-            a_ids, b_ids = np.frombuffer(b"".join(a), "<u4"), list(itertools.chain.from_iterable(b))
-        return ((np.array(a_ids, np.int64), np.array([len(x) // 4 for x in a], np.int64)),
-                (np.array(b_ids, np.int64), np.array([len(y) for y in b], np.int64)))
+        b_ids, n_b = list(itertools.chain.from_iterable(b)), np.fromiter(map(len, b), np.int64, len(b))
+        b_good = b"".join(map(self.b_bytes.__getitem__, b_ids)) == whole
+        if joined and b_good:
+            ids = np.frombuffer(self.a.encode_short([whole])[whole], "<u4").astype(np.int64)
+            ends, text_ends = np.cumsum(self.a_lengths[ids]), np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+            upto = np.searchsorted(ends, text_ends, "right")
+            if b"".join(map(self.a_bytes.__getitem__, ids.tolist())) == whole and np.array_equal(np.append(0, ends)[upto], text_ends):
+                return (ids, np.diff(upto, prepend=0)), (np.array(b_ids, np.int64), n_b)
+        known = self.a.encode_short(data)
+        a = [np.frombuffer(known[d], "<u4").tolist() for d in data]
+        good = [b"".join(map(self.a_bytes.__getitem__, x)) == d == b"".join(map(self.b_bytes.__getitem__, y))
+                for x, y, d in zip(a, b, data)]
+        return tuple((np.array(list(itertools.chain.from_iterable(x for x, g in zip(side, good) if g)), np.int64),
+                      np.array([len(x) * g for x, g in zip(side, good)], np.int64)) for side in (a, b))
 
     def tokens(self, a: np.ndarray, b: np.ndarray, a_start: int = 0, b_start: int = 0) -> Tokens:
         return Tokens(a, a_start + np.cumsum(self.a_lengths[a]), b, b_start + np.cumsum(self.b_lengths[b]))
 
+    def unpack(self, a: pa.Array, b: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """Stored ids of several texts as the tokens of one, and how many each text has on either side.
+
+        Texts begin and end with groups, so aligning them together links nothing across them.
+        """
+        ids = [np.frombuffer(b"".join(side.to_pylist()), kind).astype(np.int64) for side, kind in zip((a, b), self.kinds)]
+        counts = [pc.binary_length(side).to_numpy(zero_copy_only=False) // kind.itemsize for side, kind in zip((a, b), self.kinds)]
+        return self.tokens(*ids), *counts
+
 
 @functools.cache
 def tokenizer_pair(a_path: str, b_path: str) -> TokenizerPair:
@@ -261,61 +287,66 @@ def _join_ranges(ranges: DataFrame, paths: tuple[str, str]) -> DataFrame:
     return stored(found.select("row", "aligned"), "joined-fragments")
 
 
-class WordTable:
-    """What is known of the words a worker has met: their groups and links, by number.
+class WordEncoder:
+    """The ids of texts by both tokenizers, put together from those of their words."""
 
-    ``worth`` gives, for an array of links, two figures per link that are summed up by word.
-    Without it, the table holds links alone.
-    """
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.known: dict[str, bytes] = {}  # a word's ids of the first side, then those of the second, which are marked
+        self.lost: set[str] = set()        # words that a tokenizer does not give back
 
-    def __init__(self, pair: TokenizerPair, worth=None):
-        self.pair, self.worth = pair, worth
-        self.clear()
+    def encode(self, texts: list[str | None]) -> list[pa.Array]:
+        """Each text's ids of either side, packed; none if a tokenizer does not give the text back."""
+        split = [self.pair.words.findall(" " + text) if text else [] for text in texts]
+        distinct = set().union(*split)
+        if len(self.known) > _KNOWN_WORDS:
+            self.known.clear()
+            self.lost.clear()
+        new = [word for word in distinct if word not in self.known]
+        for joined in (True, False):
+            self._learn([word for word in new if word[-1].isspace() != joined], joined)
+        if not self.lost.isdisjoint(distinct):
+            split = [words if self.lost.isdisjoint(words) else [] for words in split]
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        upto = np.cumsum([len(ids) // 4 for ids in found])
+        ids = np.frombuffer(b"".join(found), "<u4")
+        second = ids >= _SECOND
+        return [_binary(ids[side] & (_SECOND - 1), kind, _sums(side, upto)) for side, kind in zip((~second, second), self.pair.kinds)]
+
+    def _learn(self, words: list[str], joined: bool) -> None:
+        if not words:
+            return
+        (a, n_a), (b, n_b) = self.pair.encode(words, joined)
+        ids = np.empty(len(a) + len(b), "<u4")
+        ids[np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)] = a
+        ids[np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)] = b + _SECOND
+        data, ends = ids.tobytes(), (4 * np.cumsum(n_a + n_b)).tolist()
+        self.known.update((word, data[i:j]) for word, i, j in zip(words, [0, *ends], ends))
+        self.lost.update(words[i] for i in np.flatnonzero(n_a == 0).tolist())
+
+
+def _binary(ids: np.ndarray, kind: np.dtype, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids, each as one binary value."""
+    ends = np.append(0, np.cumsum(counts) * kind.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))])
+
+
+def _sums(values: np.ndarray, upto: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``values``, each ending before its place in ``upto``."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[upto], prepend=0)
+
+
+def _encoded(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """``(doc_id, a, b)``: the ids of each text by both tokenizers, stored."""
+    kinds = texts.selectExpr("doc_id", "X'' AS a", "X'' AS b").schema
 
-    def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.sums = np.zeros((1024, 6), np.int64)  # n_a, n_b, n_groups, n_links and two figures of ``worth``
-        self.good = np.zeros(1024, bool)
-        self.pairs: list[np.ndarray] = []          # of each lot of words learned together
-        self.owners: list[np.ndarray] = []
+    def run(batches):
+        words = WordEncoder(tokenizer_pair(*paths))
+        for batch in in_slices(batches, 500):
+            schema = pa.schema([batch.schema.field(0), ("a", pa.binary()), ("b", pa.binary())])
+            yield record_batch(schema, batch.column(0), *words.encode(batch.column(1).to_pylist()))
 
-    def read(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The numbers of each text's words; none if a tokenizer does not give the text back."""
-        split = [self.pair.words.findall(" " + text) if text else [] for text in texts]
-        new = {word for words in split for word in words if word not in self.numbers}
-        if new:
-            self._learn(sorted(new))
-        found = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
-        return [numbers if self.good[numbers].all() else numbers[:0] for numbers in found]
-
-    def _learn(self, words: list[str]) -> None:
-        first = len(self.numbers)
-        self.numbers.update(zip(words, range(first, first + len(words))))
-        while len(self.good) < first + len(words):
-            self.sums, self.good = np.concatenate([self.sums, self.sums * 0]), np.concatenate([self.good, self.good & False])
-        (a, n_a), (b, n_b) = self.pair.encode(words)
-        self.good[first:first + len(words)] = n_a > 0
-        # all new words are aligned as one text, for they begin and end with groups
-        tokens = self.pair.tokens(a, b)
-        word_ends = np.append(0, tokens.a_ends)[np.cumsum(n_a)]
-        links, ends = tokens.links()
-        owner = first + np.searchsorted(word_ends, ends)
-        if self.worth:
-            groups, closing = tokens.groups()
-            counts = np.bincount(np.searchsorted(word_ends, closing), minlength=len(words))
-            upto = np.cumsum(counts)
-            self.groups += [";".join(groups[i:j]) for i, j in zip((upto - counts).tolist(), upto.tolist())]
-            here = slice(first, first + len(words))
-            self.sums[here, :4] = np.column_stack([n_a, n_b, counts, np.bincount(owner - first, minlength=len(words))])
-            for place, figure in enumerate(self.worth(links), 4):
-                np.add.at(self.sums[:, place], owner, figure)
-        self.pairs.append(links)
-        self.owners.append(owner)
-
-    def all_links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every link of every word, and the word's number."""
-        return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (self.pairs, self.owners))
+    return stored(texts.select("doc_id", "text").mapInArrow(run, kinds), "encoded-texts")
 
 
 _PAIR_COUNTS = pa.schema([("pair", pa.int64()), ("links", pa.int64())])
@@ -324,19 +355,11 @@ _PAIR_COUNTS = pa.schema([("pair", pa.int64()), ("links", pa.int64())])
 def _count_links(short: DataFrame, long: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """Every linked pair of ids (``pair``), its number of links, and whether none of its second id has more."""
 
-    def of_words(batches):
-        table, uses = WordTable(tokenizer_pair(*paths)), np.zeros(0, np.int64)
-        for batch in in_slices(batches, 500):
-            used = np.bincount(np.concatenate(table.read(batch.column(0).to_pylist())), minlength=len(table.numbers))
-            used[:len(uses)] += uses
-            uses = used
-            if len(uses) > _KNOWN_WORDS:
-                links, owners = table.all_links()
-                yield record_batch(_PAIR_COUNTS, *merge_counts([links], [uses[owners]]))
-                table.clear()
-                uses = uses[:0]
-        links, owners = table.all_links()
-        yield record_batch(_PAIR_COUNTS, *merge_counts([links], [uses[owners]]))
+    def of_texts(batches):
+        pair = tokenizer_pair(*paths)
+        for batch in in_slices(batches, 2000):
+            tokens, *_ = pair.unpack(*batch.columns)
+            yield record_batch(_PAIR_COUNTS, *np.unique(tokens.links()[0], return_counts=True))
 
     def of_ranges(batches):
         for batch in in_slices(batches, 50):
@@ -344,7 +367,7 @@ def _count_links(short: DataFrame, long: DataFrame, paths: tuple[str, str]) -> D
             yield record_batch(_PAIR_COUNTS, *merge_counts([x.pairs for x in found], [x.counts for x in found]))
 
     kinds = "pair long, links long"
-    counted = short.select("text").mapInArrow(of_words, kinds).unionByName(long.select("aligned").mapInArrow(of_ranges, kinds))
+    counted = short.select("a", "b").mapInArrow(of_texts, kinds).unionByName(long.select("aligned").mapInArrow(of_ranges, kinds))
     summed = counted.groupBy("pair").agg(F.sum("links").alias("links")).where("links > 0")
     summed = stored(summed.withColumn("b", F.expr("pair & 4294967295")), "linked-pairs")
     highest = summed.groupBy("b").agg(F.max("links").alias("highest"))
@@ -358,7 +381,7 @@ def _whole(joined: bytes) -> Aligned:
 
 
 class Frequent:
-    """The counts of frequent pairs, as :class:`WordTable` wants them."""
+    """The counts of frequent pairs, known to every task."""
 
     def __init__(self, pairs: np.ndarray, links: np.ndarray, best: np.ndarray):
         self.pairs, self.links, self.best = pairs, links, best
@@ -395,7 +418,7 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
     paths = (a_path, b_path)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
-    short, long = texts.where(~is_long), stored(texts.where(is_long), "long-texts")
+    short, long = _encoded(texts.where(~is_long), paths), stored(texts.where(is_long), "long-texts")
     joined = _join_ranges(_ranges(long.select("row", "text"), paths, range_bytes), paths)
     counts = _count_links(short, joined, paths)
     some_rare = counts.count() > frequent_pairs
@@ -403,44 +426,39 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
     known = docs.sparkSession.sparkContext.broadcast(tuple(kept.column(c).to_numpy() for c in ("pair", "links", "best")))
     more = [("groups", pa.string()), *[(n, pa.int64()) for n in _FIGURES], ("rare", pa.list_(pa.int64()))]
 
-    def of_words(batches):
-        frequent = Frequent(*known.value)
-        table = WordTable(tokenizer_pair(*paths), frequent.worth)
-        rare: dict[int, list[int]] = {}  # links of a word whose pair is not among the frequent ones
-        seen = 0
-        for batch in in_slices(batches, 500):
-            found = table.read(batch.column(2).to_pylist())
-            for links, owners in zip(table.pairs[seen:], table.owners[seen:]) if some_rare else ():
-                unknown = ~frequent.knows(links)
-                for word, link in zip(owners[unknown].tolist(), links[unknown].tolist()):
-                    rare.setdefault(word, []).append(link)
-            seen = len(table.pairs)
-            figures = np.array([table.sums[words].sum(axis=0) for words in found]).reshape(-1, 6)
-            groups = [";".join(map(table.groups.__getitem__, words.tolist())) for words in found]
-            others = [[link for word in words.tolist() for link in rare.get(word, ())] if rare else [] for words in found]
-            schema = pa.schema([*[batch.schema.field(i) for i in (0, 1)], *more])
-            yield record_batch(schema, *batch.columns[:2], groups, *figures.T, others)
-            if len(table.numbers) > _KNOWN_WORDS:
-                table.clear()
-                rare.clear()
-                seen = 0
+    def of_texts(batches):
+        frequent, pair = Frequent(*known.value), tokenizer_pair(*paths)
+        for batch in in_slices(batches, 2000):
+            tokens, n_a, n_b = pair.unpack(*batch.columns[1:])
+            a_upto, upto = np.cumsum(n_a), np.cumsum(n_a + n_b)
+            groups, last = tokens.groups()
+            links, ends = tokens.links()
+            links_upto = np.searchsorted(ends, np.append(0, tokens.a_ends)[a_upto], "right")
+            best, count = frequent.worth(links)
+            unknown = ~frequent.knows(links) if some_rare else np.zeros(len(links), bool)
+            rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.append(0, np.cumsum(unknown))[links_upto]), pa.int32()),
+                                            pa.array(links[unknown], pa.int64()))
+            yield record_batch(pa.schema([batch.schema.field(0), *more]), batch.column(0),
+                               [_joined(groups[i:j]) for i, j in zip((upto - n_a - n_b).tolist(), upto.tolist())],
+                               n_a, n_b, _sums(last, a_upto), np.diff(links_upto, prepend=0),
+                               _sums(best, links_upto), _sums(count, links_upto), rare)
 
     def of_ranges(batches):
         frequent = Frequent(*known.value)
         for batch in in_slices(batches, 50):
-            found = [_whole(x) for x in batch.column(2).to_pylist()]
+            found = [_whole(x) for x in batch.column(1).to_pylist()]
             worth = [frequent.worth(x.pairs) if len(x.pairs) else (x.pairs, x.pairs) for x in found]
             others = [np.repeat(x.pairs, x.counts * ~frequent.knows(x.pairs)) if some_rare and len(x.pairs) else [] for x in found]
-            schema = pa.schema([*[batch.schema.field(i) for i in (0, 1)], *more])
-            yield record_batch(schema, *batch.columns[:2], [x.groups for x in found], [x.n_a for x in found], [x.n_b for x in found],
+            schema = pa.schema([batch.schema.field(0), *more])
+            yield record_batch(schema, batch.column(0), [x.groups for x in found], [x.n_a for x in found], [x.n_b for x in found],
                                [x.n_groups for x in found], [int(x.counts.sum()) for x in found],
                                *[[int((x.counts * w[i]).sum()) for x, w in zip(found, worth)] for i in (0, 1)], others)
 
-    kinds = short.selectExpr("row", "doc_id", "'' AS groups", *[f"0L AS {c}" for c in _FIGURES], "array(0L) AS rare").schema
-    aligned = short.mapInArrow(of_words, kinds).unionByName(
-        long.select("row", "doc_id").join(joined, "row").mapInArrow(of_ranges, kinds))
+    kinds = short.selectExpr("doc_id", "'' AS groups", *[f"0L AS {c}" for c in _FIGURES], "array(0L) AS rare").schema
+    aligned = short.mapInArrow(of_texts, kinds).unionByName(
+        long.select("row", "doc_id").join(joined, "row").select("doc_id", "aligned").mapInArrow(of_ranges, kinds))
     if not some_rare:
-        return aligned.drop("row", "rare")
+        return aligned.drop("rare")
     aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
     extra = aligned.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row").agg(
         F.count_if("best").alias("best_more"), F.sum("links").alias("sum_more"))

@@ -80,3 +80,22 @@ def test_no_rows_or_no_tokens(spark):
     docs = spark.createDataFrame([(1, None), (2, "\u2581 is not given back")], "doc_id long, text string")
     assert {tuple(r)[1:] for r in alignment.align_documents(docs, *PATHS).collect()} == {("", 0, 0, 0, 0, 0, 0)}
     assert alignment.align_documents(docs.where("false"), *PATHS).count() == 0
+
+
+def test_texts_are_encoded_once(spark, tmp_path):
+    """Once their links are counted, texts are not read again: the result comes from the stored ids."""
+    source = str(tmp_path / "documents")
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(source)
+    files = alignment.align_documents(spark.read.parquet(source), *PATHS).inputFiles()
+    assert files and not [name for name in files if source in name]
+
+
+def test_words_read_as_one_text_have_the_same_ids():
+    pair = alignment.TokenizerPair(*PATHS)
+    # Made up: marks, digits, contractions, several blanks, a special-token string, characters of several bytes.
+    words = [" don't", " 's", "\n\n  x", "\t12,345.67", " <|endoftext|>", " 日本語", " 🎉!", " a　b", "  Überraschung...", " CHOU!!", " é", " -"]
+    for lot in (words, words[:3] + [" ▁ is-not-given-back"] + words[3:]):
+        single = [pair.encode([word]) for word in lot]
+        for side, (ids, counts) in enumerate(pair.encode(lot, joined=True)):
+            assert counts.tolist() == [int(found[side][1][0]) for found in single]
+            assert ids.tolist() == [i for found in single for i in found[side][0].tolist()]
